@@ -112,3 +112,32 @@ def approx_object_size_quantiles(
         F.col("_q")[1].cast("bigint").alias("p90"),
         F.col("_q")[2].cast("bigint").alias("p99"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the inventory reports.
+
+SIZED_INVENTORY_SQL = """
+SELECT key, size_bytes, last_modified, storage_class, etag, CAST(n_listed AS BIGINT) AS n_listed FROM (
+  SELECT *, count(*) OVER (PARTITION BY key) AS n_listed,
+         row_number() OVER (PARTITION BY key ORDER BY last_modified DESC NULLS LAST,
+                            size_bytes DESC NULLS LAST, etag DESC NULLS LAST,
+                            storage_class DESC NULLS LAST) AS rn
+  FROM bucket_objects) WHERE rn = 1
+"""
+
+DUPLICATE_OBJECTS_SQL = """
+SELECT key, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT (size_bytes, etag, last_modified)) AS BIGINT) AS n_versions,
+       count(DISTINCT (size_bytes, etag, last_modified)) > 1 AS overwritten,
+       min(last_modified) AS first_modified, max(last_modified) AS last_modified
+FROM bucket_objects GROUP BY key HAVING count(*) > 1
+"""
+
+STORAGE_CLASS_BREAKDOWN_SQL = """
+WITH sized AS (SELECT key, arg_max(storage_class, (last_modified, size_bytes, etag, storage_class)) AS storage_class,
+                      arg_max(size_bytes, (last_modified, size_bytes, etag, storage_class)) AS size_bytes
+               FROM bucket_objects GROUP BY key)
+SELECT storage_class, CAST(count(*) AS BIGINT) AS n_objects, CAST(sum(size_bytes) AS BIGINT) AS total_bytes,
+       coalesce(storage_class IN ('GLACIER', 'DEEP_ARCHIVE'), false) AS archived
+FROM sized GROUP BY storage_class
+"""

@@ -173,3 +173,120 @@ def approx_distinct_devices_by_month(logs: DataFrame, rsd: float = 0.01) -> Data
             F.count(F.lit(1)).alias("n_logs"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the index and its reports
+# return, used to test the plans above over the same tables.
+
+LOG_INDEX_CTE = r"""
+parsed AS (
+  SELECT key,
+         regexp_extract(key, 'C1[0-9]{4}') AS device_id,
+         CASE WHEN key LIKE '%.bag' THEN 'bag'
+              WHEN key LIKE '%_sess_%' THEN 'driveu_session'
+              WHEN key LIKE '%_h264.mcap' THEN 'video'
+              ELSE 'unknown' END AS log_type,
+         coalesce(
+           nullif(replace(regexp_extract(key, '[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}_[0-9]{2}_[0-9]{2}'), '_', '-'), ''),
+           nullif(regexp_extract(key, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}'), '')
+         ) AS stamp
+  FROM bucket_objects
+),
+typed AS (
+  SELECT *,
+         CAST(try_strptime(stamp, '%Y-%m-%d-%H-%M-%S') AS TIMESTAMP) AS start_ts,
+         CAST(CASE log_type WHEN 'bag' THEN 10 WHEN 'video' THEN 1 END AS INTEGER) AS log_duration_min
+  FROM parsed
+),
+logs AS (
+  SELECT device_id, key, log_type, log_duration_min, start_ts,
+         start_ts + to_minutes(log_duration_min) AS end_ts
+  FROM typed
+  WHERE start_ts IS NOT NULL
+    AND start_ts BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-12-15 00:00:00'
+)
+"""
+
+BUILD_LOG_INDEX_SQL = "WITH " + LOG_INDEX_CTE + "SELECT * FROM logs"
+
+COVERAGE_REPORT_SQL = "WITH " + LOG_INDEX_CTE + """,
+h AS (
+  SELECT CAST(sum(CASE WHEN log_type = 'bag' THEN log_duration_min ELSE 0 END) AS DOUBLE) / 60 AS bag_duration,
+         CAST(sum(CASE WHEN log_type = 'video' THEN log_duration_min ELSE 0 END) AS DOUBLE) / 60 AS video_duration
+  FROM logs
+)
+SELECT bag_duration, video_duration, video_duration / nullif(bag_duration, 0) AS video_bag_ratio FROM h
+"""
+
+SIZED_INVENTORY_CTE = """
+sized AS (
+  SELECT key, size_bytes, last_modified, storage_class, etag, n_listed FROM (
+    SELECT *, count(*) OVER (PARTITION BY key) AS n_listed,
+           row_number() OVER (PARTITION BY key ORDER BY last_modified DESC NULLS LAST,
+                              size_bytes DESC NULLS LAST, etag DESC NULLS LAST,
+                              storage_class DESC NULLS LAST) AS rn
+    FROM bucket_objects) WHERE rn = 1
+)
+"""
+
+COVERAGE_BY_DEVICE_SQL = "WITH " + LOG_INDEX_CTE + """,
+d AS (
+  SELECT device_id, count(*) AS n_logs,
+         CAST(sum(CASE WHEN log_type = 'bag' THEN log_duration_min ELSE 0 END) AS DOUBLE) / 60 AS bag_hours,
+         CAST(sum(CASE WHEN log_type = 'video' THEN log_duration_min ELSE 0 END) AS DOUBLE) / 60 AS video_hours
+  FROM logs GROUP BY device_id
+)
+SELECT device_id, CAST(n_logs AS BIGINT) AS n_logs, bag_hours, video_hours,
+       video_hours / nullif(bag_hours, 0) AS video_bag_ratio
+FROM d
+"""
+
+TOP_DEVICES_BY_HOURS_SQL = "WITH " + LOG_INDEX_CTE + """,
+d AS (
+  SELECT device_id,
+         CAST(sum(CASE WHEN log_type = 'bag' THEN log_duration_min ELSE 0 END) AS DOUBLE) / 60 AS bag_hours,
+         CAST(sum(CASE WHEN log_type = 'video' THEN log_duration_min ELSE 0 END) AS DOUBLE) / 60 AS video_hours
+  FROM logs WHERE device_id <> '' GROUP BY device_id
+)
+SELECT CAST(rank AS INTEGER) AS rank, device_id, bag_hours, video_hours FROM (
+  SELECT *, row_number() OVER (ORDER BY bag_hours DESC, device_id ASC) AS rank FROM d)
+WHERE rank <= 10
+"""
+
+COVERAGE_BY_MONTH_SQL = "WITH " + LOG_INDEX_CTE + "," + SIZED_INVENTORY_CTE + """,
+m AS (SELECT *, CAST(date_trunc('month', start_ts) AS DATE) AS month FROM logs),
+h AS (
+  SELECT month,
+         CAST(sum(CASE WHEN log_type = 'bag' THEN log_duration_min ELSE 0 END) AS DOUBLE) / 60 AS bag_hours,
+         CAST(sum(CASE WHEN log_type = 'video' THEN log_duration_min ELSE 0 END) AS DOUBLE) / 60 AS video_hours,
+         CAST(count(DISTINCT CASE WHEN device_id <> '' THEN device_id END) AS BIGINT) AS n_devices
+  FROM m GROUP BY month
+),
+s AS (
+  SELECT k.month, CAST(coalesce(sum(z.size_bytes), 0) AS DOUBLE) / 1e12 AS stored_tb
+  FROM (SELECT DISTINCT month, key FROM m) k LEFT JOIN sized z USING (key) GROUP BY k.month
+)
+SELECT h.month, bag_hours, video_hours, n_devices, stored_tb FROM h JOIN s USING (month)
+"""
+
+LOG_TYPE_BREAKDOWN_SQL = "WITH " + LOG_INDEX_CTE + "," + SIZED_INVENTORY_CTE + """,
+r AS (SELECT log_type, CAST(count(*) AS BIGINT) AS n_rows, CAST(sum(log_duration_min) AS BIGINT) AS minutes
+      FROM logs GROUP BY log_type),
+k AS (SELECT d.log_type, CAST(count(*) AS BIGINT) AS n_keys, CAST(coalesce(sum(z.size_bytes), 0) AS BIGINT) AS total_bytes
+      FROM (SELECT DISTINCT log_type, key FROM logs) d LEFT JOIN sized z USING (key) GROUP BY d.log_type)
+SELECT log_type, n_rows, n_keys, total_bytes, minutes FROM r JOIN k USING (log_type)
+"""
+
+UNPARSED_KEYS_SQL = "WITH " + LOG_INDEX_CTE + """,
+dropped AS (
+  SELECT key,
+         CASE WHEN key LIKE '%/' THEN 'folder_marker'
+              WHEN stamp IS NULL THEN 'no_stamp'
+              WHEN start_ts IS NULL THEN 'bad_stamp'
+              ELSE 'out_of_range' END AS reason
+  FROM typed
+  WHERE start_ts IS NULL
+     OR NOT (start_ts BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-12-15 00:00:00')
+)
+SELECT key, reason, CAST(count(*) AS BIGINT) AS n_rows FROM dropped GROUP BY key, reason
+"""

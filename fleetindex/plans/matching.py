@@ -9,7 +9,8 @@ from fleetindex.functions import keys as K
 from fleetindex.functions.timecols import iso_text, seconds_between
 from fleetindex.operators.components import connected_components
 from fleetindex.operators.intervals import DEFAULT_BIN_SECONDS, merge_intervals, overlap_join
-from fleetindex.plans.trips import normalise_serial
+from fleetindex.plans.log_index import LOG_INDEX_CTE, SIZED_INVENTORY_CTE
+from fleetindex.plans.trips import SETTLED_CTE, normalise_serial
 
 MATCH_COLUMNS = [
     "trip_id", "trip_start_ts", "trip_end_ts", "device_id", "key", "log_type",
@@ -249,3 +250,90 @@ def device_first_last_seen(logs: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+
+
+# Reference SQL (DuckDB dialect) for matching and its products.
+
+
+MATCHES_CTE = LOG_INDEX_CTE + "," + SETTLED_CTE + "," + SIZED_INVENTORY_CTE + """,
+files AS (SELECT DISTINCT * FROM logs WHERE end_ts IS NOT NULL AND device_id <> ''),
+matches AS (
+  SELECT s.trip_id, s.start_ts AS trip_start_ts, s.end_ts AS trip_end_ts, f.device_id, f.key,
+         f.log_type, f.log_duration_min, f.start_ts AS log_start_ts, f.end_ts AS log_end_ts
+  FROM settled s JOIN files f
+    ON f.device_id = s.device_id AND f.start_ts < s.end_ts AND f.end_ts > s.start_ts
+),
+metadata AS (
+  SELECT m.trip_id, CAST(count(*) AS BIGINT) AS n_files,
+         CAST(count(*) FILTER (WHERE log_type = 'bag') AS BIGINT) AS n_bag,
+         CAST(count(*) FILTER (WHERE log_type = 'video') AS BIGINT) AS n_video,
+         CAST(count(*) FILTER (WHERE log_type = 'driveu_session') AS BIGINT) AS n_session,
+         CAST(count(*) FILTER (WHERE log_type = 'unknown') AS BIGINT) AS n_unknown,
+         CAST(coalesce(sum(log_duration_min) FILTER (WHERE log_type = 'bag'), 0) AS BIGINT) AS bag_minutes,
+         CAST(coalesce(sum(log_duration_min) FILTER (WHERE log_type = 'video'), 0) AS BIGINT) AS video_minutes,
+         CAST(coalesce(sum(z.size_bytes), 0) AS BIGINT) AS total_bytes,
+         min(log_start_ts) AS first_log_start, max(log_end_ts) AS last_log_end
+  FROM matches m LEFT JOIN sized z USING (key) GROUP BY m.trip_id
+),
+unified AS (
+  SELECT s.trip_id, s.device_id, s.pilot_name, s.start_ts, s.end_ts, s.length_seconds,
+         coalesce(n_files, 0) AS n_files, coalesce(n_bag, 0) AS n_bag, coalesce(n_video, 0) AS n_video,
+         coalesce(n_session, 0) AS n_session, coalesce(n_unknown, 0) AS n_unknown,
+         coalesce(bag_minutes, 0) AS bag_minutes, coalesce(video_minutes, 0) AS video_minutes,
+         coalesce(total_bytes, 0) AS total_bytes, first_log_start, last_log_end
+  FROM settled s LEFT JOIN metadata USING (trip_id)
+),
+kept AS (
+  SELECT trip_id, device_id, pilot_name, start_ts, end_ts, length_seconds, n_files, total_bytes
+  FROM unified WHERE trip_id NOT IN (SELECT trip_id FROM incidents WHERE trip_id IS NOT NULL)
+),
+manifest AS (
+  SELECT DISTINCT key FROM matches WHERE trip_id IN (SELECT trip_id FROM kept)
+)
+"""
+
+MATCH_TRIP_LOGS_SQL = "WITH " + MATCHES_CTE + "SELECT * FROM matches"
+TRIP_METADATA_SQL = "WITH " + MATCHES_CTE + "SELECT * FROM metadata"
+UNIFIED_TRIPS_SQL = "WITH " + MATCHES_CTE + "SELECT * FROM unified"
+DROP_INCIDENT_TRIPS_SQL = "WITH " + MATCHES_CTE + "SELECT * FROM kept"
+
+RESTORE_MANIFEST_SQL = "WITH " + MATCHES_CTE + """
+SELECT 'fleet-log-archive' AS bucket, key,
+       replace(replace(url_encode(key), '~', '%7E'), '%2A', '*') AS encoded_key
+FROM manifest
+"""
+
+SHARED_FILES_SQL = "WITH " + MATCHES_CTE + """,
+inc AS (SELECT DISTINCT trip_id FROM incidents WHERE trip_id IS NOT NULL),
+per AS (
+  SELECT key, CAST(count(*) AS BIGINT) AS n_trips,
+         CAST(count(*) FILTER (WHERE trip_id IN (SELECT trip_id FROM inc)) AS BIGINT) AS n_incident_trips
+  FROM (SELECT DISTINCT trip_id, key FROM matches) GROUP BY key
+)
+SELECT key, n_trips, n_incident_trips, n_incident_trips > 0 AND n_incident_trips < n_trips AS mixed
+FROM per WHERE n_trips >= 2
+"""
+
+UNMATCHED_LOGS_SQL = "WITH " + MATCHES_CTE + """
+SELECT DISTINCT key, device_id, log_type, start_ts, end_ts FROM logs
+WHERE log_type IN ('bag', 'video') AND key NOT IN (SELECT key FROM matches)
+"""
+
+TRIPS_WITHOUT_LOGS_SQL = "WITH " + MATCHES_CTE + """
+SELECT s.trip_id, s.device_id, s.start_ts, s.end_ts,
+       CAST((SELECT count(*) FROM matches m WHERE m.trip_id = s.trip_id
+             AND m.log_type NOT IN ('bag', 'video')) AS BIGINT) AS n_other
+FROM settled s
+WHERE NOT EXISTS (SELECT 1 FROM matches m WHERE m.trip_id = s.trip_id AND m.log_type IN ('bag', 'video'))
+"""
+
+DEVICE_FIRST_LAST_SEEN_SQL = "WITH " + MATCHES_CTE + """,
+l AS (SELECT device_id, min(start_ts) AS first_log, max(start_ts) AS last_log, count(*) AS n_logs
+      FROM logs WHERE device_id <> '' GROUP BY device_id),
+t AS (SELECT upper(trim(robot_serial)) AS device_id, min(trip_started_at) AS first_trip,
+             max(trip_started_at) AS last_trip, count(*) AS n_trips
+      FROM current GROUP BY 1)
+SELECT coalesce(l.device_id, t.device_id) AS device_id, first_log, last_log, first_trip, last_trip,
+       CAST(coalesce(n_logs, 0) AS BIGINT) AS n_logs, CAST(coalesce(n_trips, 0) AS BIGINT) AS n_trips
+FROM l FULL OUTER JOIN t ON l.device_id = t.device_id
+"""

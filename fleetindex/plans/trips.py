@@ -215,3 +215,82 @@ def approx_trip_length_quantiles(settled: DataFrame, accuracy: int = 10_000) ->
         "n_trips",
         *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(["p25", "p50", "p75", "p99"])],
     )
+
+
+# Reference SQL (DuckDB dialect) for the trip products, with the clock fixed
+# at the snapshot time 2025-12-16 00:00:00.
+
+CURRENT_TRIPS_CTE = """
+current AS (
+  SELECT trip_id, robot_serial, pilot_name, trip_started_at, trip_ended_at, updated_at FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY trip_id
+      ORDER BY updated_at DESC NULLS LAST, (trip_ended_at IS NOT NULL) DESC,
+               trip_ended_at DESC NULLS LAST, trip_started_at DESC NULLS LAST,
+               robot_serial DESC NULLS LAST, pilot_name DESC NULLS LAST) AS rn
+    FROM pilot_trips) WHERE rn = 1
+),
+lengths AS (
+  SELECT *, CAST(epoch(date_trunc('second', trip_ended_at)) - epoch(date_trunc('second', trip_started_at)) AS BIGINT)
+              AS length_seconds
+  FROM current
+)
+"""
+
+SETTLED_CTE = CURRENT_TRIPS_CTE + """,
+settled AS (
+  SELECT trip_id, upper(trim(robot_serial)) AS device_id, pilot_name,
+         trip_started_at AS start_ts, trip_ended_at AS end_ts, length_seconds
+  FROM lengths
+  WHERE trip_started_at < TIMESTAMP '2025-12-16 00:00:00' - INTERVAL 12 HOUR AND length_seconds > 120
+)
+"""
+
+CURRENT_TRIPS_SQL = "WITH " + CURRENT_TRIPS_CTE + "SELECT * FROM current"
+
+SETTLED_LONG_TRIPS_SQL = "WITH " + SETTLED_CTE + "SELECT * FROM settled"
+
+SELECT_TRIPS_SQL = "WITH " + CURRENT_TRIPS_CTE + """
+SELECT robot_serial AS device_name, pilot_name, trip_started_at AS start_ts,
+       trip_ended_at AS end_ts, length_seconds
+FROM lengths
+WHERE trip_started_at < TIMESTAMP '2025-12-16 00:00:00' - INTERVAL 12 HOUR AND length_seconds > 120
+ORDER BY start_ts DESC, device_name ASC NULLS LAST, pilot_name ASC NULLS LAST, end_ts ASC NULLS LAST
+LIMIT 5000 OFFSET 500
+"""
+
+TRIP_QUARANTINE_SQL = "WITH " + CURRENT_TRIPS_CTE + """
+SELECT trip_id,
+       CASE WHEN trip_ended_at IS NULL THEN 'unfinished'
+            WHEN trip_ended_at < trip_started_at THEN 'reversed'
+            WHEN NOT (trip_started_at < TIMESTAMP '2025-12-16 00:00:00' - INTERVAL 12 HOUR) THEN 'unsettled'
+            ELSE 'too_short' END AS reason
+FROM lengths
+WHERE NOT coalesce(trip_started_at < TIMESTAMP '2025-12-16 00:00:00' - INTERVAL 12 HOUR
+                   AND length_seconds > 120, false)
+"""
+
+PILOT_HOURS_SQL = "WITH " + SETTLED_CTE + """
+SELECT lower(trim(pilot_name)) AS pilot, CAST(count(*) AS BIGINT) AS n_trips,
+       CAST(sum(length_seconds) AS DOUBLE) / 3600 AS hours,
+       CAST(count(DISTINCT device_id) AS BIGINT) AS n_devices,
+       min(start_ts) AS first_start, max(start_ts) AS last_start
+FROM settled GROUP BY lower(trim(pilot_name))
+"""
+
+DEVICE_DAILY_TRIPS_SQL = "WITH " + CURRENT_TRIPS_CTE + """
+SELECT upper(trim(robot_serial)) AS device_id, CAST(trip_started_at AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS n_trips,
+       sum(epoch_us(trip_ended_at) - epoch_us(trip_started_at)) / 3.6e9 AS hours,
+       CAST(count(DISTINCT lower(trim(pilot_name))) AS BIGINT) AS n_pilots
+FROM current WHERE trip_ended_at > trip_started_at
+GROUP BY 1, 2
+"""
+
+TRIP_OVERLAPS_SQL = "WITH " + CURRENT_TRIPS_CTE + """,
+p AS (SELECT trip_id, upper(trim(robot_serial)) AS device_id, trip_started_at AS s, trip_ended_at AS e
+      FROM current WHERE trip_ended_at > trip_started_at)
+SELECT a.device_id, a.trip_id AS trip_a, b.trip_id AS trip_b,
+       (epoch_us(least(a.e, b.e)) - epoch_us(greatest(a.s, b.s))) / 1e6 AS overlap_seconds
+FROM p a JOIN p b ON a.device_id = b.device_id AND a.trip_id < b.trip_id AND a.s < b.e AND b.s < a.e
+"""
