@@ -11,9 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetindex.plans import bundles as bd
+from fleetindex.plans import imu_model as imu
+from fleetindex.plans import incidents as inc
 from fleetindex.plans import inventory as inv
+from fleetindex.plans import listing_report as lr
 from fleetindex.plans import log_index as li
 from fleetindex.plans import matching as mt
+from fleetindex.plans import pipelines as pl
+from fleetindex.plans import telemetry as tm
 from fleetindex.plans import trips as tr
 from fleetindex.session import configure, job_dir
 from fleetindex.sources import csv_export, parquet_io
@@ -229,3 +235,150 @@ def trip_video_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.device_first_last_seen(log_index(spark, data_dir), current_trips(spark, data_dir))
+
+
+# --- incidents and listing journal -------------------------------------------------
+
+
+def incident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.incident_summary(_t(spark, data_dir, "incidents"))
+
+
+def pilot_incident_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inc.pilot_incident_rate(settled_long_trips(spark, data_dir), _t(spark, data_dir, "incidents"))
+
+
+def listing_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lr.listing_progress_report(_t(spark, data_dir, "listing_progress"))
+
+
+# --- telemetry ---------------------------------------------------------------------
+
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tm.enrich_trips(
+        _t(spark, data_dir, "telemetry"), _t(spark, data_dir, "routes"), _t(spark, data_dir, "map_issues")
+    )
+
+
+def telemetry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tm.telemetry_dedup(_t(spark, data_dir, "telemetry"))
+
+
+def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _enriched(spark, data_dir)
+
+
+def redact_endpoints(spark: SparkSession, data_dir: str, radius_m: float = tm.REDACT_RADIUS_M) -> DataFrame:
+    return tm.redact_endpoints(_enriched(spark, data_dir), radius_m)
+
+
+def redaction_audit(spark: SparkSession, data_dir: str, radius_m: float = tm.REDACT_RADIUS_M) -> DataFrame:
+    """Audit the redaction per trip and fail when any position is left near an endpoint."""
+    enriched = _enriched(spark, data_dir)
+    audit = tm.redaction_audit(enriched, tm.redact_endpoints(enriched, radius_m), radius_m)
+    out = job_dir(spark, "redaction_audit")
+    parquet_io.write_table(audit, out)
+    audit = spark.read.parquet(out)
+    bad = audit.filter("n_violations > 0").limit(5).collect()
+    if bad:
+        raise RuntimeError(f"redaction left positions near trip endpoints: {bad}")
+    return audit
+
+
+def chunk_messages(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
+    return tm.chunk_messages(_t(spark, data_dir, "telemetry"), seconds)
+
+
+def merge_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tm.merge_timeline(redact_endpoints(spark, data_dir))
+
+
+def write_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save kept trips' timelines by trip date, with metadata beside; return them read back."""
+    kept = _kept(spark, data_dir)
+    rows = tm.kept_timeline(merge_timeline(spark, data_dir), kept)
+    out = job_dir(spark, "trips")
+    tm.write_trips(rows, kept, f"{out}/timeline", f"{out}/trip_metadata")
+    return spark.read.parquet(f"{out}/timeline").select(*tm.TIMELINE_COLUMNS)
+
+
+def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tm.trip_distance(_t(spark, data_dir, "telemetry"))
+
+
+def trip_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tm.trip_bounding_box(_t(spark, data_dir, "telemetry"))
+
+
+def route_deviation(spark: SparkSession, data_dir: str, far_m: float = 50.0) -> DataFrame:
+    return tm.route_deviation(_t(spark, data_dir, "telemetry"), _t(spark, data_dir, "routes"), far_m)
+
+
+def map_issues_near_route(spark: SparkSession, data_dir: str, radius_m: float = 25.0) -> DataFrame:
+    return tm.map_issues_near_route(_t(spark, data_dir, "map_issues"), _t(spark, data_dir, "routes"), radius_m)
+
+
+def imu_spike_events(spark: SparkSession, data_dir: str, limit_ms2: float = tm.IMU_LIMIT_MS2) -> DataFrame:
+    return tm.imu_spike_events(_t(spark, data_dir, "telemetry"), limit_ms2)
+
+
+def drop_imu_outliers(spark: SparkSession, data_dir: str, limit_ms2: float = tm.IMU_LIMIT_MS2) -> DataFrame:
+    return tm.drop_imu_outliers(_kept(spark, data_dir), _t(spark, data_dir, "telemetry"), limit_ms2)
+
+
+def imu_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return imu.imu_anomaly_model(_t(spark, data_dir, "telemetry"))
+
+
+# --- bundles, costs and uploads ------------------------------------------------------
+
+
+def assign_bundles(spark: SparkSession, data_dir: str, target_bytes: int = bd.TARGET_BYTES) -> DataFrame:
+    return bd.assign_bundles(_kept(spark, data_dir), target_bytes)
+
+
+def bundle_summary(spark: SparkSession, data_dir: str, target_bytes: int = bd.TARGET_BYTES) -> DataFrame:
+    return bd.bundle_summary(assign_bundles(spark, data_dir, target_bytes), target_bytes)
+
+
+def _manifest(spark: SparkSession, data_dir: str, bucket: str = ARCHIVE_BUCKET) -> DataFrame:
+    return mt.restore_manifest(match_trip_logs(spark, data_dir), _kept(spark, data_dir), bucket)
+
+
+def estimate_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.estimate_costs(_manifest(spark, data_dir), sized(spark, data_dir), assign_bundles(spark, data_dir))
+
+
+def upload_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.upload_status(_t(spark, data_dir, "upload_receipts"))
+
+
+def pending_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.pending_uploads(_manifest(spark, data_dir), upload_status(spark, data_dir), sized(spark, data_dir))
+
+
+# --- whole stages ----------------------------------------------------------------------
+
+
+def index_to_manifest(spark: SparkSession, data_dir: str, bucket: str = ARCHIVE_BUCKET) -> DataFrame:
+    return pl.index_to_manifest(
+        spark,
+        _t(spark, data_dir, "bucket_objects"),
+        _t(spark, data_dir, "pilot_trips"),
+        _t(spark, data_dir, "incidents"),
+        job_dir(spark, "first_stage"),
+        bucket,
+        SNAPSHOT_AS_OF,
+    )
+
+
+def trip_worker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pl.trip_worker_job(
+        spark,
+        _t(spark, data_dir, "telemetry"),
+        _t(spark, data_dir, "routes"),
+        _t(spark, data_dir, "map_issues"),
+        _kept(spark, data_dir),
+        job_dir(spark, "trip_worker"),
+    )

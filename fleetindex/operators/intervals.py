@@ -94,7 +94,7 @@ def merge_intervals(
     rule, which gives the same chains because merging is associative.
     """
     keys = list(keys)
-    bucket = F.floor(epoch_micros(start) / F.lit(int(bucket_seconds) * 1_000_000))
+    bucket = F.floor(epoch_micros("_s") / F.lit(int(bucket_seconds) * 1_000_000))
     rows = df.select(
         *keys,
         F.col(start).alias("_s"),
