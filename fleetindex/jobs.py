@@ -382,3 +382,15 @@ def trip_worker_job(spark: SparkSession, data_dir: str) -> DataFrame:
         _kept(spark, data_dir),
         job_dir(spark, "trip_worker"),
     )
+
+
+def recording_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 5) -> DataFrame:
+    return li.recording_sessions(log_index(spark, data_dir), gap_minutes)
+
+
+def merged_recording_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return li.merged_recording_hours(log_index(spark, data_dir))
+
+
+def bag_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return li.bag_gaps(log_index(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetindex.functions.timecols import month_start
-from fleetindex.plans.trips import normalise_pilot
+from fleetindex.plans.trips import SETTLED_CTE, normalise_pilot
 
 
 def incident_summary(incidents: DataFrame) -> DataFrame:
@@ -33,3 +33,23 @@ def pilot_incident_rate(settled: DataFrame, incidents: DataFrame) -> DataFrame:
         F.count("_inc").alias("n_incident_trips"),
     )
     return per.withColumn("rate", F.col("n_incident_trips") / F.col("n_trips"))
+
+
+# Reference SQL (DuckDB dialect).
+
+INCIDENT_SUMMARY_SQL = """
+SELECT lower(trim(kind)) AS kind, CAST(date_trunc('month', reported_at) AS DATE) AS month,
+       CAST(count(DISTINCT incident_id) AS BIGINT) AS n_incidents,
+       CAST(count(DISTINCT trip_id) AS BIGINT) AS n_trips,
+       avg(severity) AS mean_severity, max(severity) AS max_severity
+FROM (SELECT DISTINCT * FROM incidents) GROUP BY 1, 2
+"""
+
+
+PILOT_INCIDENT_RATE_SQL = "WITH " + SETTLED_CTE + """
+SELECT lower(trim(pilot_name)) AS pilot, CAST(count(*) AS BIGINT) AS n_trips,
+       CAST(count(*) FILTER (WHERE trip_id IN (SELECT trip_id FROM incidents WHERE trip_id IS NOT NULL)) AS BIGINT)
+         AS n_incident_trips,
+       count(*) FILTER (WHERE trip_id IN (SELECT trip_id FROM incidents WHERE trip_id IS NOT NULL)) / count(*) AS rate
+FROM settled GROUP BY 1
+"""

@@ -19,3 +19,16 @@ def listing_progress_report(journal: DataFrame) -> DataFrame:
         F.sum(1 - F.col("_done")).cast("bigint").alias("n_pending"),
         F.max("_last").alias("last_noted"),
     )
+
+
+# Reference SQL (DuckDB dialect).
+
+LISTING_PROGRESS_REPORT_SQL = """
+WITH p AS (
+  SELECT prefix, max(CASE WHEN status = 'done' THEN 1 ELSE 0 END) AS done, max(noted_at) AS last_noted
+  FROM listing_progress GROUP BY prefix
+)
+SELECT split_part(prefix, '/', 1) || '/' AS top, CAST(count(*) AS BIGINT) AS n_discovered,
+       CAST(sum(done) AS BIGINT) AS n_done, CAST(sum(1 - done) AS BIGINT) AS n_pending, max(last_noted) AS last_noted
+FROM p GROUP BY 1
+"""

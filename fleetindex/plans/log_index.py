@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetindex.functions import keys as K
-from fleetindex.functions.timecols import month_start
+from fleetindex.functions.timecols import month_start, seconds_between
+from fleetindex.operators.intervals import merge_intervals
 
 INDEX_COLUMNS = ["device_id", "key", "log_type", "log_duration_min", "start_ts", "end_ts"]
 
@@ -88,8 +89,6 @@ def top_devices_by_hours(by_device: DataFrame, k: int = 10) -> DataFrame:
         .limit(k)
     )
     # At most k rows remain, so a global window over them is cheap.
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.orderBy(F.desc("bag_hours"), F.asc("device_id")))
     return top.select(
         rank.cast("int").alias("rank"), "device_id", "bag_hours", "video_hours"
@@ -290,3 +289,130 @@ dropped AS (
 )
 SELECT key, reason, CAST(count(*) AS BIGINT) AS n_rows FROM dropped GROUP BY key, reason
 """
+
+
+def _recordings(logs: DataFrame) -> DataFrame:
+    """Distinct bag and video files with a device and an end time."""
+    return logs.filter(
+        F.col("log_type").isin("bag", "video") & (F.col("device_id") != "") & F.col("end_ts").isNotNull()
+    ).dropDuplicates(["key"])
+
+
+def recording_sessions(logs: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Continuous recording sessions per device from its bag and video files.
+
+    A file opens a new session when it starts more than ``gap_minutes``
+    after the latest end of all earlier files of its device.
+    """
+    files = _recordings(logs).select(
+        "device_id", "start_ts", "end_ts",
+        (F.col("log_type") == "bag").cast("bigint").alias("n_bag"),
+        (F.col("log_type") == "video").cast("bigint").alias("n_video"),
+    )
+    merged = merge_intervals(
+        files, ["device_id"], "start_ts", "end_ts", gap_seconds=int(gap_minutes) * 60,
+        sum_cols=["n_bag", "n_video"],
+    )
+    return merged.select(
+        "device_id", F.col("start_ts").alias("session_start"), F.col("end_ts").alias("session_end"),
+        F.col("n").alias("n_logs"), "n_bag", "n_video",
+    )
+
+
+def merged_recording_hours(logs: DataFrame) -> DataFrame:
+    """Bag and video hours per device with overlaps and repeats counted once,
+    beside the plain bag-hour sum."""
+    rows = logs.filter((F.col("device_id") != "") & F.col("end_ts").isNotNull())
+    naive = rows.groupBy("device_id").agg(
+        F.coalesce(_hours("bag"), F.lit(0.0)).alias("naive_bag_hours")
+    )
+    spans = rows.filter(F.col("log_type").isin("bag", "video")).select(
+        "device_id", "log_type", "start_ts", "end_ts"
+    ).distinct()
+    merged = merge_intervals(spans, ["device_id", "log_type"], "start_ts", "end_ts")
+    hours = seconds_between("start_ts", "end_ts") / F.lit(3600.0)
+    per = merged.groupBy("device_id").agg(
+        F.coalesce(F.sum(F.when(F.col("log_type") == "bag", hours)), F.lit(0.0)).alias("bag_hours"),
+        F.coalesce(F.sum(F.when(F.col("log_type") == "video", hours)), F.lit(0.0)).alias("video_hours"),
+    )
+    return naive.join(per, "device_id", "left").select(
+        "device_id",
+        F.coalesce("bag_hours", F.lit(0.0)).alias("bag_hours"),
+        F.coalesce("video_hours", F.lit(0.0)).alias("video_hours"),
+        "naive_bag_hours",
+    )
+
+
+def bag_gaps(logs: DataFrame) -> DataFrame:
+    """Uncovered stretches between a device's bags.
+
+    For each bag starting after the latest end of all earlier bags, the gap
+    runs from that end to its start. Bags are first merged into covered
+    stretches (two-level, so a busy device is not sorted in one task); the
+    gaps are the spaces between consecutive stretches.
+    """
+    bags = logs.filter(
+        (F.col("log_type") == "bag") & (F.col("device_id") != "") & F.col("end_ts").isNotNull()
+    ).select("device_id", "start_ts", "end_ts").distinct()
+    covered = merge_intervals(bags, ["device_id"], "start_ts", "end_ts")
+    w = Window.partitionBy("device_id").orderBy("start_ts")
+    with_prev = covered.withColumn("gap_start", F.lag("end_ts").over(w))
+    gaps = with_prev.filter(F.col("gap_start").isNotNull()).select(
+        "device_id", "gap_start", F.col("start_ts").alias("gap_end"),
+        F.floor(seconds_between("gap_start", "start_ts")).cast("bigint").alias("gap_seconds"),
+    )
+    return gaps.filter(F.col("gap_seconds") > 0)
+
+
+RECORDINGS_CTE = LOG_INDEX_CTE + """,
+rec AS (
+  SELECT DISTINCT device_id, key, log_type, start_ts, end_ts FROM logs
+  WHERE log_type IN ('bag', 'video') AND device_id <> '' AND end_ts IS NOT NULL
+),
+rec_prev AS (
+  SELECT *, max(end_ts) OVER (PARTITION BY device_id ORDER BY start_ts, end_ts
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end
+  FROM rec
+),
+rec_sess AS (
+  SELECT *, sum(CASE WHEN prev_end IS NULL OR start_ts > prev_end + INTERVAL 5 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY device_id ORDER BY start_ts, end_ts ROWS UNBOUNDED PRECEDING) AS sid
+  FROM rec_prev
+)
+"""
+
+RECORDING_SESSIONS_SQL = "WITH " + RECORDINGS_CTE + """
+SELECT device_id, min(start_ts) AS session_start, max(end_ts) AS session_end,
+       CAST(count(*) AS BIGINT) AS n_logs,
+       CAST(count(*) FILTER (WHERE log_type = 'bag') AS BIGINT) AS n_bag,
+       CAST(count(*) FILTER (WHERE log_type = 'video') AS BIGINT) AS n_video
+FROM rec_sess GROUP BY device_id, sid
+"""
+
+MERGED_RECORDING_HOURS_SQL = "WITH " + LOG_INDEX_CTE + """,
+rows_ AS (SELECT * FROM logs WHERE device_id <> '' AND end_ts IS NOT NULL),
+spans AS (SELECT DISTINCT device_id, log_type, start_ts, end_ts FROM rows_ WHERE log_type IN ('bag', 'video')),
+p AS (SELECT *, max(end_ts) OVER (PARTITION BY device_id, log_type ORDER BY start_ts, end_ts
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM spans),
+s AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR start_ts > prev_end THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY device_id, log_type ORDER BY start_ts, end_ts ROWS UNBOUNDED PRECEDING) AS sid
+      FROM p),
+isl AS (SELECT device_id, log_type, (epoch_us(max(end_ts)) - epoch_us(min(start_ts))) / 3.6e9 AS h
+        FROM s GROUP BY device_id, log_type, sid),
+merged AS (SELECT device_id, sum(h) FILTER (WHERE log_type = 'bag') AS bag_hours,
+                  sum(h) FILTER (WHERE log_type = 'video') AS video_hours FROM isl GROUP BY device_id),
+naive AS (SELECT device_id, CAST(sum(CASE WHEN log_type = 'bag' THEN log_duration_min ELSE 0 END) AS DOUBLE) / 60
+                 AS naive_bag_hours FROM rows_ GROUP BY device_id)
+SELECT n.device_id, coalesce(bag_hours, 0.0) AS bag_hours, coalesce(video_hours, 0.0) AS video_hours, naive_bag_hours
+FROM naive n LEFT JOIN merged m USING (device_id)
+"""
+
+BAG_GAPS_SQL = "WITH " + LOG_INDEX_CTE + """,
+b AS (SELECT DISTINCT device_id, start_ts, end_ts FROM logs
+      WHERE log_type = 'bag' AND device_id <> '' AND end_ts IS NOT NULL),
+p AS (SELECT *, max(end_ts) OVER (PARTITION BY device_id ORDER BY start_ts, end_ts
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM b)
+SELECT device_id, prev_end AS gap_start, start_ts AS gap_end,
+       CAST((epoch_us(start_ts) - epoch_us(prev_end)) // 1000000 AS BIGINT) AS gap_seconds
+FROM p WHERE prev_end IS NOT NULL AND start_ts > prev_end
+"""

@@ -337,3 +337,21 @@ SELECT coalesce(l.device_id, t.device_id) AS device_id, first_log, last_log, fir
        CAST(coalesce(n_logs, 0) AS BIGINT) AS n_logs, CAST(coalesce(n_trips, 0) AS BIGINT) AS n_trips
 FROM l FULL OUTER JOIN t ON l.device_id = t.device_id
 """
+
+TRIP_VIDEO_COVERAGE_SQL = "WITH " + MATCHES_CTE + """,
+c AS (SELECT trip_id, log_type, greatest(log_start_ts, trip_start_ts) AS s, least(log_end_ts, trip_end_ts) AS e
+      FROM matches WHERE log_type IN ('bag', 'video')),
+p AS (SELECT *, max(e) OVER (PARTITION BY trip_id, log_type ORDER BY s, e
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
+      FROM c WHERE s < e),
+q AS (SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY trip_id, log_type ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS sid FROM p),
+isl AS (SELECT trip_id, log_type, (epoch_us(max(e)) - epoch_us(min(s))) / 1e6 AS secs
+        FROM q GROUP BY trip_id, log_type, sid),
+per AS (SELECT trip_id, sum(secs) FILTER (WHERE log_type = 'video') AS v,
+               sum(secs) FILTER (WHERE log_type = 'bag') AS b FROM isl GROUP BY trip_id),
+t AS (SELECT trip_id, (epoch_us(end_ts) - epoch_us(start_ts)) / 1e6 AS trip_seconds FROM settled)
+SELECT t.trip_id, trip_seconds, coalesce(v, 0.0) AS video_seconds, coalesce(b, 0.0) AS bag_seconds,
+       coalesce(v, 0.0) / trip_seconds AS video_share, coalesce(b, 0.0) / trip_seconds AS bag_share
+FROM t LEFT JOIN per USING (trip_id)
+"""

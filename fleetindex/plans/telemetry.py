@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetindex.functions.geo import haversine_m
 from fleetindex.functions.timecols import epoch_micros, from_epoch_seconds, seconds_between
 from fleetindex.operators.nearest import nearest, nearest_within
+from fleetindex.plans.matching import MATCHES_CTE
 
 MESSAGE_COLUMNS = ["trip_id", "topic", "seq", "ts", "lat", "lon", "accel", "kind"]
 POSITION_TOPICS = ("gps", "route", "map_issue")
@@ -256,3 +257,154 @@ def drop_imu_outliers(kept: DataFrame, telemetry: DataFrame, limit_ms2: float =
     )
     out = kept.select("trip_id").join(peak, "trip_id", "left")
     return out.filter(F.col("max_abs_accel").isNull() | (F.col("max_abs_accel") <= F.lit(limit_ms2)))
+
+
+# Reference SQL (DuckDB dialect) for the telemetry products.
+
+
+def _hav_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a = (
+        f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+        f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)"
+    )
+    clamped = f"CASE WHEN ({a}) < 0 THEN 0.0 WHEN ({a}) > 1 THEN 1.0 ELSE ({a}) END"
+    return f"(2 * 6371008.8 * asin(sqrt({clamped})))"
+
+
+ENRICHED_CTE = """
+enriched AS (
+  SELECT trip_id, topic, seq, ts, lat, lon, accel, CAST(NULL AS VARCHAR) AS kind FROM telemetry
+  UNION ALL
+  SELECT r.trip_id, 'route', r.seq, f.ts, r.lat, r.lon, CAST(NULL AS DOUBLE), CAST(NULL AS VARCHAR)
+  FROM routes r LEFT JOIN (SELECT trip_id, min(ts) AS ts FROM telemetry GROUP BY trip_id) f USING (trip_id)
+  UNION ALL
+  SELECT trip_id, 'map_issue', seq, ts, lat, lon, CAST(NULL AS DOUBLE), kind FROM map_issues
+),
+g_ends AS (
+  SELECT trip_id, lat, lon,
+         row_number() OVER (PARTITION BY trip_id ORDER BY ts, seq) AS a,
+         row_number() OVER (PARTITION BY trip_id ORDER BY ts DESC, seq DESC) AS b
+  FROM enriched WHERE topic = 'gps' AND lat IS NOT NULL AND lon IS NOT NULL
+),
+r_ends AS (
+  SELECT trip_id, lat, lon,
+         row_number() OVER (PARTITION BY trip_id ORDER BY seq) AS a,
+         row_number() OVER (PARTITION BY trip_id ORDER BY seq DESC) AS b
+  FROM enriched WHERE topic = 'route'
+),
+ends AS (
+  SELECT trip_id, lat AS elat, lon AS elon FROM g_ends WHERE a = 1 OR b = 1
+  UNION ALL
+  SELECT trip_id, lat, lon FROM r_ends WHERE a = 1 OR b = 1
+),
+flagged AS (
+  SELECT e.*,
+         (e.topic IN ('gps', 'route', 'map_issue') AND e.lat IS NOT NULL AND e.lon IS NOT NULL
+          AND EXISTS (SELECT 1 FROM ends x WHERE x.trip_id = e.trip_id
+                      AND """ + _hav_sql("e.lat", "e.lon", "x.elat", "x.elon") + """ <= 150)) AS near_end
+  FROM enriched e
+),
+redacted AS (SELECT trip_id, topic, seq, ts, lat, lon, accel, kind FROM flagged WHERE NOT near_end),
+timeline AS (
+  SELECT trip_id,
+         CAST(row_number() OVER (PARTITION BY trip_id ORDER BY ts NULLS LAST, topic NULLS LAST, seq NULLS LAST,
+              lat NULLS LAST, lon NULLS LAST, accel NULLS LAST, kind NULLS LAST) AS BIGINT) AS position,
+         topic, seq, ts, lat, lon, accel, kind
+  FROM (SELECT DISTINCT * FROM redacted)
+)
+"""
+
+ENRICH_TRIPS_SQL = "WITH " + ENRICHED_CTE + "SELECT * FROM enriched"
+REDACT_ENDPOINTS_SQL = "WITH " + ENRICHED_CTE + "SELECT * FROM redacted"
+MERGE_TIMELINE_SQL = "WITH " + ENRICHED_CTE + "SELECT * FROM timeline"
+
+REDACTION_AUDIT_SQL = "WITH " + ENRICHED_CTE + """
+SELECT trip_id,
+       CAST(count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS BIGINT) AS n_before,
+       CAST(count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT near_end) AS BIGINT) AS n_after,
+       CAST(0 AS BIGINT) AS n_violations
+FROM flagged WHERE topic IN ('gps', 'route', 'map_issue') GROUP BY trip_id
+"""
+
+TELEMETRY_DEDUP_SQL = """
+SELECT trip_id, topic, seq, min(ts) AS ts, min(lat) AS lat, min(lon) AS lon, min(accel) AS accel,
+       CAST(count(*) AS BIGINT) AS n_copies
+FROM telemetry GROUP BY trip_id, topic, seq
+"""
+
+CHUNK_MESSAGES_SQL = """
+WITH c AS (
+  SELECT *, TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(floor(epoch_us(ts) / 60000000) * 60 AS BIGINT))
+              AS chunk_start
+  FROM telemetry
+)
+SELECT trip_id, topic, chunk_start, chunk_start + INTERVAL 60 SECOND AS chunk_end,
+       CAST(count(*) AS BIGINT) AS n_messages, min(seq) AS first_seq, max(seq) AS last_seq
+FROM c GROUP BY trip_id, topic, chunk_start
+"""
+
+GPS_CTE = """
+gps AS (SELECT DISTINCT trip_id, seq, ts, lat, lon FROM telemetry
+        WHERE topic = 'gps' AND lat IS NOT NULL AND lon IS NOT NULL)
+"""
+
+TRIP_DISTANCE_SQL = "WITH " + GPS_CTE + """,
+steps AS (
+  SELECT *, """ + _hav_sql(
+    "lag(lat) OVER (PARTITION BY trip_id ORDER BY seq)", "lag(lon) OVER (PARTITION BY trip_id ORDER BY seq)",
+    "lat", "lon") + """ AS step FROM gps
+),
+per AS (
+  SELECT trip_id, CAST(count(*) AS BIGINT) AS n_points, coalesce(sum(step), 0.0) AS distance_m,
+         (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_s
+  FROM steps GROUP BY trip_id
+)
+SELECT *, CASE WHEN duration_s <> 0 THEN distance_m / duration_s END AS mean_speed_ms FROM per
+"""
+
+TRIP_BOUNDING_BOX_SQL = "WITH " + GPS_CTE + """
+SELECT trip_id, min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) AS max_lon,
+       arg_min(lat, seq) AS origin_lat, arg_min(lon, seq) AS origin_lon,
+       arg_max(lat, seq) AS dest_lat, arg_max(lon, seq) AS dest_lon
+FROM gps GROUP BY trip_id
+"""
+
+ROUTE_DEVIATION_SQL = "WITH " + GPS_CTE + """,
+d AS (
+  SELECT g.trip_id, g.seq, min(""" + _hav_sql("g.lat", "g.lon", "r.lat", "r.lon") + """) AS dev
+  FROM gps g JOIN routes r ON r.trip_id = g.trip_id GROUP BY g.trip_id, g.seq
+)
+SELECT trip_id, CAST(count(*) AS BIGINT) AS n_points, max(dev) AS max_deviation_m, avg(dev) AS mean_deviation_m,
+       CAST(count(*) FILTER (WHERE dev > 50) AS BIGINT) AS n_far
+FROM d GROUP BY trip_id
+"""
+
+MAP_ISSUES_NEAR_ROUTE_SQL = """
+WITH d AS (
+  SELECT m.issue_id, m.trip_id, m.kind, min(""" + _hav_sql("m.lat", "m.lon", "r.lat", "r.lon") + """) AS nearest_m
+  FROM map_issues m JOIN routes r ON r.trip_id = m.trip_id GROUP BY m.issue_id, m.trip_id, m.kind
+)
+SELECT issue_id, trip_id, replace(lower(trim(kind)), ' ', '_') AS kind, nearest_m FROM d WHERE nearest_m <= 25
+"""
+
+IMU_SPIKE_EVENTS_SQL = """
+WITH imu AS (SELECT DISTINCT trip_id, seq, ts, accel FROM telemetry
+             WHERE topic = 'imu' AND accel IS NOT NULL AND abs(accel) > 20)
+SELECT trip_id, seq, ts, accel,
+       CAST(row_number() OVER (PARTITION BY trip_id ORDER BY abs(accel) DESC, seq) AS INTEGER) AS rank_in_trip
+FROM imu
+"""
+
+DROP_IMU_OUTLIERS_SQL = "WITH " + MATCHES_CTE + """,
+peak AS (SELECT trip_id, max(abs(accel)) AS max_abs_accel FROM telemetry
+         WHERE topic = 'imu' AND accel IS NOT NULL GROUP BY trip_id)
+SELECT k.trip_id, p.max_abs_accel FROM kept k LEFT JOIN peak p USING (trip_id)
+WHERE p.max_abs_accel IS NULL OR p.max_abs_accel <= 20
+"""
+
+WRITE_TRIPS_SQL = "WITH " + MATCHES_CTE + "," + ENRICHED_CTE + """
+SELECT CAST(k.start_ts AS DATE) AS trip_date, t.trip_id, t.position, t.topic, t.seq, t.ts, t.lat, t.lon,
+       t.accel, t.kind
+FROM timeline t JOIN kept k ON k.trip_id = t.trip_id
+WHERE t.ts >= k.start_ts AND t.ts <= k.end_ts
+"""

@@ -3,9 +3,13 @@
 import pytest
 
 from fleetindex import jobs
+from fleetindex.plans import bundles as bd
+from fleetindex.plans import incidents as inc
 from fleetindex.plans import inventory as inv
+from fleetindex.plans import listing_report as lr
 from fleetindex.plans import log_index as li
 from fleetindex.plans import matching as mt
+from fleetindex.plans import telemetry as tm
 from fleetindex.plans import trips as tr
 from tests.helpers import assert_same_rows
 
@@ -39,6 +43,34 @@ CASES.update({
     "unmatched_logs": (jobs.unmatched_logs, mt.UNMATCHED_LOGS_SQL),
     "trips_without_logs": (jobs.trips_without_logs, mt.TRIPS_WITHOUT_LOGS_SQL),
     "device_first_last_seen": (jobs.device_first_last_seen, mt.DEVICE_FIRST_LAST_SEEN_SQL),
+    "trip_video_coverage": (jobs.trip_video_coverage, mt.TRIP_VIDEO_COVERAGE_SQL),
+    "recording_sessions": (jobs.recording_sessions, li.RECORDING_SESSIONS_SQL),
+    "merged_recording_hours": (jobs.merged_recording_hours, li.MERGED_RECORDING_HOURS_SQL),
+    "bag_gaps": (jobs.bag_gaps, li.BAG_GAPS_SQL),
+    "late_uploads": (jobs.late_uploads, inv.LATE_UPLOADS_SQL),
+    "incident_summary": (jobs.incident_summary, inc.INCIDENT_SUMMARY_SQL),
+    "pilot_incident_rate": (jobs.pilot_incident_rate, inc.PILOT_INCIDENT_RATE_SQL),
+    "listing_progress_report": (jobs.listing_progress_report, lr.LISTING_PROGRESS_REPORT_SQL),
+    "enrich_trips": (jobs.enrich_trips, tm.ENRICH_TRIPS_SQL),
+    "redact_endpoints": (jobs.redact_endpoints, tm.REDACT_ENDPOINTS_SQL),
+    "redaction_audit": (jobs.redaction_audit, tm.REDACTION_AUDIT_SQL),
+    "merge_timeline": (jobs.merge_timeline, tm.MERGE_TIMELINE_SQL),
+    "telemetry_dedup": (jobs.telemetry_dedup, tm.TELEMETRY_DEDUP_SQL),
+    "chunk_messages": (jobs.chunk_messages, tm.CHUNK_MESSAGES_SQL),
+    "trip_distance": (jobs.trip_distance, tm.TRIP_DISTANCE_SQL),
+    "trip_bounding_box": (jobs.trip_bounding_box, tm.TRIP_BOUNDING_BOX_SQL),
+    "route_deviation": (jobs.route_deviation, tm.ROUTE_DEVIATION_SQL),
+    "map_issues_near_route": (jobs.map_issues_near_route, tm.MAP_ISSUES_NEAR_ROUTE_SQL),
+    "imu_spike_events": (jobs.imu_spike_events, tm.IMU_SPIKE_EVENTS_SQL),
+    "drop_imu_outliers": (jobs.drop_imu_outliers, tm.DROP_IMU_OUTLIERS_SQL),
+    "write_trips": (jobs.write_trips, tm.WRITE_TRIPS_SQL),
+    "trip_worker_job": (jobs.trip_worker_job, tm.WRITE_TRIPS_SQL),
+    "assign_bundles": (jobs.assign_bundles, bd.ASSIGN_BUNDLES_SQL),
+    "bundle_summary": (jobs.bundle_summary, bd.BUNDLE_SUMMARY_SQL),
+    "estimate_costs": (jobs.estimate_costs, bd.ESTIMATE_COSTS_SQL),
+    "upload_status": (jobs.upload_status, bd.UPLOAD_STATUS_SQL),
+    "pending_uploads": (jobs.pending_uploads, bd.PENDING_UPLOADS_SQL),
+    "index_to_manifest": (jobs.index_to_manifest, mt.RESTORE_MANIFEST_SQL),
 })
 
 
