@@ -10,19 +10,52 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
 
+_SHIPPED: set[str] = set()
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on to an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Operators that run Python on executors (listing, tar writing, stateful
+    streaming) refer to functions of this package. Unless it is installed on
+    every node, it is zipped once per application into the shared folder and
+    added with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_root(spark)}/pyfiles-{uuid.uuid4().hex[:8]}/fleetindex.zip"
+    if "://" in target:
+        _SHIPPED.add(app)
+        return
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
@@ -35,7 +68,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        return root.rstrip("/")
+        return _local_if_file(root).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a folder shared by all executors"
@@ -45,9 +78,18 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def _local_if_file(uri: str) -> str:
+    """Plain path for ``file:`` URIs; other schemes are kept."""
+    if uri.startswith("file://"):
+        return uri[len("file://"):]
+    if uri.startswith("file:"):
+        return uri[len("file:"):]
+    return uri
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique output folder below the shared root for one job run."""
     path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
     return path
