@@ -42,17 +42,27 @@ def dashed_stamp(key: Column | str) -> Column:
 
 def underscored_stamp(key: Column | str) -> Column:
     """First ``YYYY-MM-DD_HH_MM_SS`` substring, rewritten with dashes, else NULL."""
-    found = F.regexp_extract(_col(key), UNDERSCORED_STAMP, 0)
-    return F.nullif(F.translate(found, "_", "-"), F.lit(""))
+    return F.nullif(F.translate(F.regexp_extract(_col(key), UNDERSCORED_STAMP, 0), "_", "-"), F.lit(""))
 
 
-def preferred_stamp(key: Column | str) -> Column:
-    """The underscored stamp wherever it sits, else the dashed one.
+def stamp_text(key: Column | str) -> Column:
+    """The stamp a key's start is read from, or '' when it has none.
 
-    The stamp is chosen before it is parsed: an impossible underscored stamp
-    is not replaced by a valid dashed one.
+    The underscored stamp wins wherever it sits; otherwise the dashed one.
+    The stamp is chosen before it is parsed, so an impossible underscored
+    stamp is not replaced by a valid dashed one. Both shapes are 19
+    characters long, so the first 19 characters of the two matches (each ''
+    when absent) pick the preferred one while referring to each match only
+    once, which keeps the generated code small.
     """
-    return F.coalesce(underscored_stamp(key), dashed_stamp(key))
+    k = _col(key)
+    under = F.translate(F.regexp_extract(k, UNDERSCORED_STAMP, 0), "_", "-")
+    return F.substring(F.concat(under, F.regexp_extract(k, DASHED_STAMP, 0)), 1, 19)
+
+
+def preferred_stamp(key: Column | str) -> Column:
+    """``stamp_text`` with NULL for a key without a stamp."""
+    return F.nullif(stamp_text(key), F.lit(""))
 
 
 def stamp_to_timestamp(stamp: Column | str) -> Column:
@@ -60,21 +70,17 @@ def stamp_to_timestamp(stamp: Column | str) -> Column:
 
     The stamp is rewritten as ISO text and cast with ``try_cast`` to
     ``TIMESTAMP_NTZ``, which involves no time zone and rejects days such as
-    February 30 and hours such as 24.
+    February 30 and hours such as 24. Empty or NULL stamps give NULL.
     """
-    s = _col(stamp)
-    iso = F.concat(
-        F.substring(s, 1, 10), F.lit(" "),
-        F.substring(s, 12, 2), F.lit(":"),
-        F.substring(s, 15, 2), F.lit(":"),
-        F.substring(s, 18, 2),
+    iso = F.regexp_replace(
+        _col(stamp), r"^(\d{4}-\d{2}-\d{2})-(\d{2})-(\d{2})-(\d{2})$", "$1 $2:$3:$4"
     )
     return iso.try_cast("timestamp_ntz")
 
 
 def log_start(key: Column | str) -> Column:
     """Start time of the log file named by the key, or NULL."""
-    return stamp_to_timestamp(preferred_stamp(key))
+    return stamp_to_timestamp(stamp_text(key))
 
 
 def log_device(key: Column | str) -> Column:

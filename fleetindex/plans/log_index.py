@@ -13,9 +13,12 @@ INDEX_COLUMNS = ["device_id", "key", "log_type", "log_duration_min", "start_ts",
 
 
 def parse_keys(objects: DataFrame) -> DataFrame:
-    """Every inventory row with the parsed fields added (nothing dropped)."""
+    """Every inventory row with the parsed fields added (nothing dropped).
+
+    ``_stamp`` is the chosen stamp text ('' when the key has none).
+    """
     return (
-        objects.withColumn("_stamp", K.preferred_stamp("key"))
+        objects.withColumn("_stamp", K.stamp_text("key"))
         .withColumn("start_ts", K.stamp_to_timestamp("_stamp"))
         .withColumn("device_id", K.log_device("key"))
         .withColumn("log_type", K.log_type("key"))
@@ -25,10 +28,17 @@ def parse_keys(objects: DataFrame) -> DataFrame:
 
 
 def in_range(start, lo: str = K.INDEX_FROM, hi: str = K.INDEX_TO):
-    """Start between lo and hi, both inclusive, compared as zone-less times."""
-    return start.between(
-        F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")
-    )
+    """Start between lo and hi, both inclusive, compared as zone-less times.
+
+    Written with a single reference to ``start`` (offset from ``lo`` divided
+    by the range length, rounded down, is 0 exactly inside the range), so
+    that a filter pushed below the parsing projection does not repeat the
+    parsing expressions. NULL starts give NULL, which a filter drops.
+    """
+    lo_ts = F.lit(lo).cast("timestamp_ntz")
+    span = F.timestamp_diff("MICROSECOND", lo_ts, F.lit(hi).cast("timestamp_ntz")) + F.lit(1)
+    offset = F.timestamp_diff("MICROSECOND", lo_ts, start)
+    return F.floor(offset / span) == 0
 
 
 def build_log_index(
@@ -44,7 +54,7 @@ def build_log_index(
     single projection and filter over the scan: no shuffle.
     """
     parsed = parse_keys(objects.select("key"))
-    kept = parsed.filter(F.col("start_ts").isNotNull() & in_range(F.col("start_ts"), lo, hi))
+    kept = parsed.filter(in_range(F.col("start_ts"), lo, hi))
     if require_device:
         kept = kept.filter(F.col("device_id") != "")
     return kept.select(*INDEX_COLUMNS)
@@ -146,10 +156,10 @@ def unparsed_keys(
 ) -> DataFrame:
     """Distinct keys the index drops, each with the first reason that holds."""
     parsed = parse_keys(objects.select("key"))
-    dropped = F.col("start_ts").isNull() | ~in_range(F.col("start_ts"), lo, hi)
+    dropped = ~F.coalesce(in_range(F.col("start_ts"), lo, hi), F.lit(False))
     why = (
         F.when(F.col("key").endswith("/"), F.lit("folder_marker"))
-        .when(F.col("_stamp").isNull(), F.lit("no_stamp"))
+        .when(F.col("_stamp") == "", F.lit("no_stamp"))
         .when(F.col("start_ts").isNull(), F.lit("bad_stamp"))
         .otherwise(F.lit("out_of_range"))
     )

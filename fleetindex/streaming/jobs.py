@@ -64,9 +64,10 @@ def streaming_coverage(
     """
     stream = read_stream(spark, source_dir, schemas.BUCKET_OBJECTS, files_per_batch)
     logs = li.build_log_index(stream)
-    minutes = lambda t: F.sum(
-        F.when(F.col("log_type") == t, F.col("log_duration_min")).otherwise(0)
-    ).cast("bigint")
+
+    def minutes(t: str):
+        return F.sum(F.when(F.col("log_type") == t, F.col("log_duration_min")).otherwise(0)).cast("bigint")
+
     sums = logs.agg(minutes("bag").alias("bag_min"), minutes("video").alias("video_min"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
