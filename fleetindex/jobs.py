@@ -140,8 +140,10 @@ def select_trips(
     limit: int = tr.PAGE_LIMIT,
 ) -> DataFrame:
     """The export page of settled trips; also written as a single CSV file."""
-    page = tr.select_trips(current_trips(spark, data_dir), as_of, offset, limit)
-    csv_export.export_csv(page, job_dir(spark, "trips_csv"), single_file=True)
+    out = job_dir(spark, "trip_page")
+    parquet_io.write_table(tr.select_trips(current_trips(spark, data_dir), as_of, offset, limit), f"{out}/table")
+    page = spark.read.parquet(f"{out}/table")
+    csv_export.export_csv(page, f"{out}/csv", single_file=True)
     return page
 
 
@@ -199,17 +201,20 @@ def drop_incident_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_manifest(spark: SparkSession, data_dir: str, bucket: str = ARCHIVE_BUCKET) -> DataFrame:
     """Manifest rows of the files to restore; also written as headerless CSV."""
-    manifest = mt.restore_manifest(match_trip_logs(spark, data_dir), _kept(spark, data_dir), bucket)
-    csv_export.write_manifest(manifest, job_dir(spark, "manifest_csv"))
+    out = job_dir(spark, "manifest")
+    parquet_io.write_table(mt.restore_manifest(match_trip_logs(spark, data_dir), _kept(spark, data_dir), bucket), f"{out}/table")
+    manifest = spark.read.parquet(f"{out}/table")
+    csv_export.write_manifest(manifest, f"{out}/csv")
     return manifest
 
 
 def trip_work_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-trip work units; the payloads are also written as JSON lines."""
-    units = mt.trip_work_units(
-        match_trip_logs(spark, data_dir), _kept(spark, data_dir), sized(spark, data_dir)
-    )
-    units.select("payload").write.mode("overwrite").text(job_dir(spark, "work_units"))
+    out = job_dir(spark, "work_units")
+    units = mt.trip_work_units(match_trip_logs(spark, data_dir), _kept(spark, data_dir), sized(spark, data_dir))
+    parquet_io.write_table(units, f"{out}/table")
+    units = spark.read.parquet(f"{out}/table")
+    units.select("payload").write.mode("overwrite").text(f"{out}/queue")
     return units
 
 
