@@ -9,6 +9,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetindex.plans import bundles as bd
@@ -22,7 +24,7 @@ from fleetindex.plans import pipelines as pl
 from fleetindex.plans import telemetry as tm
 from fleetindex.plans import trips as tr
 from fleetindex.session import configure, job_dir
-from fleetindex.sources import csv_export, parquet_io
+from fleetindex.sources import csv_export, parquet_io, sql_file
 from fleetindex.sources.tables import read_table
 
 # Clock for settled-trip selection: the time the archive snapshot was taken.
@@ -399,3 +401,23 @@ def merged_recording_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bag_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return li.bag_gaps(log_index(spark, data_dir))
+
+
+# --- SQL files ----------------------------------------------------------------------
+
+TRIP_PAGE_SQL_FILE = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql", "settled_trip_page.sql")
+
+
+def run_sql_file(
+    spark: SparkSession, data_dir: str, path: str = TRIP_PAGE_SQL_FILE, as_of: str = SNAPSHOT_AS_OF
+) -> DataFrame:
+    """Run a SQL file over every table of the folder; save the result as CSV."""
+    from fleetindex import schemas
+
+    tables = {name: _t(spark, data_dir, name) for name in schemas.TABLES}
+    result = sql_file.run_sql_file(spark, path, tables, {"as_of": as_of})
+    out = job_dir(spark, "sql_result")
+    parquet_io.write_table(result, f"{out}/table")
+    saved = spark.read.parquet(f"{out}/table")
+    csv_export.export_csv(saved, f"{out}/csv", single_file=True)
+    return saved
