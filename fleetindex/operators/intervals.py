@@ -2,18 +2,19 @@
 
 Spark has no range-join strategy, so joining intervals on a shared key alone
 compares every pair of that key (quadratic for a hot device). The overlap join
-adds a time bin to the equi-join key instead, and the merge operator splits
-each key's timeline into buckets before joining the pieces back together.
+adds a time bin to the equi-join key instead, and the merge operator builds
+on running aggregates that split a hot key over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetindex.functions.timecols import epoch_micros
+from fleetindex.operators.running_sum import running_aggregate
 
 DEFAULT_BIN_SECONDS = 600
 
@@ -76,7 +77,6 @@ def merge_intervals(
     end: str,
     gap_seconds: int = 0,
     sum_cols: Sequence[str] = (),
-    bucket_seconds: int = 86_400,
 ) -> DataFrame:
     """Merge each key's intervals into maximal chains.
 
@@ -85,41 +85,40 @@ def merge_intervals(
     otherwise it opens a new chain. Equivalently, chains are the connected
     pieces of the closed intervals ``[start, end + gap]``.
 
-    Returns one row per chain: the keys, ``start`` (least start), ``end``
-    (greatest end), ``n`` (rows merged) and the sum of each of ``sum_cols``.
+    Returns one row per chain: the keys, ``chain`` (1, 2, ... in time order
+    within the key), ``start`` (least start), ``end`` (greatest end), ``n``
+    (rows merged) and the sum of each of ``sum_cols``.
 
-    The work runs in two levels so that no key's whole timeline is sorted in
-    one task: chains are first built inside fixed time buckets of each key,
-    then the (far fewer) bucket chains are merged again per key by the same
-    rule, which gives the same chains because merging is associative.
+    The greatest earlier end and the chain numbers are running aggregates
+    over range-partitioned rows, so a key with a large share of the rows is
+    split over many tasks rather than sorted in one.
     """
     keys = list(keys)
-    bucket = F.floor(epoch_micros("_s") / F.lit(int(bucket_seconds) * 1_000_000))
     rows = df.select(
         *keys,
         F.col(start).alias("_s"),
         F.col(end).alias("_e"),
         F.lit(1).cast("bigint").alias("n"),
         *[F.col(c).cast("bigint").alias(c) for c in sum_cols],
-    ).withColumn("_bucket", bucket.cast("bigint"))
-    level1 = _chain(rows, keys + ["_bucket"], gap_seconds, sum_cols)
-    level2 = _chain(level1.drop("_bucket"), keys, gap_seconds, sum_cols)
-    return level2.withColumnRenamed("_s", start).withColumnRenamed("_e", end)
-
-
-def _chain(rows: DataFrame, part: list[str], gap_seconds: int, sum_cols: Sequence[str]) -> DataFrame:
-    w = Window.partitionBy(*part).orderBy("_s", "_e")
-    prev_end = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    opens = prev_end.isNull() | (F.col("_s") > F.timestamp_add("SECOND", F.lit(gap_seconds), prev_end))
-    chained = rows.withColumn("_open", opens.cast("int")).withColumn(
-        "_chain", F.sum("_open").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return chained.groupBy(*part, "_chain").agg(
-        F.min("_s").alias("_s"),
-        F.max("_e").alias("_e"),
+    # Ties in (start, end) may run in any order: they give the same chains.
+    order = ["_s", "_e"]
+    prev = running_aggregate(rows, keys, order, "_e", "_prev_end", op="max")
+    opens = F.col("_prev_end").isNull() | (
+        F.col("_s") > F.timestamp_add("SECOND", F.lit(int(gap_seconds)), F.col("_prev_end"))
+    )
+    flagged = prev.withColumn("_open", opens.cast("bigint"))
+    # Within a tie at most one row opens a chain; numbering it first keeps
+    # its tied rows in the chain it opened.
+    chain_order = ["_s", "_e", F.col("_open").desc()]
+    chained = running_aggregate(flagged, keys, chain_order, "_open", "_chain", op="sum", inclusive=True)
+    merged = chained.groupBy(*keys, F.col("_chain").alias("chain")).agg(
+        F.min("_s").alias(start),
+        F.max("_e").alias(end),
         F.sum("n").alias("n"),
         *[F.sum(c).alias(c) for c in sum_cols],
-    ).drop("_chain")
+    )
+    return merged
 
 
 def union_seconds(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

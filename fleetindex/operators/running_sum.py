@@ -1,60 +1,98 @@
-"""A global running sum that does not gather the table into one partition.
+"""Running sums and maxima per key that never gather a key into one task.
 
-A window ordered over the whole table would run in a single task. Here the
-rows are range-partitioned on the ordering (sampling balances the ranges, and
-any hot region is split because the ordering is total), each range computes
-its own running sum, and the per-range totals -- one row per partition, a
-bounded table -- are turned into offsets and broadcast back.
+A window partitioned by key runs each key in one task, so a key holding a
+large share of the rows (a factory-default serial, a runaway trip) would
+stall the job. Here rows are range-partitioned on (key, order): sampling
+balances the ranges and, because the order is total, splits a hot key over
+as many ranges as it needs. Each range computes running values for its
+slice of every key, the per-(range, key) totals -- at most one row per key
+and range -- are turned into per-key offsets, and the offsets are joined
+back. The range-partitioned rows are checkpointed to the shared folder so
+that their ranges stay fixed if tasks are retried.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetindex.session import shared_root
 
+_AGGS = {"sum": F.sum, "max": F.max}
 
-def exclusive_running_sum(
+
+def _as_col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def running_aggregate(
     df: DataFrame,
-    value: str,
-    order: Sequence[str],
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column | str,
     out: str,
+    op: str = "sum",
+    inclusive: bool = False,
     num_ranges: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows strictly before each row.
+    """Add ``out``: ``op`` of ``value`` over the rows of the same key before
+    each row in ``order`` (and the row itself if ``inclusive``).
 
-    ``order`` must be a total order (unique per row) for the result to be
-    well defined. The range-partitioned table is checkpointed to the shared
-    checkpoint folder so that its ranges are fixed even if tasks are retried.
+    ``order`` must be a total order within each key for the result to be
+    well defined; it may hold sort expressions (``desc``, ``asc_nulls_last``).
+    Rows with no earlier row get NULL (exclusive scans).
     """
     spark = df.sparkSession
     shared_root(spark)
+    agg = _AGGS[op]
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(keys)
+    sort = [F.col(k) for k in keys] + [_as_col(o) for o in order]
     ranged = (
-        df.repartitionByRange(n, *order)
+        df.withColumn("_v", _as_col(value))
+        .repartitionByRange(n, *sort)
         .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
-    # One row per range: a window over it is bounded by the number of ranges.
-    offsets = totals.select(
-        "_range",
-        F.coalesce(
-            F.sum("_total").over(
-                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
     )
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1
+    part = ["_range", *keys]
+    frame = Window.partitionBy(*part).orderBy(*[_as_col(o) for o in order]).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1
     )
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
-    return (
-        local.join(F.broadcast(offsets), "_range")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_range", "_offset", "_local")
+    local = (
+        ranged.withColumn("_local", agg("_v").over(frame))
+        .withColumn("_slice", agg("_v").over(Window.partitionBy(*part)))
+        .checkpoint(eager=True)
     )
+    slices = local.select(*part, "_slice").distinct()
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(*part, agg("_slice").over(earlier).alias("_offset"))
+    joined = local.join(offsets, part)
+    if op == "sum":
+        combined = F.when(
+            F.col("_offset").isNull() & F.col("_local").isNull(), F.lit(None)
+        ).otherwise(F.coalesce("_offset", F.lit(0)) + F.coalesce("_local", F.lit(0)))
+    else:
+        combined = F.greatest("_offset", "_local")
+    return joined.withColumn(out, combined).drop("_v", "_range", "_local", "_slice", "_offset")
+
+
+def exclusive_running_sum(
+    df: DataFrame,
+    value: str,
+    order: Sequence[str],
+    out: str,
+    num_ranges: int | None = None,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows strictly before each row
+    in ``order`` over the whole table (0 for the first row)."""
+    summed = running_aggregate(df, [], order, value, out, "sum", False, num_ranges)
+    return summed.withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("bigint"))
+
+
+def row_numbers(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], out: str
+) -> DataFrame:
+    """Number each key's rows 1, 2, 3, ... in ``order`` (a total order per key)."""
+    numbered = running_aggregate(df, keys, order, F.lit(1).cast("bigint"), out, "sum", True)
+    return numbered.withColumn(out, F.col(out).cast("bigint"))

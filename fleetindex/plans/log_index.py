@@ -184,6 +184,81 @@ def approx_distinct_devices_by_month(logs: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
+def _recordings(logs: DataFrame) -> DataFrame:
+    """Distinct bag and video files with a device and an end time."""
+    return logs.filter(
+        F.col("log_type").isin("bag", "video") & (F.col("device_id") != "") & F.col("end_ts").isNotNull()
+    ).dropDuplicates(["key"])
+
+
+def recording_sessions(logs: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Continuous recording sessions per device from its bag and video files.
+
+    A file opens a new session when it starts more than ``gap_minutes``
+    after the latest end of all earlier files of its device.
+    """
+    files = _recordings(logs).select(
+        "device_id", "start_ts", "end_ts",
+        (F.col("log_type") == "bag").cast("bigint").alias("n_bag"),
+        (F.col("log_type") == "video").cast("bigint").alias("n_video"),
+    )
+    merged = merge_intervals(
+        files, ["device_id"], "start_ts", "end_ts", gap_seconds=int(gap_minutes) * 60,
+        sum_cols=["n_bag", "n_video"],
+    )
+    return merged.select(
+        "device_id", F.col("start_ts").alias("session_start"), F.col("end_ts").alias("session_end"),
+        F.col("n").alias("n_logs"), "n_bag", "n_video",
+    )
+
+
+def merged_recording_hours(logs: DataFrame) -> DataFrame:
+    """Bag and video hours per device with overlaps and repeats counted once,
+    beside the plain bag-hour sum."""
+    rows = logs.filter((F.col("device_id") != "") & F.col("end_ts").isNotNull())
+    naive = rows.groupBy("device_id").agg(
+        F.coalesce(_hours("bag"), F.lit(0.0)).alias("naive_bag_hours")
+    )
+    spans = rows.filter(F.col("log_type").isin("bag", "video")).select(
+        "device_id", "log_type", "start_ts", "end_ts"
+    ).distinct()
+    merged = merge_intervals(spans, ["device_id", "log_type"], "start_ts", "end_ts")
+    hours = seconds_between("start_ts", "end_ts") / F.lit(3600.0)
+    per = merged.groupBy("device_id").agg(
+        F.coalesce(F.sum(F.when(F.col("log_type") == "bag", hours)), F.lit(0.0)).alias("bag_hours"),
+        F.coalesce(F.sum(F.when(F.col("log_type") == "video", hours)), F.lit(0.0)).alias("video_hours"),
+    )
+    return naive.join(per, "device_id", "left").select(
+        "device_id",
+        F.coalesce("bag_hours", F.lit(0.0)).alias("bag_hours"),
+        F.coalesce("video_hours", F.lit(0.0)).alias("video_hours"),
+        "naive_bag_hours",
+    )
+
+
+def bag_gaps(logs: DataFrame) -> DataFrame:
+    """Uncovered stretches between a device's bags.
+
+    For each bag starting after the latest end of all earlier bags, the gap
+    runs from that end to its start. Bags are merged into covered stretches
+    numbered in time order per device; each gap lies between stretch k - 1
+    and stretch k, found with an equi-join on (device, number), so no
+    device's timeline is handled by one task.
+    """
+    bags = logs.filter(
+        (F.col("log_type") == "bag") & (F.col("device_id") != "") & F.col("end_ts").isNotNull()
+    ).select("device_id", "start_ts", "end_ts").distinct()
+    covered = merge_intervals(bags, ["device_id"], "start_ts", "end_ts")
+    before = covered.select(
+        "device_id", (F.col("chain") + 1).alias("chain"), F.col("end_ts").alias("gap_start")
+    )
+    gaps = covered.join(before, ["device_id", "chain"]).select(
+        "device_id", "gap_start", F.col("start_ts").alias("gap_end"),
+        F.floor(seconds_between("gap_start", "start_ts")).cast("bigint").alias("gap_seconds"),
+    )
+    return gaps.filter(F.col("gap_seconds") > 0)
+
+
 # Reference SQL (DuckDB dialect) stating what the index and its reports
 # return, used to test the plans above over the same tables.
 
@@ -301,78 +376,6 @@ SELECT key, reason, CAST(count(*) AS BIGINT) AS n_rows FROM dropped GROUP BY key
 """
 
 
-def _recordings(logs: DataFrame) -> DataFrame:
-    """Distinct bag and video files with a device and an end time."""
-    return logs.filter(
-        F.col("log_type").isin("bag", "video") & (F.col("device_id") != "") & F.col("end_ts").isNotNull()
-    ).dropDuplicates(["key"])
-
-
-def recording_sessions(logs: DataFrame, gap_minutes: int = 5) -> DataFrame:
-    """Continuous recording sessions per device from its bag and video files.
-
-    A file opens a new session when it starts more than ``gap_minutes``
-    after the latest end of all earlier files of its device.
-    """
-    files = _recordings(logs).select(
-        "device_id", "start_ts", "end_ts",
-        (F.col("log_type") == "bag").cast("bigint").alias("n_bag"),
-        (F.col("log_type") == "video").cast("bigint").alias("n_video"),
-    )
-    merged = merge_intervals(
-        files, ["device_id"], "start_ts", "end_ts", gap_seconds=int(gap_minutes) * 60,
-        sum_cols=["n_bag", "n_video"],
-    )
-    return merged.select(
-        "device_id", F.col("start_ts").alias("session_start"), F.col("end_ts").alias("session_end"),
-        F.col("n").alias("n_logs"), "n_bag", "n_video",
-    )
-
-
-def merged_recording_hours(logs: DataFrame) -> DataFrame:
-    """Bag and video hours per device with overlaps and repeats counted once,
-    beside the plain bag-hour sum."""
-    rows = logs.filter((F.col("device_id") != "") & F.col("end_ts").isNotNull())
-    naive = rows.groupBy("device_id").agg(
-        F.coalesce(_hours("bag"), F.lit(0.0)).alias("naive_bag_hours")
-    )
-    spans = rows.filter(F.col("log_type").isin("bag", "video")).select(
-        "device_id", "log_type", "start_ts", "end_ts"
-    ).distinct()
-    merged = merge_intervals(spans, ["device_id", "log_type"], "start_ts", "end_ts")
-    hours = seconds_between("start_ts", "end_ts") / F.lit(3600.0)
-    per = merged.groupBy("device_id").agg(
-        F.coalesce(F.sum(F.when(F.col("log_type") == "bag", hours)), F.lit(0.0)).alias("bag_hours"),
-        F.coalesce(F.sum(F.when(F.col("log_type") == "video", hours)), F.lit(0.0)).alias("video_hours"),
-    )
-    return naive.join(per, "device_id", "left").select(
-        "device_id",
-        F.coalesce("bag_hours", F.lit(0.0)).alias("bag_hours"),
-        F.coalesce("video_hours", F.lit(0.0)).alias("video_hours"),
-        "naive_bag_hours",
-    )
-
-
-def bag_gaps(logs: DataFrame) -> DataFrame:
-    """Uncovered stretches between a device's bags.
-
-    For each bag starting after the latest end of all earlier bags, the gap
-    runs from that end to its start. Bags are first merged into covered
-    stretches (two-level, so a busy device is not sorted in one task); the
-    gaps are the spaces between consecutive stretches.
-    """
-    bags = logs.filter(
-        (F.col("log_type") == "bag") & (F.col("device_id") != "") & F.col("end_ts").isNotNull()
-    ).select("device_id", "start_ts", "end_ts").distinct()
-    covered = merge_intervals(bags, ["device_id"], "start_ts", "end_ts")
-    w = Window.partitionBy("device_id").orderBy("start_ts")
-    with_prev = covered.withColumn("gap_start", F.lag("end_ts").over(w))
-    gaps = with_prev.filter(F.col("gap_start").isNotNull()).select(
-        "device_id", "gap_start", F.col("start_ts").alias("gap_end"),
-        F.floor(seconds_between("gap_start", "start_ts")).cast("bigint").alias("gap_seconds"),
-    )
-    return gaps.filter(F.col("gap_seconds") > 0)
-
 
 RECORDINGS_CTE = LOG_INDEX_CTE + """,
 rec AS (

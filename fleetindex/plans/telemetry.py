@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetindex.functions.geo import haversine_m
 from fleetindex.functions.timecols import epoch_micros, from_epoch_seconds, seconds_between
 from fleetindex.operators.nearest import nearest, nearest_within
+from fleetindex.operators.running_sum import row_numbers
 from fleetindex.plans.matching import MATCHES_CTE
 
 MESSAGE_COLUMNS = ["trip_id", "topic", "seq", "ts", "lat", "lon", "accel", "kind"]
@@ -132,18 +133,15 @@ def chunk_messages(messages: DataFrame, seconds: int = 60) -> DataFrame:
 def merge_timeline(redacted: DataFrame) -> DataFrame:
     """All of a trip's messages, exact repeats removed, numbered in time order.
 
-    One trip's timeline is bounded by its length, so numbering runs in one
-    window partition per trip.
+    After repeats are removed the order is total, and positions are running
+    counts over range-partitioned rows, so even a trip holding a large share
+    of all messages is numbered by many tasks.
     """
-    w = Window.partitionBy("trip_id").orderBy(
-        F.col("ts").asc_nulls_last(), F.col("topic").asc_nulls_last(), F.col("seq").asc_nulls_last(),
-        F.col("lat").asc_nulls_last(), F.col("lon").asc_nulls_last(), F.col("accel").asc_nulls_last(),
-        F.col("kind").asc_nulls_last(),
-    )
-    return redacted.distinct().select(
-        "trip_id", F.row_number().over(w).cast("bigint").alias("position"),
-        "topic", "seq", "ts", "lat", "lon", "accel", "kind",
-    )
+    order = [
+        F.col(c).asc_nulls_last() for c in ("ts", "topic", "seq", "lat", "lon", "accel", "kind")
+    ]
+    numbered = row_numbers(redacted.distinct(), ["trip_id"], order, "position")
+    return numbered.select("trip_id", "position", "topic", "seq", "ts", "lat", "lon", "accel", "kind")
 
 
 TIMELINE_COLUMNS = ["trip_date", "trip_id", "position", "topic", "seq", "ts", "lat", "lon", "accel", "kind"]
@@ -188,11 +186,17 @@ def gps_points(telemetry: DataFrame) -> DataFrame:
 
 
 def trip_distance(telemetry: DataFrame) -> DataFrame:
-    """Distance along each trip's GPS trace (seq order), duration and mean speed."""
-    pts = gps_points(telemetry)
-    w = Window.partitionBy("trip_id").orderBy("seq")
-    step = haversine_m(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon"))
-    per = pts.withColumn("_step", step).groupBy("trip_id").agg(
+    """Distance along each trip's GPS trace (seq order), duration and mean speed.
+
+    Points are numbered per trip, and each point is paired with its
+    predecessor by an equi-join on (trip, number - 1), which no trip can skew.
+    """
+    pts = row_numbers(gps_points(telemetry), ["trip_id"], ["seq"], "_n")
+    prev = pts.select(
+        "trip_id", (F.col("_n") + 1).alias("_n"), F.col("lat").alias("_plat"), F.col("lon").alias("_plon")
+    )
+    step = haversine_m(F.col("_plat"), F.col("_plon"), F.col("lat"), F.col("lon"))
+    per = pts.join(prev, ["trip_id", "_n"], "left").withColumn("_step", step).groupBy("trip_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.coalesce(F.sum("_step"), F.lit(0.0)).alias("distance_m"),
         seconds_between(F.min("ts"), F.max("ts")).alias("duration_s"),
@@ -244,10 +248,8 @@ def imu_spike_events(telemetry: DataFrame, limit_ms2: float = IMU_LIMIT_MS2) ->
     imu = telemetry_dedup(telemetry).filter(
         (F.col("topic") == "imu") & F.col("accel").isNotNull() & (F.abs("accel") > F.lit(limit_ms2))
     )
-    w = Window.partitionBy("trip_id").orderBy(F.abs("accel").desc(), F.col("seq").asc())
-    return imu.select(
-        "trip_id", "seq", "ts", "accel", F.row_number().over(w).cast("int").alias("rank_in_trip")
-    )
+    ranked = row_numbers(imu, ["trip_id"], [F.abs("accel").desc(), F.col("seq").asc()], "rank_in_trip")
+    return ranked.select("trip_id", "seq", "ts", "accel", F.col("rank_in_trip").cast("int").alias("rank_in_trip"))
 
 
 def drop_imu_outliers(kept: DataFrame, telemetry: DataFrame, limit_ms2: float = IMU_LIMIT_MS2) -> DataFrame:

@@ -11,7 +11,7 @@ from fleetindex.functions.geo import EARTH_RADIUS_M
 from fleetindex.operators.components import connected_components
 from fleetindex.operators.intervals import merge_intervals, overlap_join
 from fleetindex.operators.nearest import nearest, nearest_within
-from fleetindex.operators.running_sum import exclusive_running_sum
+from fleetindex.operators.running_sum import exclusive_running_sum, row_numbers, running_aggregate
 
 T0 = dt.datetime(2025, 5, 1)
 
@@ -65,18 +65,42 @@ def brute_merge(rows, gap):
     return sorted(tuple(x) for x in out)
 
 
-@pytest.mark.parametrize("gap,bucket", [(0, 86400), (300, 3600), (300, 600)])
-def test_merge_intervals_equals_brute_force(spark, gap, bucket):
-    rng = random.Random(gap + bucket)
+@pytest.mark.parametrize("gap", [0, 300])
+def test_merge_intervals_equals_brute_force(spark, gap):
+    rng = random.Random(gap)
     rows = [(d, s, e) for _, d, s, e in random_intervals(rng, 400, ["A", "B"], 30)]
+    rows += rows[:40]  # exact repeats tie on start and end
     df = spark.createDataFrame(rows, "k string, s timestamp_ntz, e timestamp_ntz")
     got = sorted(
         (r["k"], r["s"], r["e"], r["n"])
-        for r in merge_intervals(df, ["k"], "s", "e", gap_seconds=gap, bucket_seconds=bucket).collect()
+        for r in merge_intervals(df, ["k"], "s", "e", gap_seconds=gap).collect()
     )
     assert got == brute_merge(rows, gap)
 
 
+def test_keyed_running_max_and_numbers_with_a_hot_key(spark):
+    rng = random.Random(4)
+    # Key "hot" holds most rows, so it spans several ranges.
+    rows = [("hot" if i % 10 else f"k{i % 7}", i, rng.randrange(0, 10_000)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, o int, v bigint")
+    got = running_aggregate(df, ["k"], ["o"], "v", "m", op="max", num_ranges=8)
+    got = row_numbers(got, ["k"], [F.col("o").desc()], "n").collect()
+    by_key = {}
+    for k, o, v in sorted(rows, key=lambda r: r[1]):
+        by_key.setdefault(k, []).append((o, v))
+    expected_max, expected_n = {}, {}
+    for k, items in by_key.items():
+        best = None
+        for o, v in items:
+            expected_max[(k, o)] = best
+            best = v if best is None else max(best, v)
+        for n, (o, _) in enumerate(sorted(items, reverse=True), start=1):
+            expected_n[(k, o)] = n
+    for r in got:
+        assert r["m"] == expected_max[(r["k"], r["o"])]
+        assert r["n"] == expected_n[(r["k"], r["o"])]
+
+
 def test_running_sum_equals_cumulative_sum(spark):
     rng = random.Random(3)
     rows = [(i, T0 + dt.timedelta(minutes=rng.randrange(0, 50)), rng.randrange(0, 1000)) for i in range(500)]
