@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetindex.functions.geo import EARTH_RADIUS_M, haversine_m
+from fleetindex.session import shared_root
 
 NEAREST_LEVELS_M = (100.0, 3_200.0, 102_400.0, 2.0 * EARTH_RADIUS_M + 1.0)
 
@@ -92,13 +93,17 @@ def nearest(points: DataFrame, targets: DataFrame, group: str, point_id: str) ->
     Levels of growing cell size settle points in turn; each level only
     carries the points not yet settled.
     """
+    shared_root(points.sparkSession)
     groups_with_targets = targets.select(group).distinct()
     pending = points.join(groups_with_targets, group, "left_semi")
     settled = []
     for size in NEAREST_LEVELS_M:
-        best = nearest_within(pending, targets, group, point_id, size)
+        # Each level's answers are saved so later levels do not recompute them.
+        best = nearest_within(pending, targets, group, point_id, size).checkpoint(eager=True)
         settled.append(best)
-        pending = pending.join(best.select(group, point_id), [group, point_id], "left_anti")
+        pending = pending.join(best.select(group, point_id), [group, point_id], "left_anti").checkpoint(
+            eager=True
+        )
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)
