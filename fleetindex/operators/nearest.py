@@ -98,12 +98,16 @@ def nearest(points: DataFrame, targets: DataFrame, group: str, point_id: str) ->
     pending = points.join(groups_with_targets, group, "left_semi")
     settled = []
     for size in NEAREST_LEVELS_M:
+        if pending.limit(1).count() == 0:
+            break
         # Each level's answers are saved so later levels do not recompute them.
         best = nearest_within(pending, targets, group, point_id, size).checkpoint(eager=True)
         settled.append(best)
         pending = pending.join(best.select(group, point_id), [group, point_id], "left_anti").checkpoint(
             eager=True
         )
+    if not settled:
+        return nearest_within(pending, targets, group, point_id, NEAREST_LEVELS_M[0])
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)

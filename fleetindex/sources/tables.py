@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetindex import schemas
 
@@ -26,8 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores if it has fewer partitions than cores."""
+    """Round-robin ``df`` over all cores if it has fewer partitions than cores.
+
+    Catalyst pushes filters below a repartition, which would run key parsing
+    in the few scan tasks after all; a filter on the task number (true for
+    every row, but not deterministic) keeps later filters above the spread.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores).filter(F.spark_partition_id() >= 0)
     return df
