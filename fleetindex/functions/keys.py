@@ -24,6 +24,8 @@ LOG_TYPE_RULES = (
 )
 UNKNOWN_TYPE = "unknown"
 LOG_MINUTES = {"bag": 10, "video": 1}
+# The longest span a log index row can have.
+LOG_MAX_SECONDS = 60 * max(LOG_MINUTES.values())
 
 # Default index range: starts from 2025-01-01 00:00:00 to 2025-12-15 00:00:00,
 # both ends inclusive.

@@ -17,6 +17,13 @@ from fleetindex.functions.timecols import epoch_micros
 from fleetindex.operators.running_sum import running_aggregate
 
 DEFAULT_BIN_SECONDS = 600
+# Bin widths grow by this factor from one level to the next. An interval sits
+# at the lowest level where it is at most LEVEL_FACTOR bins long, so it never
+# touches more than LEVEL_FACTOR + 1 bins of its level.
+LEVEL_FACTOR = 128
+# Four levels of 10-minute bins reach bins of about 40 years, so even an
+# interval spanning every representable timestamp touches a few hundred bins.
+LEVELS = 4
 
 
 def _bins(start: str, end: str, bin_us: int) -> Column:
@@ -26,6 +33,38 @@ def _bins(start: str, end: str, bin_us: int) -> Column:
     return F.explode(F.sequence(first.cast("bigint"), last.cast("bigint")))
 
 
+def _level(start: str, end: str, bin_us: int) -> Column:
+    """The bin level of [start, end): the least level it spans at most LEVEL_FACTOR bins of."""
+    length = epoch_micros(end) - epoch_micros(start)
+    expr = F.when(length <= F.lit(bin_us * LEVEL_FACTOR), F.lit(0))
+    for k in range(1, LEVELS - 1):
+        expr = expr.when(length <= F.lit(bin_us * LEVEL_FACTOR ** (k + 1)), F.lit(k))
+    return expr.otherwise(F.lit(LEVELS - 1))
+
+
+def _levels_present(df: DataFrame, span: tuple[str, str], bin_us: int, max_seconds) -> set[int]:
+    """Levels that rows of ``df`` can sit at.
+
+    With ``max_seconds`` (a bound that holds by construction) this is every
+    level up to that bound's; otherwise one small aggregate over the side's
+    lengths finds them (at most LEVELS rows reach the driver).
+    """
+    if max_seconds is not None:
+        top = 0
+        while top < LEVELS - 1 and max_seconds * 1_000_000 > bin_us * LEVEL_FACTOR ** (top + 1):
+            top += 1
+        return set(range(top + 1))
+    s, e = span
+    rows = (
+        df.filter(F.col(s) < F.col(e))
+        .select(_level(s, e, bin_us).alias("_lvl"))
+        .groupBy("_lvl")
+        .count()
+        .collect()
+    )
+    return {r["_lvl"] for r in rows}
+
+
 def overlap_join(
     left: DataFrame,
     right: DataFrame,
@@ -33,6 +72,8 @@ def overlap_join(
     left_span: tuple[str, str],
     right_span: tuple[str, str],
     bin_seconds: int = DEFAULT_BIN_SECONDS,
+    left_max_seconds: int | None = None,
+    right_max_seconds: int | None = None,
 ) -> DataFrame:
     """Inner join of pairs whose half-open spans overlap and whose keys are equal.
 
@@ -46,14 +87,63 @@ def overlap_join(
     bin that holds the later of the two starts, so every pair appears exactly
     once without a ``distinct``. A hot key is spread over its bins, and the
     number of candidate pairs per bin is bounded by what one bin can hold.
+
+    Lengths are not capped. An interval too long for ``bin_seconds`` bins
+    (a trip whose end was mistyped years ahead) moves to a level of wider
+    bins, and a pair is joined at the higher level of its two intervals, so
+    no row explodes into more than a few hundred bins and the result stays
+    exact. When every row fits the first level (the usual case, or when
+    ``*_max_seconds`` says so) this is a single join.
+
     All columns of both sides are returned, plus nothing else; column names
     must not clash.
     """
     bin_us = int(bin_seconds) * 1_000_000
     ls, le = left_span
     rs, re_ = right_span
-    lb = left.filter(F.col(ls) < F.col(le)).withColumn("_lbin", _bins(ls, le, bin_us))
-    rb = right.filter(F.col(rs) < F.col(re_)).withColumn("_rbin", _bins(rs, re_, bin_us))
+    lv = _levels_present(left, left_span, bin_us, left_max_seconds)
+    rv = _levels_present(right, right_span, bin_us, right_max_seconds)
+    lrows = left.filter(F.col(ls) < F.col(le))
+    rrows = right.filter(F.col(rs) < F.col(re_))
+    if lv - {0}:
+        lrows = lrows.withColumn("_llvl", _level(ls, le, bin_us))
+    if rv - {0}:
+        rrows = rrows.withColumn("_rlvl", _level(rs, re_, bin_us))
+
+    def at_level(k: int, left_only: set[int], right_only: set[int]) -> DataFrame:
+        lsub = lrows if lv <= left_only else lrows.filter(F.col("_llvl").isin(*left_only))
+        rsub = rrows if rv <= right_only else rrows.filter(F.col("_rlvl").isin(*right_only))
+        return _binned_pairs(lsub, rsub, on, left_span, right_span, bin_us * LEVEL_FACTOR ** k)
+
+    pieces = []
+    for k in sorted(lv | rv):
+        lower_r = {j for j in rv if j <= k}
+        lower_l = {j for j in lv if j < k}
+        if k in lv and lower_r:
+            pieces.append(at_level(k, {k}, lower_r))
+        if k in rv and lower_l:
+            pieces.append(at_level(k, lower_l, {k}))
+    if not pieces:
+        return _binned_pairs(lrows, rrows, on, left_span, right_span, bin_us)
+    out = pieces[0]
+    for p in pieces[1:]:
+        out = out.unionByName(p)
+    return out.drop("_llvl", "_rlvl")
+
+
+def _binned_pairs(
+    lrows: DataFrame,
+    rrows: DataFrame,
+    on: Sequence[tuple[str, str]],
+    left_span: tuple[str, str],
+    right_span: tuple[str, str],
+    bin_us: int,
+) -> DataFrame:
+    """Overlapping pairs found through bins of ``bin_us``, each pair once."""
+    ls, le = left_span
+    rs, re_ = right_span
+    lb = lrows.withColumn("_lbin", _bins(ls, le, bin_us))
+    rb = rrows.withColumn("_rbin", _bins(rs, re_, bin_us))
     cond = [F.col("_lbin") == F.col("_rbin")]
     cond += [lb[a] == rb[b] for a, b in on]
     cond += [F.col(ls) < F.col(re_), F.col(le) > F.col(rs)]

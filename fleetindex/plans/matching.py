@@ -26,14 +26,20 @@ METADATA_COUNTS = [
 
 
 def match_trip_logs(
-    settled: DataFrame, logs: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS
+    settled: DataFrame,
+    logs: DataFrame,
+    bin_seconds: int = DEFAULT_BIN_SECONDS,
+    log_max_seconds: int | None = K.LOG_MAX_SECONDS,
 ) -> DataFrame:
     """Each settled trip paired with every log file overlapping it on its device.
 
     Only logs with an end and a non-empty device take part, and repeated
     index rows count once. Overlap is strict on both ends. The interval join
     runs on (device, time bin), so a device with many robots or files is
-    spread over many join keys.
+    spread over many join keys; trips of any length stay exact.
+
+    Index rows last their nominal minutes, so no log is longer than
+    ``log_max_seconds``; pass None for a log table whose lengths are unknown.
     """
     files = (
         logs.filter(F.col("end_ts").isNotNull() & (F.col("device_id") != ""))
@@ -50,6 +56,7 @@ def match_trip_logs(
     pairs = overlap_join(
         trips, files, [("device_id", "log_device_id")],
         ("trip_start_ts", "trip_end_ts"), ("log_start_ts", "log_end_ts"), bin_seconds,
+        right_max_seconds=log_max_seconds,
     )
     return pairs.select(*MATCH_COLUMNS)
 

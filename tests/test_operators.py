@@ -45,6 +45,41 @@ def test_overlap_join_equals_brute_force(spark, bin_seconds):
     assert got == expected
 
 
+def long_intervals(first_id, devices):
+    """Intervals at every bin level: days, months, decades and one spanning centuries."""
+    spans = [
+        dt.timedelta(days=3), dt.timedelta(days=40), dt.timedelta(days=900),
+        dt.timedelta(days=365 * 30), dt.timedelta(days=365 * 700),
+    ]
+    out = []
+    for i, length in enumerate(spans):
+        start = T0 - length / 2
+        out.append((first_id + i, devices[i % len(devices)], start, start + length))
+    # Odd rows: a long interval that just misses the data, and a reversed one.
+    out.append((first_id + 10, devices[0], T0 - dt.timedelta(days=5000), T0))
+    out.append((first_id + 11, devices[0], T0 + dt.timedelta(days=500), T0))
+    return out
+
+
+@pytest.mark.parametrize("hint", [False, True])
+def test_overlap_join_with_long_intervals_equals_brute_force(spark, hint):
+    rng = random.Random(7)
+    left = random_intervals(rng, 80, ["A", "B"], 90) + long_intervals(1000, ["A", "B"])
+    right = random_intervals(rng, 200, ["A", "B"], 10) + long_intervals(2000, ["B", "A"])
+    ldf = spark.createDataFrame(left, "lid int, ldev string, ls timestamp_ntz, le timestamp_ntz")
+    rdf = spark.createDataFrame(right, "rid int, rdev string, rs timestamp_ntz, re timestamp_ntz")
+    hints = {"left_max_seconds": 400 * 365 * 86400} if hint else {}
+    pairs = overlap_join(ldf, rdf, [("ldev", "rdev")], ("ls", "le"), ("rs", "re"), 600, **hints)
+    got = sorted((r["lid"], r["rid"]) for r in pairs.collect())
+    # Reversed intervals hold no time and take no part.
+    expected = sorted(
+        (a[0], b[0]) for a in left for b in right
+        if a[2] < a[3] and b[2] < b[3] and a[1] == b[1] and a[2] < b[3] and a[3] > b[2]
+    )
+    assert got == expected
+    assert set(pairs.columns) == {"lid", "ldev", "ls", "le", "rid", "rdev", "rs", "re"}
+
+
 def brute_merge(rows, gap):
     out = []
     by_key = {}
