@@ -21,6 +21,7 @@ from fleetindex.plans import listing_report as lr
 from fleetindex.plans import log_index as li
 from fleetindex.plans import matching as mt
 from fleetindex.plans import pipelines as pl
+from fleetindex.plans import recording_calendar as rc
 from fleetindex.plans import telemetry as tm
 from fleetindex.plans import trips as tr
 from fleetindex.session import configure, job_dir
@@ -240,6 +241,16 @@ def trip_video_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.trip_video_coverage(settled_long_trips(spark, data_dir), match_trip_logs(spark, data_dir))
 
 
+def trip_log_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: float = 0.0) -> DataFrame:
+    """Stretches of settled trips with no bag, for re-recording requests."""
+    return mt.trip_log_gaps(settled_long_trips(spark, data_dir), match_trip_logs(spark, data_dir), min_gap_seconds)
+
+
+def device_recording_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded bag and video hours beside trip hours per device and day."""
+    return rc.device_recording_calendar(log_index(spark, data_dir), settled_long_trips(spark, data_dir))
+
+
 def device_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.device_first_last_seen(log_index(spark, data_dir), current_trips(spark, data_dir))
 

@@ -259,6 +259,63 @@ def device_first_last_seen(logs: DataFrame, current: DataFrame) -> DataFrame:
 
 
 
+
+GAP_KINDS = ("whole_trip", "before_first_bag", "between_bags", "after_last_bag")
+
+
+def trip_log_gaps(settled: DataFrame, matches: DataFrame, min_gap_seconds: float = 0.0) -> DataFrame:
+    """Stretches of each settled trip's span that no bag covers.
+
+    Bags matched to the trip are clipped to its span and merged into covered
+    stretches numbered in time order. The uncovered rest of the span is
+    reported as gaps longer than ``min_gap_seconds``: the whole trip when it
+    has no bag, the stretch before the first and after the last covered
+    stretch, and each stretch between two covered ones. Neighbouring
+    stretches are paired with an equi-join on (trip, number), so no trip's
+    timeline is handled by one task.
+    """
+    clipped = matches.filter(F.col("log_type") == "bag").select(
+        "trip_id",
+        F.greatest("log_start_ts", "trip_start_ts").alias("s"),
+        F.least("log_end_ts", "trip_end_ts").alias("e"),
+    ).filter(F.col("s") < F.col("e"))
+    covered = merge_intervals(clipped, ["trip_id"], "s", "e")
+    trips = settled.select("trip_id", "device_id", "start_ts", "end_ts")
+    extent = covered.groupBy("trip_id").agg(F.min("s").alias("_first"), F.max("e").alias("_last"))
+    with_extent = trips.join(extent, "trip_id", "left")
+    edges = with_extent.select(
+        "trip_id", "device_id",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.lit("whole_trip").alias("kind"), F.col("start_ts").alias("gs"),
+                    F.when(F.col("_first").isNull(), F.col("end_ts")).alias("ge"),
+                ),
+                F.struct(
+                    F.lit("before_first_bag").alias("kind"), F.col("start_ts").alias("gs"),
+                    F.col("_first").alias("ge"),
+                ),
+                F.struct(
+                    F.lit("after_last_bag").alias("kind"), F.col("_last").alias("gs"),
+                    F.col("end_ts").alias("ge"),
+                ),
+            )
+        ).alias("g"),
+    ).select("trip_id", "device_id", "g.kind", F.col("g.gs").alias("gap_start"), F.col("g.ge").alias("gap_end"))
+    before = covered.select("trip_id", (F.col("chain") + 1).alias("chain"), F.col("e").alias("gap_start"))
+    between = (
+        covered.join(before, ["trip_id", "chain"])
+        .join(trips.select("trip_id", "device_id"), "trip_id")
+        .select(
+            "trip_id", "device_id", F.lit("between_bags").alias("kind"), "gap_start",
+            F.col("s").alias("gap_end"),
+        )
+    )
+    gaps = edges.unionByName(between).withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
+    return gaps.filter(
+        F.col("gap_end").isNotNull() & (F.col("gap_seconds") > F.lit(max(float(min_gap_seconds), 0.0)))
+    ).select("trip_id", "device_id", "kind", "gap_start", "gap_end", "gap_seconds")
+
 # Reference SQL (DuckDB dialect) for matching and its products.
 
 
@@ -362,3 +419,32 @@ SELECT t.trip_id, trip_seconds, coalesce(v, 0.0) AS video_seconds, coalesce(b, 0
        coalesce(v, 0.0) / trip_seconds AS video_share, coalesce(b, 0.0) / trip_seconds AS bag_share
 FROM t LEFT JOIN per USING (trip_id)
 """
+
+TRIP_LOG_GAPS_SQL = "WITH " + MATCHES_CTE + """,
+c AS (SELECT trip_id, greatest(log_start_ts, trip_start_ts) AS s, least(log_end_ts, trip_end_ts) AS e
+      FROM matches WHERE log_type = 'bag'),
+p AS (SELECT *, max(e) OVER (PARTITION BY trip_id ORDER BY s, e
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
+      FROM c WHERE s < e),
+q AS (SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY trip_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS sid FROM p),
+isl AS (SELECT trip_id, min(s) AS s, max(e) AS e FROM q GROUP BY trip_id, sid),
+ordered AS (SELECT *, lag(e) OVER (PARTITION BY trip_id ORDER BY s) AS prev_e FROM isl),
+ext AS (SELECT trip_id, min(s) AS first_s, max(e) AS last_e FROM isl GROUP BY trip_id),
+gaps AS (
+  SELECT t.trip_id, t.device_id, 'whole_trip' AS kind, t.start_ts AS gap_start, t.end_ts AS gap_end
+  FROM settled t LEFT JOIN ext USING (trip_id) WHERE ext.trip_id IS NULL
+  UNION ALL
+  SELECT t.trip_id, t.device_id, 'before_first_bag', t.start_ts, ext.first_s
+  FROM settled t JOIN ext USING (trip_id)
+  UNION ALL
+  SELECT t.trip_id, t.device_id, 'after_last_bag', ext.last_e, t.end_ts
+  FROM settled t JOIN ext USING (trip_id)
+  UNION ALL
+  SELECT o.trip_id, t.device_id, 'between_bags', o.prev_e, o.s
+  FROM ordered o JOIN settled t USING (trip_id) WHERE o.prev_e IS NOT NULL
+)
+SELECT trip_id, device_id, kind, gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM gaps WHERE gap_end > gap_start
+"""

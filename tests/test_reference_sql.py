@@ -9,6 +9,7 @@ from fleetindex.plans import inventory as inv
 from fleetindex.plans import listing_report as lr
 from fleetindex.plans import log_index as li
 from fleetindex.plans import matching as mt
+from fleetindex.plans import recording_calendar as rc
 from fleetindex.plans import telemetry as tm
 from fleetindex.plans import trips as tr
 from tests.helpers import assert_same_rows
@@ -44,6 +45,8 @@ CASES.update({
     "trips_without_logs": (jobs.trips_without_logs, mt.TRIPS_WITHOUT_LOGS_SQL),
     "device_first_last_seen": (jobs.device_first_last_seen, mt.DEVICE_FIRST_LAST_SEEN_SQL),
     "trip_video_coverage": (jobs.trip_video_coverage, mt.TRIP_VIDEO_COVERAGE_SQL),
+    "trip_log_gaps": (jobs.trip_log_gaps, mt.TRIP_LOG_GAPS_SQL),
+    "device_recording_calendar": (jobs.device_recording_calendar, rc.DEVICE_RECORDING_CALENDAR_SQL),
     "recording_sessions": (jobs.recording_sessions, li.RECORDING_SESSIONS_SQL),
     "merged_recording_hours": (jobs.merged_recording_hours, li.MERGED_RECORDING_HOURS_SQL),
     "bag_gaps": (jobs.bag_gaps, li.BAG_GAPS_SQL),
