@@ -36,6 +36,7 @@ def running_aggregate(
     op: str = "sum",
     inclusive: bool = False,
     num_ranges: int | None = None,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Add ``out``: ``op`` of ``value`` over the rows of the same key before
     each row in ``order`` (and the row itself if ``inclusive``).
@@ -43,6 +44,11 @@ def running_aggregate(
     ``order`` must be a total order within each key for the result to be
     well defined; it may hold sort expressions (``desc``, ``asc_nulls_last``).
     Rows with no earlier row get NULL (exclusive scans).
+
+    With ``distinct_rows`` exact repeats of input rows are dropped first.
+    When the keys and ``order`` name every column, repeats always fall in
+    the same range, so the repeats are removed inside the range shuffle
+    rather than by a shuffle of their own.
     """
     spark = df.sparkSession
     shared_root(spark)
@@ -50,11 +56,10 @@ def running_aggregate(
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(keys)
     sort = [F.col(k) for k in keys] + [_as_col(o) for o in order]
-    ranged = (
-        df.withColumn("_v", _as_col(value))
-        .repartitionByRange(n, *sort)
-        .withColumn("_range", F.spark_partition_id())
-    )
+    ranged = df.repartitionByRange(n, *sort)
+    if distinct_rows:
+        ranged = ranged.distinct()
+    ranged = ranged.withColumn("_v", _as_col(value)).withColumn("_range", F.spark_partition_id())
     part = ["_range", *keys]
     frame = Window.partitionBy(*part).orderBy(*[_as_col(o) for o in order]).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1
@@ -91,8 +96,17 @@ def exclusive_running_sum(
 
 
 def row_numbers(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], out: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    out: str,
+    distinct_rows: bool = False,
 ) -> DataFrame:
-    """Number each key's rows 1, 2, 3, ... in ``order`` (a total order per key)."""
-    numbered = running_aggregate(df, keys, order, F.lit(1).cast("bigint"), out, "sum", True)
+    """Number each key's rows 1, 2, 3, ... in ``order`` (a total order per key).
+
+    ``distinct_rows`` numbers the distinct rows only (see ``running_aggregate``).
+    """
+    numbered = running_aggregate(
+        df, keys, order, F.lit(1).cast("bigint"), out, "sum", True, distinct_rows=distinct_rows
+    )
     return numbered.withColumn(out, F.col(out).cast("bigint"))

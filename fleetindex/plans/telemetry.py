@@ -140,7 +140,8 @@ def merge_timeline(redacted: DataFrame) -> DataFrame:
     order = [
         F.col(c).asc_nulls_last() for c in ("ts", "topic", "seq", "lat", "lon", "accel", "kind")
     ]
-    numbered = row_numbers(redacted.distinct(), ["trip_id"], order, "position")
+    # The order names every column, so repeats are dropped inside the range shuffle.
+    numbered = row_numbers(redacted, ["trip_id"], order, "position", distinct_rows=True)
     return numbered.select("trip_id", "position", "topic", "seq", "ts", "lat", "lon", "accel", "kind")
 
 

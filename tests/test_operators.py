@@ -136,6 +136,22 @@ def test_keyed_running_max_and_numbers_with_a_hot_key(spark):
         assert r["n"] == expected_n[(r["k"], r["o"])]
 
 
+def test_row_numbers_of_distinct_rows_with_a_hot_key(spark):
+    rng = random.Random(5)
+    base = [("hot" if i % 5 else f"k{i % 3}", rng.randrange(0, 300), float(rng.randrange(0, 4))) for i in range(1500)]
+    # Odd rows: many exact repeats, and -0.0 beside 0.0, which compare equal.
+    rows = base + base[:700] + [("hot", 5, -0.0), ("hot", 5, 0.0)]
+    df = spark.createDataFrame(rows, "k string, o int, x double")
+    got = row_numbers(df, ["k"], ["o", "x"], "n", distinct_rows=True).collect()
+    distinct = sorted({(k, o, x + 0.0) for k, o, x in rows})
+    expected, counter = {}, {}
+    for k, o, x in distinct:
+        counter[k] = counter.get(k, 0) + 1
+        expected[(k, o, x)] = counter[k]
+    assert len(got) == len(distinct)
+    assert {(r["k"], r["o"], r["x"] + 0.0): r["n"] for r in got} == expected
+
+
 def test_running_sum_equals_cumulative_sum(spark):
     rng = random.Random(3)
     rows = [(i, T0 + dt.timedelta(minutes=rng.randrange(0, 50)), rng.randrange(0, 1000)) for i in range(500)]
