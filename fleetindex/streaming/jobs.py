@@ -119,29 +119,41 @@ def streaming_upload_status(
 ) -> DataFrame:
     """Latest upload status per key, kept as streaming state per object key.
 
-    The state per key is its best receipt so far (greatest time, 'uploaded'
-    first at equal times) and its set of distinct (status, time) attempts,
-    so a receipt arriving late never overrides a newer one. Each batch
-    appends the updated keys' rows to ``updates_dir``; the current table is
-    the last update of every key.
+    Two branches of the receipt stream meet in one aggregate per key. The
+    first deduplicates receipts on (key, status, time), whose state is
+    spread by the whole tuple, so a key with very many attempts is not held
+    in one place; it feeds only the count of distinct attempts. The second
+    feeds the best receipt so far (greatest time, 'uploaded' first at equal
+    times, then the greater status and bundle). The state per key is thus
+    one row, and a receipt arriving late never overrides a newer one. Each
+    batch appends the updated keys' rows to ``updates_dir``; the current
+    table is the last update of every key.
     """
     use_rocksdb_state(spark)
+
+    # Both branches read the same stream, so they share one source and its offsets.
     stream = read_stream(spark, source_dir, schemas.UPLOAD_RECEIPTS, files_per_batch)
-    r = stream.withColumn("status", F.lower(F.trim("status")))
-    best = F.max(
-        F.struct(
-            F.col("recorded_at").alias("o0"), (F.col("status") == "uploaded").alias("o1"),
-            F.col("status").alias("status"), F.col("bundle_id").alias("bundle_id"),
-        )
+    receipts = stream.withColumn("status", F.lower(F.trim("status")))
+
+    ranked = F.struct(
+        F.col("recorded_at").alias("o0"), (F.col("status") == "uploaded").alias("o1"),
+        F.col("status").alias("status"), F.col("bundle_id").alias("bundle_id"),
+    )
+    no_receipt = F.lit(None).cast(
+        "struct<o0:timestamp_ntz,o1:boolean,status:string,bundle_id:bigint>"
+    )
+    attempts = receipts.dropDuplicates(["key", "status", "recorded_at"]).select(
+        "key", F.lit(1).cast("bigint").alias("_attempt"), no_receipt.alias("_r")
     )
-    state = r.groupBy("key").agg(
-        best.alias("best"), F.collect_set(F.struct("status", "recorded_at")).alias("attempts")
+    latest = receipts.select("key", F.lit(0).cast("bigint").alias("_attempt"), ranked.alias("_r"))
+    state = attempts.unionByName(latest).groupBy("key").agg(
+        F.max("_r").alias("best"), F.sum("_attempt").alias("attempts")
     ).select(
         "key",
         F.col("best.status").alias("status"),
         F.col("best.bundle_id").alias("bundle_id"),
         F.col("best.o0").alias("recorded_at"),
-        F.size("attempts").cast("bigint").alias("n_attempts"),
+        F.col("attempts").cast("bigint").alias("n_attempts"),
         (F.col("best.status") == "uploaded").alias("uploaded"),
     )
     writer = (
