@@ -160,18 +160,29 @@ def kept_timeline(timeline: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
+def timeline_layout(rows: DataFrame) -> DataFrame:
+    """Timeline rows arranged for writing: balanced, contiguous slices in order.
+
+    Range partitioning on (trip_date, trip_id, position) gives each task a
+    contiguous slice of the timeline order, so files stay few and large and
+    hold whole trips in order. A trip too large for one task is cut into
+    consecutive slices over several tasks instead of being written by one;
+    its files are still in order of their position ranges.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, "trip_date", "trip_id", "position").sortWithinPartitions(
+        "trip_date", "trip_id", "position"
+    )
+
+
 def write_trips(rows: DataFrame, kept: DataFrame, timeline_path: str, metadata_path: str) -> None:
-    """Save timelines partitioned by trip date, each trip's rows together in order.
+    """Save timelines partitioned by trip date, each trip's rows in order.
 
-    Range partitioning on (trip_date, trip_id) keeps every trip in one task
-    and gives each task a contiguous, balanced slice of dates, so files stay
-    few and large. Only the dates written are replaced. The kept trips'
-    metadata is saved beside the timeline.
+    Rows are laid out by ``timeline_layout``. Only the dates written are
+    replaced. The kept trips' metadata is saved beside the timeline.
     """
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartitionByRange(n, "trip_date", "trip_id")
-        .sortWithinPartitions("trip_date", "trip_id", "position")
+        timeline_layout(rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trip_date")

@@ -7,10 +7,12 @@ import json
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from fleetindex import jobs
 from fleetindex.plans import matching as mt
 from fleetindex.plans import pipelines as pl
+from fleetindex.plans import telemetry as tm
 from fleetindex.sources import csv_export, parquet_io
 from fleetindex.sources.tables import read_table
 
@@ -105,3 +107,29 @@ def test_trip_worker_resumes_to_the_same_rows(spark, sf001, scratch_dir):
     pl.trip_worker_job(*args, resumed_dir, n_batches=4, max_batches=2)
     resumed = pl.trip_worker_job(*args, resumed_dir, n_batches=4)
     assert resumed.exceptAll(once).count() == 0 and once.exceptAll(resumed).count() == 0
+
+
+def test_hot_trip_is_written_by_several_tasks_in_order(spark, scratch_dir):
+    day = dt.date(2025, 6, 1)
+    start = dt.datetime(2025, 6, 1, 8, 0, 0)
+    # Trip 1 holds most rows; trips 2 and 3 are small.
+    rows = [(day, 1, p, "gps", p, start + dt.timedelta(seconds=p), 1.0, 2.0, None, None) for p in range(1, 3001)]
+    rows += [(day, t, p, "imu", p, start, None, None, 0.5, None) for t in (2, 3) for p in range(1, 11)]
+    schema = (
+        "trip_date date, trip_id bigint, position bigint, topic string, seq bigint, ts timestamp_ntz, "
+        "lat double, lon double, accel double, kind string"
+    )
+    df = spark.createDataFrame(rows, schema)
+    kept = spark.createDataFrame([(1,), (2,), (3,)], "trip_id bigint")
+    out = os.path.join(scratch_dir, "timeline")
+    tm.write_trips(df, kept, out, os.path.join(scratch_dir, "meta"))
+    back = spark.read.parquet(out).withColumn("_file", F.input_file_name())
+    files_of_hot = back.filter("trip_id = 1").select("_file").distinct().count()
+    assert files_of_hot > 1
+    got = sorted((r["trip_id"], r["position"]) for r in back.collect())
+    assert got == sorted((r[1], r[2]) for r in rows)
+    # Each file holds one contiguous run of the hot trip's positions.
+    runs = back.filter("trip_id = 1").groupBy("_file").agg(
+        F.min("position").alias("lo"), F.max("position").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).collect()
+    assert all(r["hi"] - r["lo"] + 1 == r["n"] for r in runs)
