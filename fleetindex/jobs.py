@@ -419,10 +419,20 @@ def bag_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIP_PAGE_SQL_FILE = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql", "settled_trip_page.sql")
 
 
+# Largest SQL-file result written as one CSV file; larger results are
+# written as parts in parallel.
+SINGLE_CSV_MAX_ROWS = 1_000_000
+
+
 def run_sql_file(
     spark: SparkSession, data_dir: str, path: str = TRIP_PAGE_SQL_FILE, as_of: str = SNAPSHOT_AS_OF
 ) -> DataFrame:
-    """Run a SQL file over every table of the folder; save the result as CSV."""
+    """Run a SQL file over every table of the folder; save the result as CSV.
+
+    The result is saved as Parquet first; its row count (read from the file
+    footers) decides whether the CSV is one file, as a spreadsheet user
+    expects for a page of trips, or parts written in parallel.
+    """
     from fleetindex import schemas
 
     tables = {name: _t(spark, data_dir, name) for name in schemas.TABLES}
@@ -430,5 +440,6 @@ def run_sql_file(
     out = job_dir(spark, "sql_result")
     parquet_io.write_table(result, f"{out}/table")
     saved = spark.read.parquet(f"{out}/table")
-    csv_export.export_csv(saved, f"{out}/csv", single_file=True)
+    small = saved.count() <= SINGLE_CSV_MAX_ROWS
+    csv_export.export_csv(saved, f"{out}/csv", single_file=small)
     return saved
