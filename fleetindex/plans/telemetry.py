@@ -203,7 +203,13 @@ def trip_distance(telemetry: DataFrame) -> DataFrame:
     Points are numbered per trip, and each point is paired with its
     predecessor by an equi-join on (trip, number - 1), which no trip can skew.
     """
-    pts = row_numbers(gps_points(telemetry), ["trip_id"], ["seq"], "_n")
+    # Copies of a message are identical, so filtering first and numbering the
+    # distinct rows equals numbering the deduplicated points; ts, lat and lon
+    # only complete the order, so repeats are dropped inside the range shuffle.
+    gps = telemetry.filter(
+        (F.col("topic") == "gps") & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    ).select("trip_id", "seq", "ts", "lat", "lon")
+    pts = row_numbers(gps, ["trip_id"], ["seq", "ts", "lat", "lon"], "_n", distinct_rows=True)
     prev = pts.select(
         "trip_id", (F.col("_n") + 1).alias("_n"), F.col("lat").alias("_plat"), F.col("lon").alias("_plon")
     )
