@@ -102,11 +102,17 @@ def test_trip_worker_resumes_to_the_same_rows(spark, sf001, scratch_dir):
     )
     once = pl.trip_worker_job(*args, os.path.join(scratch_dir, "once"), n_batches=4)
     resumed_dir = os.path.join(scratch_dir, "resumed")
+    # Stopped right after staging the inputs: nothing written yet.
+    assert pl.trip_worker_job(*args, resumed_dir, n_batches=4, max_batches=0).count() == 0
     partial = pl.trip_worker_job(*args, resumed_dir, n_batches=4, max_batches=1)
     assert 0 < partial.count() < once.count()
     pl.trip_worker_job(*args, resumed_dir, n_batches=4, max_batches=2)
     resumed = pl.trip_worker_job(*args, resumed_dir, n_batches=4)
     assert resumed.exceptAll(once).count() == 0 and once.exceptAll(resumed).count() == 0
+    # The inputs were staged once and reused by every later run.
+    ledger = spark.read.parquet(os.path.join(resumed_dir, "_finished"))
+    assert ledger.filter(f"batch = {pl.STAGED}").count() == 1
+    assert ledger.filter("batch >= 0").count() == 4
 
 
 def test_hot_trip_is_written_by_several_tasks_in_order(spark, scratch_dir):
