@@ -3,18 +3,20 @@
 Spark has no range-join strategy, so joining intervals on a shared key alone
 compares every pair of that key (quadratic for a hot device). The overlap join
 adds a time bin to the equi-join key instead, and the merge operator builds
-on running aggregates that split a hot key over many tasks.
+on running aggregates over range-partitioned rows that split a hot key over
+many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetindex.functions.timecols import epoch_micros
-from fleetindex.operators.running_sum import running_aggregate
+from fleetindex.operators.running_sum import slice_offsets
+from fleetindex.session import shared_root
 
 DEFAULT_BIN_SECONDS = 600
 # Bin widths grow by this factor from one level to the next. An interval sits
@@ -180,8 +182,8 @@ def merge_intervals(
     (rows merged) and the sum of each of ``sum_cols``.
 
     The greatest earlier end and the chain numbers are running aggregates
-    over range-partitioned rows, so a key with a large share of the rows is
-    split over many tasks rather than sorted in one.
+    over one range partitioning of the rows, so a key with a large share of
+    the rows is split over many tasks rather than sorted in one.
     """
     keys = list(keys)
     rows = df.select(
@@ -191,17 +193,7 @@ def merge_intervals(
         F.lit(1).cast("bigint").alias("n"),
         *[F.col(c).cast("bigint").alias(c) for c in sum_cols],
     )
-    # Ties in (start, end) may run in any order: they give the same chains.
-    order = ["_s", "_e"]
-    prev = running_aggregate(rows, keys, order, "_e", "_prev_end", op="max")
-    opens = F.col("_prev_end").isNull() | (
-        F.col("_s") > F.timestamp_add("SECOND", F.lit(int(gap_seconds)), F.col("_prev_end"))
-    )
-    flagged = prev.withColumn("_open", opens.cast("bigint"))
-    # Within a tie at most one row opens a chain; numbering it first keeps
-    # its tied rows in the chain it opened.
-    chain_order = ["_s", "_e", F.col("_open").desc()]
-    chained = running_aggregate(flagged, keys, chain_order, "_open", "_chain", op="sum", inclusive=True)
+    chained = _chain_numbers(rows, keys, gap_seconds)
     merged = chained.groupBy(*keys, F.col("_chain").alias("chain")).agg(
         F.min("_s").alias(start),
         F.max("_e").alias(end),
@@ -211,6 +203,51 @@ def merge_intervals(
     return merged
 
 
+def _chain_numbers(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Add ``_chain``: each row's chain number within its key (1, 2, ... by start).
+
+    Rows are range-partitioned once on (keys, start, end) and checkpointed
+    with the greatest end before each row within its slice (range and key)
+    and the slice's greatest end. Per-range offsets (one row per range and
+    key) complete the greatest earlier end, which decides whether a row
+    opens a chain; a running count of openings over the same slices, again
+    completed by per-range offsets, numbers the chains. Equal (start, end)
+    rows always share a range, and at most one of them opens a chain.
+    """
+    spark = rows.sparkSession
+    shared_root(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = ["_range", *keys]
+    ranged = rows.repartitionByRange(n, *[F.col(k) for k in keys], F.col("_s"), F.col("_e")).withColumn(
+        "_range", F.spark_partition_id()
+    )
+    before = Window.partitionBy(*part).orderBy("_s", "_e").rowsBetween(Window.unboundedPreceding, -1)
+    local = (
+        ranged.withColumn("_lmax", F.max("_e").over(before))
+        .withColumn("_smax", F.max("_e").over(Window.partitionBy(*part)))
+        .checkpoint(eager=True)
+    )
+    prev = local.join(slice_offsets(local, keys, "_smax", "max"), part).select(
+        *[c for c in local.columns if c not in ("_lmax", "_smax")],
+        F.greatest("_offset", "_lmax").alias("_prev_end"),
+    )
+    opens = F.col("_prev_end").isNull() | (
+        F.col("_s") > F.timestamp_add("SECOND", F.lit(int(gap_seconds)), F.col("_prev_end"))
+    )
+    flagged = prev.withColumn("_open", opens.cast("bigint"))
+    # The opening row of a tie comes first, so its tied rows join its chain.
+    upto = Window.partitionBy(*part).orderBy("_s", "_e", F.col("_open").desc()).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    counted = flagged.withColumn("_lcnt", F.sum("_open").over(upto)).withColumn(
+        "_scnt", F.sum("_open").over(Window.partitionBy(*part))
+    )
+    chained = counted.join(slice_offsets(counted, keys, "_scnt", "sum"), part)
+    return chained.withColumn("_chain", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_lcnt")).drop(
+        "_range", "_prev_end", "_open", "_lcnt", "_scnt", "_offset"
+    )
+
+
 def union_seconds(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Total length in seconds of the union of each key's [start, end) intervals."""
     merged = merge_intervals(df.filter(F.col(start) < F.col(end)), keys, start, end)

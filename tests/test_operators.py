@@ -113,6 +113,26 @@ def test_merge_intervals_equals_brute_force(spark, gap):
     assert got == brute_merge(rows, gap)
 
 
+@pytest.mark.parametrize("gap", [0, 120])
+def test_merge_intervals_with_a_hot_key_and_ties(spark, gap):
+    rng = random.Random(11 + gap)
+    rows = []
+    for i in range(3000):
+        k = "hot" if i % 20 else f"k{i % 3}"
+        s = T0 + dt.timedelta(minutes=rng.randrange(0, 3000))
+        rows.append((k, s, s + dt.timedelta(minutes=rng.choice([0, 1, 10]))))
+    # Odd rows: runs of exact ties, and zero-length intervals at a chain's end.
+    rows += rows[:500] + [(k, e, e) for k, _, e in rows[:50]]
+    df = spark.createDataFrame(rows, "k string, s timestamp_ntz, e timestamp_ntz")
+    got = sorted(
+        (r["k"], r["s"], r["e"], r["n"])
+        for r in merge_intervals(df, ["k"], "s", "e", gap_seconds=gap).collect()
+    )
+    assert got == brute_merge(rows, gap)
+    chains = merge_intervals(df, ["k"], "s", "e", gap_seconds=gap).filter("k = 'hot'").orderBy("s")
+    assert [r["chain"] for r in chains.collect()] == list(range(1, chains.count() + 1))
+
+
 def test_keyed_running_max_and_numbers_with_a_hot_key(spark):
     rng = random.Random(4)
     # Key "hot" holds most rows, so it spans several ranges.
