@@ -27,6 +27,20 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def slice_offsets(local: DataFrame, keys: Sequence[str], slice_col: str, op: str = "sum") -> DataFrame:
+    """Per (``_range``, key): ``op`` of ``slice_col`` over the key's earlier ranges.
+
+    ``local`` holds range-partitioned rows with their range number in
+    ``_range`` and, in ``slice_col``, one total per (range, key). The result
+    has at most one row per range and key, with the offset in ``_offset``
+    (NULL for a key's first range).
+    """
+    part = ["_range", *keys]
+    slices = local.select(*part, slice_col).distinct()
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return slices.select(*part, _AGGS[op](slice_col).over(earlier).alias("_offset"))
+
+
 def running_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -69,10 +83,7 @@ def running_aggregate(
         .withColumn("_slice", agg("_v").over(Window.partitionBy(*part)))
         .checkpoint(eager=True)
     )
-    slices = local.select(*part, "_slice").distinct()
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(*part, agg("_slice").over(earlier).alias("_offset"))
-    joined = local.join(offsets, part)
+    joined = local.join(slice_offsets(local, keys, "_slice", op), part)
     if op == "sum":
         combined = F.when(
             F.col("_offset").isNull() & F.col("_local").isNull(), F.lit(None)
@@ -82,20 +93,6 @@ def running_aggregate(
     return joined.withColumn(out, combined).drop("_v", "_range", "_local", "_slice", "_offset")
 
 
-def slice_offsets(local: DataFrame, keys: Sequence[str], slice_col: str, op: str = "sum") -> DataFrame:
-    """Per (``_range``, key): ``op`` of ``slice_col`` over the key's earlier ranges.
-
-    ``local`` holds range-partitioned rows with their range number in
-    ``_range`` and, in ``slice_col``, one total per (range, key). The result
-    has at most one row per range and key, with the offset in ``_offset``
-    (NULL for a key's first range).
-    """
-    part = ["_range", *keys]
-    slices = local.select(*part, slice_col).distinct()
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    return slices.select(*part, _AGGS[op](slice_col).over(earlier).alias("_offset"))
-
-
 def exclusive_running_sum(
     df: DataFrame,
     value: str,
