@@ -44,7 +44,9 @@ def _level(start: str, end: str, bin_us: int) -> Column:
     return expr.otherwise(F.lit(LEVELS - 1))
 
 
-def _levels_present(df: DataFrame, span: tuple[str, str], bin_us: int, max_seconds) -> set[int]:
+def _levels_present(
+    df: DataFrame, span: tuple[str, str], bin_us: int, max_seconds: int | None
+) -> set[int]:
     """Levels that rows of ``df`` can sit at.
 
     With ``max_seconds`` (a bound that holds by construction) this is every
