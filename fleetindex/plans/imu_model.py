@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetindex.plans.telemetry import telemetry_dedup
+from fleetindex.session import shared_root
 
 MAD_TO_SIGMA = 1.4826
 EVENT_THRESHOLD = 8.0
@@ -60,6 +61,12 @@ def score_trips(imu: DataFrame, model: ImuModel, threshold: float = EVENT_THRESH
 
 
 def imu_anomaly_model(telemetry: DataFrame, threshold: float = EVENT_THRESHOLD) -> DataFrame:
-    """Fit the model on all IMU messages and score every trip that has any."""
-    imu = imu_messages(telemetry)
+    """Fit the model on all IMU messages and score every trip that has any.
+
+    Fitting reads the messages twice and scoring once more, so the
+    deduplicated messages (two columns) are saved once to the shared
+    checkpoint folder instead of being deduplicated three times.
+    """
+    shared_root(telemetry.sparkSession)
+    imu = imu_messages(telemetry).select("trip_id", "accel").checkpoint(eager=True)
     return score_trips(imu, fit_imu_model(imu), threshold)
