@@ -389,7 +389,7 @@ rec_prev AS (
 ),
 rec_sess AS (
   SELECT *, sum(CASE WHEN prev_end IS NULL OR start_ts > prev_end + INTERVAL 5 MINUTE THEN 1 ELSE 0 END)
-              OVER (PARTITION BY device_id ORDER BY start_ts, end_ts ROWS UNBOUNDED PRECEDING) AS sid
+              OVER (PARTITION BY device_id ORDER BY start_ts, end_ts, CASE WHEN prev_end IS NULL OR start_ts > prev_end + INTERVAL 5 MINUTE THEN 1 ELSE 0 END DESC ROWS UNBOUNDED PRECEDING) AS sid
   FROM rec_prev
 )
 """
@@ -408,7 +408,7 @@ spans AS (SELECT DISTINCT device_id, log_type, start_ts, end_ts FROM rows_ WHERE
 p AS (SELECT *, max(end_ts) OVER (PARTITION BY device_id, log_type ORDER BY start_ts, end_ts
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM spans),
 s AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR start_ts > prev_end THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY device_id, log_type ORDER BY start_ts, end_ts ROWS UNBOUNDED PRECEDING) AS sid
+                  OVER (PARTITION BY device_id, log_type ORDER BY start_ts, end_ts, CASE WHEN prev_end IS NULL OR start_ts > prev_end THEN 1 ELSE 0 END DESC ROWS UNBOUNDED PRECEDING) AS sid
       FROM p),
 isl AS (SELECT device_id, log_type, (epoch_us(max(end_ts)) - epoch_us(min(start_ts))) / 3.6e9 AS h
         FROM s GROUP BY device_id, log_type, sid),

@@ -409,7 +409,7 @@ p AS (SELECT *, max(e) OVER (PARTITION BY trip_id, log_type ORDER BY s, e
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
       FROM c WHERE s < e),
 q AS (SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY trip_id, log_type ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS sid FROM p),
+                  OVER (PARTITION BY trip_id, log_type ORDER BY s, e, CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END DESC ROWS UNBOUNDED PRECEDING) AS sid FROM p),
 isl AS (SELECT trip_id, log_type, (epoch_us(max(e)) - epoch_us(min(s))) / 1e6 AS secs
         FROM q GROUP BY trip_id, log_type, sid),
 per AS (SELECT trip_id, sum(secs) FILTER (WHERE log_type = 'video') AS v,
@@ -427,7 +427,7 @@ p AS (SELECT *, max(e) OVER (PARTITION BY trip_id ORDER BY s, e
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
       FROM c WHERE s < e),
 q AS (SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY trip_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS sid FROM p),
+                  OVER (PARTITION BY trip_id ORDER BY s, e, CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END DESC ROWS UNBOUNDED PRECEDING) AS sid FROM p),
 isl AS (SELECT trip_id, min(s) AS s, max(e) AS e FROM q GROUP BY trip_id, sid),
 ordered AS (SELECT *, lag(e) OVER (PARTITION BY trip_id ORDER BY s) AS prev_e FROM isl),
 ext AS (SELECT trip_id, min(s) AS first_s, max(e) AS last_e FROM isl GROUP BY trip_id),

@@ -109,7 +109,7 @@ fp AS (SELECT *, max(e) OVER (PARTITION BY device_id, log_type ORDER BY s, e
                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe
        FROM files WHERE s < e),
 fq AS (SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY device_id, log_type ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS sid FROM fp),
+                  OVER (PARTITION BY device_id, log_type ORDER BY s, e, CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END DESC ROWS UNBOUNDED PRECEDING) AS sid FROM fp),
 fisl AS (SELECT device_id, log_type, min(s) AS s, max(e) AS e FROM fq GROUP BY device_id, log_type, sid),
 fday AS (
   SELECT device_id, log_type, s, e,
@@ -136,7 +136,7 @@ tn AS (SELECT device_id, day, count(*) AS n_trips FROM tday GROUP BY device_id,
 tp AS (SELECT *, max(e) OVER (PARTITION BY device_id ORDER BY s, e
                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM tr),
 tq AS (SELECT *, sum(CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END)
-                  OVER (PARTITION BY device_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS sid FROM tp),
+                  OVER (PARTITION BY device_id ORDER BY s, e, CASE WHEN pe IS NULL OR s > pe THEN 1 ELSE 0 END DESC ROWS UNBOUNDED PRECEDING) AS sid FROM tp),
 tisl AS (SELECT device_id, min(s) AS s, max(e) AS e FROM tq GROUP BY device_id, sid),
 tiday AS (
   SELECT device_id, s, e,
