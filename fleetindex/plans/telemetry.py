@@ -263,10 +263,14 @@ def map_issues_near_route(map_issues: DataFrame, routes: DataFrame, radius_m: fl
 
 def imu_spike_events(telemetry: DataFrame, limit_ms2: float = IMU_LIMIT_MS2) -> DataFrame:
     """IMU messages above the acceleration limit, ranked within their trip."""
-    imu = telemetry_dedup(telemetry).filter(
+    # Copies of a message are identical, so filtering first and ranking the
+    # distinct rows equals ranking the deduplicated messages; the order names
+    # every column, so repeats are dropped inside the range shuffle.
+    imu = telemetry.filter(
         (F.col("topic") == "imu") & F.col("accel").isNotNull() & (F.abs("accel") > F.lit(limit_ms2))
-    )
-    ranked = row_numbers(imu, ["trip_id"], [F.abs("accel").desc(), F.col("seq").asc()], "rank_in_trip")
+    ).select("trip_id", "seq", "ts", "accel", F.abs("accel").alias("_abs"))
+    order = [F.col("_abs").desc(), F.col("seq").asc(), F.col("ts").asc(), F.col("accel").asc()]
+    ranked = row_numbers(imu, ["trip_id"], order, "rank_in_trip", distinct_rows=True)
     return ranked.select("trip_id", "seq", "ts", "accel", F.col("rank_in_trip").cast("int").alias("rank_in_trip"))
 
 
