@@ -139,3 +139,24 @@ def test_hot_trip_is_written_by_several_tasks_in_order(spark, scratch_dir):
         F.min("position").alias("lo"), F.max("position").alias("hi"), F.count(F.lit(1)).alias("n")
     ).collect()
     assert all(r["hi"] - r["lo"] + 1 == r["n"] for r in runs)
+
+
+def test_sql_file_result_is_one_csv_only_when_small(spark, sf001, scratch_dir, monkeypatch):
+    sql_path = os.path.join(scratch_dir, "keys.sql")
+    with open(sql_path, "w", encoding="utf-8") as f:
+        f.write("SELECT key, size_bytes FROM bucket_objects;\n")
+
+    def csv_parts(saved):
+        table_dir = os.path.dirname(saved.inputFiles()[0].removeprefix("file:"))
+        return glob.glob(os.path.join(os.path.dirname(table_dir), "csv", "part-*.csv"))
+
+    one = jobs.run_sql_file(spark, sf001, sql_path)
+    assert len(csv_parts(one)) == 1
+    monkeypatch.setattr(jobs, "SINGLE_CSV_MAX_ROWS", 10)
+    many = jobs.run_sql_file(spark, sf001, sql_path)
+    assert len(csv_parts(many)) > 1
+    rows = 0
+    for part in csv_parts(many):
+        with open(part, encoding="utf-8") as f:
+            rows += sum(1 for _ in csv.reader(f)) - 1
+    assert rows == many.count()
