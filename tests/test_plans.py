@@ -12,8 +12,15 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["build_log_index", "coverage_report", "select_trips", "coverage_by_device"])
-def test_index_and_trip_queries_stay_in_the_jvm(spark, sf001, name):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_log_index", "coverage_report", "select_trips", "coverage_by_device", "match_trip_logs",
+        "trip_metadata", "restore_manifest", "assign_bundles", "recording_sessions", "merge_timeline",
+        "trip_distance", "route_deviation",
+    ],
+)
+def test_headline_queries_stay_in_the_jvm(spark, sf001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf001))
     assert not [n for n in PYTHON_NODES if n in plan]
 
