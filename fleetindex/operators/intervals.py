@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetindex.functions.timecols import epoch_micros
-from fleetindex.operators.running_sum import slice_offsets
+from fleetindex.operators.running_sum import join_offsets, slice_offsets
 from fleetindex.session import shared_root
 
 DEFAULT_BIN_SECONDS = 600
@@ -229,7 +229,7 @@ def _chain_numbers(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFr
         .withColumn("_smax", F.max("_e").over(Window.partitionBy(*part)))
         .checkpoint(eager=True)
     )
-    prev = local.join(slice_offsets(local, keys, "_smax", "max"), part).select(
+    prev = join_offsets(local, slice_offsets(local, keys, "_smax", "max"), keys).select(
         *[c for c in local.columns if c not in ("_lmax", "_smax")],
         F.greatest("_offset", "_lmax").alias("_prev_end"),
     )
@@ -244,7 +244,7 @@ def _chain_numbers(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFr
     counted = flagged.withColumn("_lcnt", F.sum("_open").over(upto)).withColumn(
         "_scnt", F.sum("_open").over(Window.partitionBy(*part))
     )
-    chained = counted.join(slice_offsets(counted, keys, "_scnt", "sum"), part)
+    chained = join_offsets(counted, slice_offsets(counted, keys, "_scnt", "sum"), keys)
     return chained.withColumn("_chain", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_lcnt")).drop(
         "_range", "_prev_end", "_open", "_lcnt", "_scnt", "_offset"
     )

@@ -41,6 +41,22 @@ def slice_offsets(local: DataFrame, keys: Sequence[str], slice_col: str, op: str
     return slices.select(*part, _AGGS[op](slice_col).over(earlier).alias("_offset"))
 
 
+def join_offsets(local: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``local`` with the ``_offset`` of its (range, key); NULL keys match NULL keys."""
+    part = ["_range", *keys]
+    renamed = offsets.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(part)], "_offset")
+    cond = [local[c].eqNullSafe(renamed[f"_o{i}"]) for i, c in enumerate(part)]
+    joined = local.join(renamed, cond[0] if len(cond) == 1 else _all(cond))
+    return joined.drop(*[f"_o{i}" for i in range(len(part))])
+
+
+def _all(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
 def running_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -83,7 +99,7 @@ def running_aggregate(
         .withColumn("_slice", agg("_v").over(Window.partitionBy(*part)))
         .checkpoint(eager=True)
     )
-    joined = local.join(slice_offsets(local, keys, "_slice", op), part)
+    joined = join_offsets(local, slice_offsets(local, keys, "_slice", op), keys)
     if op == "sum":
         combined = F.when(
             F.col("_offset").isNull() & F.col("_local").isNull(), F.lit(None)

@@ -172,6 +172,29 @@ def test_row_numbers_of_distinct_rows_with_a_hot_key(spark):
     assert {(r["k"], r["o"], r["x"] + 0.0): r["n"] for r in got} == expected
 
 
+def test_null_keys_are_a_key_of_their_own(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(600):
+        k = None if i % 3 == 0 else ("a" if i % 3 == 1 else "b")
+        s = T0 + dt.timedelta(minutes=rng.randrange(0, 600))
+        rows.append((k, s, s + dt.timedelta(minutes=rng.choice([1, 10]))))
+    df = spark.createDataFrame(rows, "k string, s timestamp_ntz, e timestamp_ntz")
+
+    def keyed(t):
+        return ("" if t[0] is None else t[0], *t[1:])
+
+    got = sorted(
+        keyed((r["k"], r["s"], r["e"], r["n"])) for r in merge_intervals(df, ["k"], "s", "e").collect()
+    )
+    assert got == sorted(keyed(t) for t in brute_merge([keyed(r) for r in rows], 0))
+    numbered = row_numbers(df, ["k"], ["s", "e"], "n").collect()
+    assert len(numbered) == len(rows)
+    for k in (None, "a", "b"):
+        ns = sorted(r["n"] for r in numbered if r["k"] == k)
+        assert ns == list(range(1, sum(1 for r in rows if r[0] == k) + 1))
+
+
 def test_running_sum_equals_cumulative_sum(spark):
     rng = random.Random(3)
     rows = [(i, T0 + dt.timedelta(minutes=rng.randrange(0, 50)), rng.randrange(0, 1000)) for i in range(500)]
