@@ -33,19 +33,14 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (listing, tar writing, stateful
     streaming) refer to functions of this package. Unless it is installed on
-    every node, it is zipped once per application into the shared folder and
-    added with ``addPyFile``, as ``--py-files`` would.
+    every node, it is zipped once per application in the driver's temporary
+    folder, from where ``addPyFile`` sends it to the executors.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_root(spark)}/pyfiles-{uuid.uuid4().hex[:8]}/fleetindex.zip"
-    if "://" in target:
-        _SHIPPED.add(app)
-        return
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="fleetindex-pyfiles-"), "fleetindex.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
@@ -53,7 +48,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
 
 
 def shared_root(spark: SparkSession) -> str:
