@@ -15,6 +15,7 @@ import hashlib
 import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -175,6 +176,12 @@ class TextEncoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def text_encoder(rank_file: bytes, pattern: str) -> TextEncoder:
+    """This process's encoder, kept from task to task with what it has learnt."""
+    return TextEncoder(PrefixBpe(read_ranks(rank_file), pattern))
+
+
 def encode_texts(
     docs: DataFrame,
     rank_file: bytes,
@@ -228,7 +235,7 @@ def _map_texts(docs, rank_file, pattern, id_col, text_col, columns, finish) -> D
     names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(PrefixBpe(read_ranks(shared.value), pattern))
+        encoder = text_encoder(shared.value, pattern)
         for b in batches:
             for at in range(0, b.num_rows, 256):
                 part = b.slice(at, 256)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetindex.session import configure
@@ -31,3 +33,11 @@ def for_python(spark: SparkSession) -> SparkSession:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``, which may be a file or a folder of parts."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it.
+
+    Spark evaluates what a lambda function names for every element again.
+    """
+    return F.get(F.transform(F.array(value), use), 0)

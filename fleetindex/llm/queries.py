@@ -8,8 +8,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetindex.llm import byte_bpe, token_counts
+from fleetindex.llm import (
+    byte_bpe,
+    jaccard_join,
+    line_dedup,
+    pivot_index,
+    quality_votes,
+    secret_scan,
+    source_mixing,
+    token_counts,
+)
 from fleetindex.llm.inputs import read_table
 
 
@@ -31,3 +41,40 @@ def document_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Digests of each document's token ids and of the bytes decoded from them."""
     ranks = _tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     return byte_bpe.encoding_digests(read_table(spark, data_dir, "documents"), ranks)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials or strings that look like them."""
+    return secret_scan.secret_report(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents less the passages of three or more lines that occurred earlier."""
+    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's position in a mix that gives small sources more than their share."""
+    return source_mixing.mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source"))
+
+
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's quality score and whether it passes; learnt from ``labels``."""
+    docs = read_table(spark, data_dir, "documents")
+    voters = quality_votes.learn(docs, read_table(spark, data_dir, "labels"))
+    return quality_votes.score(docs, voters).select(
+        "doc_id",
+        quality_votes.held_out("doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-equal embeddings: links per vector and the group it belongs to."""
+    return pivot_index.link_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,6 +73,12 @@ class WordCounter:
         return [sum(map(get, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_counter(definition: str) -> WordCounter:
+    """This process's counter, kept from task to task with what it has learnt."""
+    return WordCounter(definition)
+
+
 def count_tokens(
     docs: DataFrame,
     definition: str,
@@ -89,7 +96,7 @@ def count_tokens(
     kind = docs.schema[id_col].dataType.simpleString()
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = WordCounter(shared.value)
+        counter = word_counter(shared.value)
         for b in batches:
             counts = counter.count(b.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
