@@ -5,7 +5,8 @@ each round takes, for every node, the least label among the nodes sharing any
 of its items (through one aggregate per item, never listing node pairs), then
 shortcuts each label to its own label (pointer jumping), which shortens long
 chains quickly. Every round's labels are checkpointed to the shared folder,
-so lineage stays short and a lost executor only repeats the current round.
+so lineage stays short and a lost executor only repeats the current round. Labels
+only ever decrease, so the rounds end when none changes.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 
 from fleetindex.session import shared_root
 
-MAX_ROUNDS = 200
-
 
 def connected_components(pairs: DataFrame, node: str, item: str) -> DataFrame:
     """One row per node: ``node`` and ``component``, the least node id linked to it.
@@ -27,7 +26,7 @@ def connected_components(pairs: DataFrame, node: str, item: str) -> DataFrame:
     edges = pairs.select(F.col(node).alias("_n"), F.col(item).alias("_i")).distinct()
     edges = edges.checkpoint(eager=True)
     labels = edges.select("_n").distinct().withColumn("_l", F.col("_n")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         item_min = edges.join(labels, "_n").groupBy("_i").agg(F.min("_l").alias("_m"))
         node_min = edges.join(item_min, "_i").groupBy("_n").agg(F.min("_m").alias("_l"))
         parent = node_min.select(F.col("_n").alias("_p"), F.col("_l").alias("_pl"))
@@ -44,6 +43,4 @@ def connected_components(pairs: DataFrame, node: str, item: str) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.select(F.col("_n").alias(node), F.col("_l").alias("component"))
