@@ -114,6 +114,13 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", exampl
     return Voters.fit(counts, np.array([y for y, _ in rows]))
 
 
+def _block_scores(batch: pa.RecordBatch, voters: Voters) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Parts of a batch with a ``text`` column, and their scores."""
+    for at in range(0, batch.num_rows, BLOCK):
+        part = batch.slice(at, BLOCK)
+        yield part, voters.scores(np.array([term_counts(t or "") for t in part.column("text").to_pylist()]))
+
+
 def score(docs: DataFrame, voters: Voters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id`` and ``score``, 0 to 1. NULL texts count as empty;
     repeated ids keep a row each."""
@@ -123,10 +130,20 @@ def score(docs: DataFrame, voters: Voters, id_col: str = "doc_id", text_col: str
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at in range(0, b.num_rows, BLOCK):
-                part = b.slice(at, BLOCK)
-                counts = np.array([term_counts(t) for t in part.column("text").to_pylist()])
-                scores = pa.array(shared.value.scores(counts), pa.float64())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), scores], ["doc_id", "score"])
+            for part, scores in _block_scores(b, shared.value):
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return texts(docs, id_col, text_col).mapInArrow(vote, f"doc_id {kind}, score double")
+
+
+def keep_good(docs: DataFrame, voters: Voters, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, which has a column ``text``, that score ``threshold`` or more."""
+    spark = for_python(docs.sparkSession)
+    shared = spark.sparkContext.broadcast(voters)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for part, scores in _block_scores(b, shared.value):
+                yield part.filter(pa.array(scores >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)

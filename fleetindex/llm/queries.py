@@ -16,6 +16,7 @@ from fleetindex.llm import (
     line_dedup,
     pivot_index,
     quality_votes,
+    repeated_bytes,
     secret_scan,
     source_mixing,
     token_counts,
@@ -78,3 +79,8 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.similar_groups(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occurred earlier."""
+    return repeated_bytes.drop_repeats(read_table(spark, data_dir, "documents"), digest=True)
