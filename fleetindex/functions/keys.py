@@ -37,16 +37,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def dashed_stamp(key: Column | str) -> Column:
-    """First ``YYYY-MM-DD-HH-MM-SS`` substring of the key, else NULL."""
-    return F.nullif(F.regexp_extract(_col(key), DASHED_STAMP, 0), F.lit(""))
-
-
-def underscored_stamp(key: Column | str) -> Column:
-    """First ``YYYY-MM-DD_HH_MM_SS`` substring, rewritten with dashes, else NULL."""
-    return F.nullif(F.translate(F.regexp_extract(_col(key), UNDERSCORED_STAMP, 0), "_", "-"), F.lit(""))
-
-
 def stamp_text(key: Column | str) -> Column:
     """The stamp a key's start is read from, or '' when it has none.
 
@@ -62,11 +52,6 @@ def stamp_text(key: Column | str) -> Column:
     return F.substring(F.concat(under, F.regexp_extract(k, DASHED_STAMP, 0)), 1, 19)
 
 
-def preferred_stamp(key: Column | str) -> Column:
-    """``stamp_text`` with NULL for a key without a stamp."""
-    return F.nullif(stamp_text(key), F.lit(""))
-
-
 def stamp_to_timestamp(stamp: Column | str) -> Column:
     """Parse a dashed stamp as a zone-less timestamp; impossible values give NULL.
 
@@ -80,11 +65,6 @@ def stamp_to_timestamp(stamp: Column | str) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
-def log_start(key: Column | str) -> Column:
-    """Start time of the log file named by the key, or NULL."""
-    return stamp_to_timestamp(stamp_text(key))
-
-
 def log_device(key: Column | str) -> Column:
     """First device serial in the key, or the empty string when there is none."""
     return F.regexp_extract(_col(key), DEVICE_SERIAL, 0)

@@ -318,7 +318,7 @@ def write_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tm.kept_timeline(merge_timeline(spark, data_dir), kept)
     out = job_dir(spark, "trips")
     tm.write_trips(rows, kept, f"{out}/timeline", f"{out}/trip_metadata")
-    return spark.read.parquet(f"{out}/timeline").select(*tm.TIMELINE_COLUMNS)
+    return pl.read_timeline(spark, [f"{out}/timeline"])
 
 
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,19 +419,17 @@ def bag_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 TRIP_PAGE_SQL_FILE = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql", "settled_trip_page.sql")
 
 
-# Largest SQL-file result written as one CSV file; larger results are
-# written as parts in parallel.
-SINGLE_CSV_MAX_ROWS = 1_000_000
-
-
 def run_sql_file(
-    spark: SparkSession, data_dir: str, path: str = TRIP_PAGE_SQL_FILE, as_of: str = SNAPSHOT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    path: str = TRIP_PAGE_SQL_FILE,
+    as_of: str = SNAPSHOT_AS_OF,
+    single_file: bool = False,
 ) -> DataFrame:
     """Run a SQL file over every table of the folder; save the result as CSV.
 
-    The result is saved as Parquet first; its row count (read from the file
-    footers) decides whether the CSV is one file, as a spreadsheet user
-    expects for a page of trips, or parts written in parallel.
+    The CSV is written as parts in parallel; ``single_file`` makes it one file, for
+    results known to be small, such as a page of trips.
     """
     from fleetindex import schemas
 
@@ -440,6 +438,5 @@ def run_sql_file(
     out = job_dir(spark, "sql_result")
     parquet_io.write_table(result, f"{out}/table")
     saved = spark.read.parquet(f"{out}/table")
-    small = saved.count() <= SINGLE_CSV_MAX_ROWS
-    csv_export.export_csv(saved, f"{out}/csv", single_file=small)
+    csv_export.export_csv(saved, f"{out}/csv", single_file=single_file)
     return saved

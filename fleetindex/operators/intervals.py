@@ -248,10 +248,3 @@ def _chain_numbers(rows: DataFrame, keys: list[str], gap_seconds: int) -> DataFr
     return chained.withColumn("_chain", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_lcnt")).drop(
         "_range", "_prev_end", "_open", "_lcnt", "_scnt", "_offset"
     )
-
-
-def union_seconds(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Total length in seconds of the union of each key's [start, end) intervals."""
-    merged = merge_intervals(df.filter(F.col(start) < F.col(end)), keys, start, end)
-    length = (epoch_micros(end) - epoch_micros(start)).cast("double") / F.lit(1e6)
-    return merged.groupBy(*keys).agg(F.sum(length).alias("union_seconds"))

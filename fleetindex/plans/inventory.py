@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetindex.functions import keys as K
+from fleetindex.plans.log_index import LOG_INDEX_CTE
 
 ARCHIVE_CLASSES = ("GLACIER", "DEEP_ARCHIVE")
 
@@ -142,20 +143,9 @@ SELECT storage_class, CAST(count(*) AS BIGINT) AS n_objects, CAST(sum(size_bytes
 FROM sized GROUP BY storage_class
 """
 
-LATE_UPLOADS_SQL = """
-WITH sized AS (
-  SELECT key, arg_max(last_modified, (last_modified, size_bytes, etag)) AS last_modified
-  FROM bucket_objects GROUP BY key
-),
-starts AS (
-  SELECT DISTINCT key, CAST(try_strptime(coalesce(
-           nullif(replace(regexp_extract(key, '[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}_[0-9]{2}_[0-9]{2}'), '_', '-'), ''),
-           nullif(regexp_extract(key, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}'), '')),
-         '%Y-%m-%d-%H-%M-%S') AS TIMESTAMP) AS start_ts
-  FROM bucket_objects
-)
-SELECT key, start_ts, last_modified, (epoch_us(last_modified) - epoch_us(start_ts)) / 3.6e9 AS delay_hours
-FROM sized JOIN starts USING (key)
-WHERE start_ts BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-12-15 00:00:00'
-  AND last_modified > start_ts + INTERVAL 7 DAY
+LATE_UPLOADS_SQL = "WITH " + LOG_INDEX_CTE + """
+SELECT key, start_ts, max(last_modified) AS last_modified,
+       (epoch_us(max(last_modified)) - epoch_us(start_ts)) / 3.6e9 AS delay_hours
+FROM bucket_objects JOIN (SELECT DISTINCT key, start_ts FROM logs) USING (key)
+GROUP BY key, start_ts HAVING max(last_modified) > start_ts + INTERVAL 7 DAY
 """

@@ -262,32 +262,31 @@ def bag_gaps(logs: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating what the index and its reports
 # return, used to test the plans above over the same tables.
 
+# The rules stand in two small tables, each row with its rank; of the rules that
+# fit a key, the first one counts.
 LOG_INDEX_CTE = r"""
-parsed AS (
-  SELECT key,
-         regexp_extract(key, 'C1[0-9]{4}') AS device_id,
-         CASE WHEN key LIKE '%.bag' THEN 'bag'
-              WHEN key LIKE '%_sess_%' THEN 'driveu_session'
-              WHEN key LIKE '%_h264.mcap' THEN 'video'
-              ELSE 'unknown' END AS log_type,
-         coalesce(
-           nullif(replace(regexp_extract(key, '[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}_[0-9]{2}_[0-9]{2}'), '_', '-'), ''),
-           nullif(regexp_extract(key, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}'), '')
-         ) AS stamp
-  FROM bucket_objects
+stamp_shapes(rank, shape) AS (
+  VALUES (1, '\d{4}(-\d\d){2}(_\d\d){3}'), (2, '\d{4}(-\d\d){5}')
 ),
-typed AS (
-  SELECT *,
-         CAST(try_strptime(stamp, '%Y-%m-%d-%H-%M-%S') AS TIMESTAMP) AS start_ts,
-         CAST(CASE log_type WHEN 'bag' THEN 10 WHEN 'video' THEN 1 END AS INTEGER) AS log_duration_min
-  FROM parsed
+log_kinds(rank, test, log_type, minutes) AS (
+  VALUES (1, '[.]bag$', 'bag', 10), (2, '(?s).sess.', 'driveu_session', NULL),
+         (3, '(?s).h264[.]mcap$', 'video', 1), (4, '', 'unknown', NULL)
+),
+object_keys AS (SELECT DISTINCT key FROM bucket_objects),
+key_starts AS (
+  SELECT key, try_strptime(string_split_regex(arg_min(regexp_extract(key, shape), rank), '[-_]')::VARCHAR,
+                           '[%Y, %m, %d, %H, %M, %S]')::TIMESTAMP AS start_ts
+  FROM object_keys JOIN stamp_shapes ON regexp_matches(key, shape) GROUP BY key
+),
+key_kinds AS (
+  SELECT key, min({'rank': rank, 'log_type': log_type, 'minutes': minutes}) AS kind
+  FROM object_keys JOIN log_kinds ON regexp_matches(key, test) GROUP BY key
 ),
 logs AS (
-  SELECT device_id, key, log_type, log_duration_min, start_ts,
-         start_ts + to_minutes(log_duration_min) AS end_ts
-  FROM typed
-  WHERE start_ts IS NOT NULL
-    AND start_ts BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-12-15 00:00:00'
+  SELECT regexp_extract(key, 'C1\d{4}') AS device_id, key, kind.log_type AS log_type,
+         kind.minutes::INTEGER AS log_duration_min, start_ts, start_ts + to_minutes(kind.minutes::INTEGER) AS end_ts
+  FROM bucket_objects JOIN key_starts USING (key) JOIN key_kinds USING (key)
+  WHERE start_ts >= '2025-01-01'::TIMESTAMP AND start_ts <= '2025-12-15'::TIMESTAMP
 )
 """
 
@@ -361,22 +360,18 @@ k AS (SELECT d.log_type, CAST(count(*) AS BIGINT) AS n_keys, CAST(coalesce(sum(z
 SELECT log_type, n_rows, n_keys, total_bytes, minutes FROM r JOIN k USING (log_type)
 """
 
-UNPARSED_KEYS_SQL = "WITH " + LOG_INDEX_CTE + """,
-dropped AS (
-  SELECT key,
-         CASE WHEN key LIKE '%/' THEN 'folder_marker'
-              WHEN stamp IS NULL THEN 'no_stamp'
-              WHEN start_ts IS NULL THEN 'bad_stamp'
-              ELSE 'out_of_range' END AS reason
-  FROM typed
-  WHERE start_ts IS NULL
-     OR NOT (start_ts BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-12-15 00:00:00')
-)
-SELECT key, reason, CAST(count(*) AS BIGINT) AS n_rows FROM dropped GROUP BY key, reason
+UNPARSED_KEYS_SQL = "WITH " + LOG_INDEX_CTE + """
+SELECT key,
+       CASE WHEN ends_with(key, '/') THEN 'folder_marker'
+            WHEN key NOT IN (SELECT key FROM key_starts) THEN 'no_stamp'
+            WHEN any_value(start_ts) IS NULL THEN 'bad_stamp'
+            ELSE 'out_of_range' END AS reason,
+       count(*) AS n_rows
+FROM bucket_objects LEFT JOIN key_starts USING (key)
+WHERE key NOT IN (SELECT key FROM logs)
+GROUP BY key
 """
 
-
-
 RECORDINGS_CTE = LOG_INDEX_CTE + """,
 rec AS (
   SELECT DISTINCT device_id, key, log_type, start_ts, end_ts FROM logs

@@ -29,16 +29,20 @@ def as_of_value(as_of: str | _dt.datetime | None) -> Column:
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
+def _stripped(text: Column) -> Column:
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def normalise_serial(serial: Column | str) -> Column:
     """Device id of a warehouse serial: surrounding white space removed, upper case."""
     c = F.col(serial) if isinstance(serial, str) else serial
-    return F.upper(F.trim(c))
+    return F.upper(_stripped(c))
 
 
 def normalise_pilot(name: Column | str) -> Column:
     """Pilot key: surrounding white space removed, lower case (NULL stays NULL)."""
     c = F.col(name) if isinstance(name, str) else name
-    return F.lower(F.trim(c))
+    return F.lower(_stripped(c))
 
 
 def current_trips(versions: DataFrame) -> DataFrame:

@@ -3,37 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetindex import schemas
 
-# Tables that grow with the archive and feed per-row parsing or large joins.
-LARGE_TABLES = ("bucket_objects", "telemetry", "upload_receipts", "listing_progress")
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the table's fixed schema.
-
-    A large table stored as a few big row groups scans in fewer tasks than
-    there are cores; it is then spread round-robin so that key parsing and
-    the map side of the first shuffle use the whole cluster. Tables split
-    into many files, as at scale, are left as scanned.
-    """
-    schema = schemas.TABLES[name]
-    df = spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    if name in LARGE_TABLES:
-        df = spread(df)
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores if it has fewer partitions than cores.
-
-    Catalyst pushes filters below a repartition, which would run key parsing
-    in the few scan tasks after all; a filter on the task number (true for
-    every row, but not deterministic) keeps later filters above the spread.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).filter(F.spark_partition_id() >= 0)
-    return df
+    """Read ``<data_dir>/<name>.parquet`` with the table's fixed schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

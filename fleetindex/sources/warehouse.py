@@ -38,7 +38,7 @@ def read_warehouse(
         stats = reader().option(
             "query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {source}"
         ).load().first()
-        bounds = (int(stats["lo"] or 0), int(stats["hi"] or 0))
+        bounds = (int(stats[0] or 0), int(stats[1] or 0))
     n = num_partitions or spark.sparkContext.defaultParallelism
     return (
         reader()

@@ -115,6 +115,25 @@ def test_trip_worker_resumes_to_the_same_rows(spark, sf001, scratch_dir):
     assert ledger.filter("batch >= 0").count() == 4
 
 
+def test_trip_worker_takes_in_trips_added_between_runs(spark, sf001, scratch_dir):
+    tables = [read_table(spark, sf001, t) for t in ("telemetry", "routes", "map_issues")]
+    kept = jobs.drop_incident_trips(spark, sf001).checkpoint()
+    few = kept.filter("trip_id % 3 = 0")
+    once = pl.trip_worker_job(spark, *tables, kept, os.path.join(scratch_dir, "once"), n_batches=2)
+    out = os.path.join(scratch_dir, "grown")
+    pl.trip_worker_job(spark, *tables, few, out, n_batches=3, max_batches=1)
+    grown = pl.trip_worker_job(spark, *tables, kept, out, n_batches=2)
+    assert grown.exceptAll(once).count() == 0 and once.exceptAll(grown).count() == 0
+    again = pl.trip_worker_job(spark, *tables, kept, out, n_batches=5)
+    assert again.count() == once.count()
+
+
+def test_trip_stages_accept_batches_without_messages(spark, sf001, scratch_dir):
+    tables = [read_table(spark, sf001, t).limit(0) for t in ("telemetry", "routes", "map_issues")]
+    kept = jobs.drop_incident_trips(spark, sf001)
+    assert pl.trip_worker_job(spark, *tables, kept, scratch_dir, n_batches=2).count() == 0
+
+
 def test_hot_trip_is_written_by_several_tasks_in_order(spark, scratch_dir):
     day = dt.date(2025, 6, 1)
     start = dt.datetime(2025, 6, 1, 8, 0, 0)
@@ -141,18 +160,17 @@ def test_hot_trip_is_written_by_several_tasks_in_order(spark, scratch_dir):
     assert all(r["hi"] - r["lo"] + 1 == r["n"] for r in runs)
 
 
-def test_sql_file_result_is_one_csv_only_when_small(spark, sf001, scratch_dir, monkeypatch):
+def test_sql_file_result_is_one_csv_only_when_asked(spark, sf001, scratch_dir):
     sql_path = os.path.join(scratch_dir, "keys.sql")
     with open(sql_path, "w", encoding="utf-8") as f:
-        f.write("SELECT key, size_bytes FROM bucket_objects;\n")
+        f.write("SELECT /*+ REPARTITION(3) */ key, size_bytes FROM bucket_objects;\n")
 
     def csv_parts(saved):
         table_dir = os.path.dirname(saved.inputFiles()[0].removeprefix("file:"))
         return glob.glob(os.path.join(os.path.dirname(table_dir), "csv", "part-*.csv"))
 
-    one = jobs.run_sql_file(spark, sf001, sql_path)
+    one = jobs.run_sql_file(spark, sf001, sql_path, single_file=True)
     assert len(csv_parts(one)) == 1
-    monkeypatch.setattr(jobs, "SINGLE_CSV_MAX_ROWS", 10)
     many = jobs.run_sql_file(spark, sf001, sql_path)
     assert len(csv_parts(many)) > 1
     rows = 0

@@ -78,3 +78,10 @@ def test_page_order_and_offset(spark):
     full = sorted(((base + dt.timedelta(minutes=10 * (i // 2)), f"C1{i % 3:04d}", f"p{i % 2}") for i in range(40)),
                   key=lambda k: (-k[0].timestamp(), k[1], k[2]))
     assert keys == full[5:15]
+
+
+def test_serials_and_names_lose_all_white_space_around(spark):
+    row = spark.createDataFrame([(" \tc10001\n", "\n Ada B\t ")], "serial string, name string").select(
+        tr.normalise_serial("serial"), tr.normalise_pilot("name")
+    ).first()
+    assert tuple(row) == ("C10001", "ada b")
