@@ -50,8 +50,9 @@ def term_counts(text: str) -> np.ndarray:
 
 
 def _lengths_to_one(rows: np.ndarray) -> np.ndarray:
-    norms = np.linalg.norm(rows, axis=1, keepdims=True)
-    return np.divide(rows, norms, out=np.zeros_like(rows), where=norms > 0)
+    """Scale each row to length one, in place; zero rows stay."""
+    norms = np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
+    return np.divide(rows, norms, out=rows, where=norms > 0)
 
 
 @dataclass
@@ -65,11 +66,13 @@ class Voters:
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray) -> Voters:
         """Learn the latent space from examples' term counts (rows) and labels 0 or 1."""
-        rare = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
-        rows = _lengths_to_one(np.sqrt(counts) * rare)
-        _, axes = np.linalg.eigh(rows.T @ rows)
-        basis = rare[:, None] * axes[:, ::-1][:, :TOPICS]
-        return cls(basis, _lengths_to_one(np.sqrt(counts) @ basis), labels.astype(float))
+        rare = np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 1
+        roots = np.sqrt(counts)
+        rows = _lengths_to_one(roots * rare.astype(roots.dtype))
+        common = (rows.T @ rows).astype(float)
+        del rows
+        basis = rare[:, None] * np.linalg.eigh(common)[1][:, ::-1][:, :TOPICS]
+        return cls(basis, _lengths_to_one(roots @ basis.astype(roots.dtype)).astype(float), labels.astype(float))
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """Weighted share of label 1 among the nearest examples; for texts like none of
@@ -100,18 +103,25 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", exampl
     ]
     for_python(docs.sparkSession)
     # The chosen ids are few by construction, so every executor may hold them.
-    chosen = texts(docs).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("label", "text")
+    chosen = texts(docs).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("doc_id", "label", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = [term_counts(t).astype("<f4").tobytes() for t in b.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column("label"), pa.array(rows, pa.binary())], ["label", "counts"])
+            yield pa.RecordBatch.from_arrays(
+                [b.column("doc_id"), b.column("label"), pa.array(rows, pa.binary())], ["doc_id", "label", "counts"]
+            )
 
-    rows = sorted(map(tuple, chosen.mapInArrow(count, "label int, counts binary").collect()))
-    if not rows:
+    kind = chosen.schema["doc_id"].dataType.simpleString()
+    table = chosen.mapInArrow(count, f"doc_id {kind}, label int, counts binary").toArrow().sort_by("doc_id")
+    if not len(table):
         raise ValueError("no labelled documents to learn from")
-    counts = np.array([np.frombuffer(c, "<f4") for _, c in rows], dtype=float)
-    return Voters.fit(counts, np.array([y for y, _ in rows]))
+    counts = np.empty((len(table), TERMS + 1), dtype=np.float32)
+    for row, value in zip(counts, table.column("counts")):
+        row[:] = np.frombuffer(value.as_buffer(), "<f4")
+    labelled = table.column("label").to_numpy()
+    del table
+    return Voters.fit(counts, labelled)
 
 
 def _block_scores(batch: pa.RecordBatch, voters: Voters) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
