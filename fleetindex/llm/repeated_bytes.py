@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetindex.llm.byte_windows import BYTE_CODES, LENGTH, rolling, stretches
+from fleetindex.llm.byte_windows import BYTE_CODES, LENGTH, mix, rolling, stretches
 from fleetindex.llm.inputs import for_python, texts
 
 #: Stretches whose windows are compared in one task, about.
@@ -26,20 +26,28 @@ _SPAN = "doc bigint, start bigint, end bigint"
 
 
 def _cut(docs: DataFrame) -> DataFrame:
-    """Every document's stretches. ``place`` holds the first window and their number."""
+    """Every document's stretches. ``place`` holds the first window and their number.
+
+    A stretch equal to an earlier one of the same batch is marked ``again`` at once. It
+    needs no comparison, so it gets an anchor of its own: a passage found in a third of
+    all documents sends one row per batch to its anchor's task.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at in range(0, b.num_rows, 512):
-                part = b.slice(at, 512)
-                cut = [stretches(np.frombuffer(t.as_buffer(), dtype=np.uint8)) for t in part.column("text") if t.is_valid]
-                start, count, anchor, content = np.concatenate(cut, axis=1).view(np.int64)
-                doc = np.repeat(part.column("doc_id").to_numpy(), [c.shape[1] for c in cut])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (anchor, content, doc, start << 7 | count)], ["anchor", "content", "doc", "place"]
-                )
+            cut = [stretches(np.frombuffer(t.as_buffer(), dtype=np.uint8)) for t in b.column("text")]
+            if not cut:
+                continue
+            start, count, anchor, content = np.concatenate(cut, axis=1).view(np.int64)
+            doc = np.repeat(b.column("doc_id").to_numpy(), [c.shape[1] for c in cut])
+            order = np.lexsort((start, doc))
+            again = np.ones(len(doc), dtype=bool)
+            again[order[np.unique(content[order], return_index=True)[1]]] = False
+            own = mix(mix(doc.view(np.uint64)) + start.view(np.uint64)).view(np.int64)
+            columns = (np.where(again, own, anchor), content, doc, start << 7 | count, again)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor", "content", "doc", "place", "again"])
 
-    return docs.mapInArrow(rows, "anchor bigint, content bigint, doc bigint, place bigint")
+    return docs.mapInArrow(rows, "anchor bigint, content bigint, doc bigint, place bigint, again boolean")
 
 
 def _with_bytes(edges: DataFrame, docs: DataFrame) -> DataFrame:
@@ -100,7 +108,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         _cut(docs)
         .withColumns(
             {
-                "again": F.coalesce(before == F.col("content"), F.lit(False)),
+                "again": F.col("again") | F.coalesce(before == F.col("content"), F.lit(False)),
                 "varied": F.min("content").over(of_anchor) < F.max("content").over(of_anchor),
             }
         )
