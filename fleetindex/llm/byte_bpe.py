@@ -161,17 +161,30 @@ class TextEncoder:
     def __init__(self, bpe: PrefixBpe):
         self.bpe = bpe
         self.known: dict[str, list[int]] = {}
+        self.pieces: dict[str, list[int]] = {}
+
+    def _encode_word(self, word: str) -> list[int]:
+        """Words that differ in their punctuation only have pieces in common."""
+        ids: list[int] = []
+        for piece in self.bpe.pieces(word):
+            coded = self.pieces.get(piece)
+            if coded is None:
+                coded = self.pieces[piece] = self.bpe.encode_piece(piece.encode())
+            ids += coded
+        return ids
 
     def encode(self, text: str) -> list[int]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
+        if len(self.pieces) > REMEMBERED_WORDS:
+            self.pieces = {}
         if len(self.bpe.fits) > 4 * REMEMBERED_WORDS:
             self.bpe.fits.clear()
         known, ids = self.known, []
         for word in _BORDER.split(text):
             coded = known.get(word)
             if coded is None:
-                coded = known[word] = self.bpe.encode(word)
+                coded = known[word] = self._encode_word(word)
             ids += coded
         return ids
 
