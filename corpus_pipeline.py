@@ -28,8 +28,8 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out passages of lines that occurred earlier, and documents of nothing else."""
-    rest = line_dedup.drop_repeated_lines(docs)
-    something_left = (F.col("n_lines_removed") == 0) | (F.trim("text") != "")
+    rest = line_dedup.drop_repeated_lines(docs, count_col="_lines_removed")
+    something_left = (F.col("_lines_removed") == 0) | (F.trim("text") != "")
     columns = [F.length("text").cast("bigint").alias(c) if c == "n_chars" else c for c in docs.columns]
     return rest.filter(something_left).select(columns)
 
@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sort the documents so that any stretch holds the sources by their target weights."""
-    return source_mixing.mix_sources(docs).orderBy("position").select(docs.columns)
+    return source_mixing.mix_sources(docs, position_col="_place").orderBy("_place").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

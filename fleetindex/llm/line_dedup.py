@@ -52,10 +52,13 @@ def _without(lines: Column, covered: Column) -> Column:
     return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the repeated lines taken out of the text, and ``n_lines_removed``.
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_col: str = "n_lines_removed"
+) -> DataFrame:
+    """``docs`` with the repeated lines taken out of the text, and their number in ``count_col``.
 
-    Every row stays, if need be with an empty text; other columns are untouched. NULL
+    Every row stays, if need be with an empty text; other columns are untouched, but for
+    one named ``count_col``, which is replaced. NULL
     and empty texts and rows without an id stay as they are. Rows of one id are taken
     as one document listed twice: a passage repeated only between them stays in both.
     """
@@ -68,6 +71,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         *[
             F.when(F.col("_repeat_lines").isNull(), F.col(c)).otherwise(text).alias(c) if c == text_col else c
             for c in docs.columns
+            if c != count_col
         ],
-        F.coalesce(F.size("_repeat_lines"), F.lit(0)).cast("bigint").alias("n_lines_removed"),
+        F.coalesce(F.size("_repeat_lines"), F.lit(0)).cast("bigint").alias(count_col),
     )

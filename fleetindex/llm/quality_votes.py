@@ -76,7 +76,9 @@ class Voters:
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
         """Weighted share of label 1 among the nearest examples; for texts like none of
-        them, empty ones included, the share among all examples."""
+        them, empty ones included, the share among all examples; 0.5 without examples."""
+        if not len(self.labels):
+            return np.full(len(counts), 0.5)
         likeness = _lengths_to_one(np.sqrt(counts) @ self.basis) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         nearest = np.argpartition(-likeness, k - 1, axis=1)[:, :k]
@@ -96,6 +98,7 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", exampl
     """Fit on at most ``examples`` documents of each label, chosen by a hash of their id.
 
     ``labels`` holds ``doc_id`` and the label; held-out ids and NULL labels are skipped.
+    Without any labelled document the voters are undecided: every text scores 0.5.
     """
     usable = labels.select("doc_id", F.col(label_col).cast("int").alias("label")).filter(~held_out("doc_id"))
     drawn = [
@@ -114,8 +117,6 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", exampl
 
     kind = chosen.schema["doc_id"].dataType.simpleString()
     table = chosen.mapInArrow(count, f"doc_id {kind}, label int, counts binary").toArrow().sort_by("doc_id")
-    if not len(table):
-        raise ValueError("no labelled documents to learn from")
     counts = np.empty((len(table), TERMS + 1), dtype=np.float32)
     for row, value in zip(counts, table.column("counts")):
         row[:] = np.frombuffer(value.as_buffer(), "<f4")

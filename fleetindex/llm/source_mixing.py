@@ -85,8 +85,9 @@ def mix_sources(
     block_rows: int = BLOCK_ROWS,
     id_col: str = "doc_id",
     source_col: str = "source",
+    position_col: str = "position",
 ) -> DataFrame:
-    """``docs`` with ``position`` (bigint): sorted by it, the sources are mixed.
+    """``docs`` with ``position_col`` (bigint): sorted by it, the sources are mixed.
 
     ``weights`` (``source``, ``weight``) defaults to ``tempered_weights``; a source it
     doesn't name gets the smallest share, and a NULL source counts as "". Every row stays.
@@ -120,4 +121,4 @@ def mix_sources(
     share = F.size("_mix_slots")
     slot = F.floor(block / share) * F.col("_mix_period") + F.get("_mix_slots", (block % share).cast("int"))
     position = (slot * block_rows + row % block_rows).cast("bigint")
-    return numbered.select(*[c for c in docs.columns if c != "position"], position.alias("position"))
+    return numbered.select(*[c for c in docs.columns if c != position_col], position.alias(position_col))
