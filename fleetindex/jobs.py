@@ -3,8 +3,9 @@
 Each function takes a session and the folder holding the fleet's Parquet
 tables (``bucket_objects.parquet``, ``pilot_trips.parquet``, ...) and returns
 the product as a DataFrame. Jobs whose product includes written files write
-them below the session's shared checkpoint folder (one fresh folder per run)
-and return what they wrote, read back.
+them to a new folder per run and return what they wrote, read back. The folder lies
+in ``out_dir``, where ``run_folders.latest_run`` finds it, or else below the session's
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from fleetindex.plans import telemetry as tm
 from fleetindex.plans import trips as tr
 from fleetindex.session import configure, job_dir
 from fleetindex.sources import csv_export, parquet_io, sql_file
+from fleetindex.sources.run_folders import run_folder
 from fleetindex.sources.tables import read_table
 
 # Clock for settled-trip selection: the time the archive snapshot was taken.
@@ -50,11 +52,11 @@ def sized(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.sized_inventory(_t(spark, data_dir, "bucket_objects"))
 
 
-def build_log_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_log_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index the inventory, save it as Parquet and return the saved index."""
-    out = job_dir(spark, "log_index")
-    parquet_io.write_log_index(log_index(spark, data_dir), out)
-    return parquet_io.read_log_index(spark, out)
+    with run_folder(spark, "log_index", out_dir) as out:
+        parquet_io.write_log_index(log_index(spark, data_dir), out)
+        return parquet_io.read_log_index(spark, out)
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +79,11 @@ def log_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return li.log_type_breakdown(log_index(spark, data_dir), sized(spark, data_dir))
 
 
-def unparsed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def unparsed_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine dropped keys with their reason; saved beside the index."""
-    out = job_dir(spark, "unparsed_keys")
-    parquet_io.write_table(li.unparsed_keys(_t(spark, data_dir, "bucket_objects")), out)
-    return spark.read.parquet(out)
+    with run_folder(spark, "unparsed_keys", out_dir) as out:
+        parquet_io.write_table(li.unparsed_keys(_t(spark, data_dir, "bucket_objects")), out)
+        return spark.read.parquet(out)
 
 
 def approx_distinct_devices_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +118,12 @@ def approx_object_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def write_inventory(
-    spark: SparkSession, data_dir: str, rows_per_file: int = parquet_io.DEFAULT_ROWS_PER_FILE
+    spark: SparkSession, data_dir: str, rows_per_file: int = parquet_io.DEFAULT_ROWS_PER_FILE, out_dir: str | None = None
 ) -> DataFrame:
     """Save the inventory as capped Parquet parts and return it read back."""
-    out = job_dir(spark, "inventory")
-    parquet_io.write_inventory(_t(spark, data_dir, "bucket_objects"), out, rows_per_file)
-    return parquet_io.read_inventory(spark, out)
+    with run_folder(spark, "inventory", out_dir) as out:
+        parquet_io.write_inventory(_t(spark, data_dir, "bucket_objects"), out, rows_per_file)
+        return parquet_io.read_inventory(spark, out)
 
 
 # --- trips -------------------------------------------------------------------------
@@ -141,20 +143,21 @@ def select_trips(
     as_of: str = SNAPSHOT_AS_OF,
     offset: int = tr.PAGE_OFFSET,
     limit: int = tr.PAGE_LIMIT,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """The export page of settled trips; also written as a single CSV file."""
-    out = job_dir(spark, "trip_page")
-    parquet_io.write_table(tr.select_trips(current_trips(spark, data_dir), as_of, offset, limit), f"{out}/table")
-    page = spark.read.parquet(f"{out}/table")
-    csv_export.export_csv(page, f"{out}/csv", single_file=True)
-    return page
+    with run_folder(spark, "trip_page", out_dir) as out:
+        parquet_io.write_table(tr.select_trips(current_trips(spark, data_dir), as_of, offset, limit), f"{out}/table")
+        page = spark.read.parquet(f"{out}/table")
+        csv_export.export_csv(page, f"{out}/csv", single_file=True)
+        return page
 
 
-def trip_quarantine(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+def trip_quarantine(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Trips unusable for matching, with reasons; saved as a quarantine table."""
-    out = job_dir(spark, "trip_quarantine")
-    parquet_io.write_table(tr.trip_quarantine(current_trips(spark, data_dir), as_of), out)
-    return spark.read.parquet(out)
+    with run_folder(spark, "trip_quarantine", out_dir) as out:
+        parquet_io.write_table(tr.trip_quarantine(current_trips(spark, data_dir), as_of), out)
+        return spark.read.parquet(out)
 
 
 def pilot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,13 +187,13 @@ def trip_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.trip_metadata(match_trip_logs(spark, data_dir), sized(spark, data_dir))
 
 
-def unified_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def unified_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Settled trips with their metadata; saved as the trip catalog."""
-    out = job_dir(spark, "trip_catalog")
-    parquet_io.write_table(
-        mt.unified_trips(settled_long_trips(spark, data_dir), trip_metadata(spark, data_dir)), out
-    )
-    return spark.read.parquet(out)
+    with run_folder(spark, "trip_catalog", out_dir) as out:
+        parquet_io.write_table(
+            mt.unified_trips(settled_long_trips(spark, data_dir), trip_metadata(spark, data_dir)), out
+        )
+        return spark.read.parquet(out)
 
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,23 +205,23 @@ def drop_incident_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kept(spark, data_dir)
 
 
-def restore_manifest(spark: SparkSession, data_dir: str, bucket: str = ARCHIVE_BUCKET) -> DataFrame:
+def restore_manifest(spark: SparkSession, data_dir: str, bucket: str = ARCHIVE_BUCKET, out_dir: str | None = None) -> DataFrame:
     """Manifest rows of the files to restore; also written as headerless CSV."""
-    out = job_dir(spark, "manifest")
-    parquet_io.write_table(mt.restore_manifest(match_trip_logs(spark, data_dir), _kept(spark, data_dir), bucket), f"{out}/table")
-    manifest = spark.read.parquet(f"{out}/table")
-    csv_export.write_manifest(manifest, f"{out}/csv")
-    return manifest
+    with run_folder(spark, "manifest", out_dir) as out:
+        parquet_io.write_table(mt.restore_manifest(match_trip_logs(spark, data_dir), _kept(spark, data_dir), bucket), f"{out}/table")
+        manifest = spark.read.parquet(f"{out}/table")
+        csv_export.write_manifest(manifest, f"{out}/csv")
+        return manifest
 
 
-def trip_work_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_work_units(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-trip work units; the payloads are also written as JSON lines."""
-    out = job_dir(spark, "work_units")
-    units = mt.trip_work_units(match_trip_logs(spark, data_dir), _kept(spark, data_dir), sized(spark, data_dir))
-    parquet_io.write_table(units, f"{out}/table")
-    units = spark.read.parquet(f"{out}/table")
-    units.select("payload").write.mode("overwrite").text(f"{out}/queue")
-    return units
+    with run_folder(spark, "work_units", out_dir) as out:
+        units = mt.trip_work_units(match_trip_logs(spark, data_dir), _kept(spark, data_dir), sized(spark, data_dir))
+        parquet_io.write_table(units, f"{out}/table")
+        units = spark.read.parquet(f"{out}/table")
+        units.select("payload").write.text(f"{out}/queue")
+        return units
 
 
 def shared_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,17 +294,17 @@ def redact_endpoints(spark: SparkSession, data_dir: str, radius_m: float = tm.RE
     return tm.redact_endpoints(_enriched(spark, data_dir), radius_m)
 
 
-def redaction_audit(spark: SparkSession, data_dir: str, radius_m: float = tm.REDACT_RADIUS_M) -> DataFrame:
+def redaction_audit(spark: SparkSession, data_dir: str, radius_m: float = tm.REDACT_RADIUS_M, out_dir: str | None = None) -> DataFrame:
     """Audit the redaction per trip and fail when any position is left near an endpoint."""
     enriched = _enriched(spark, data_dir)
     audit = tm.redaction_audit(enriched, tm.redact_endpoints(enriched, radius_m), radius_m)
-    out = job_dir(spark, "redaction_audit")
-    parquet_io.write_table(audit, out)
-    audit = spark.read.parquet(out)
-    bad = audit.filter("n_violations > 0").limit(5).collect()
-    if bad:
-        raise RuntimeError(f"redaction left positions near trip endpoints: {bad}")
-    return audit
+    with run_folder(spark, "redaction_audit", out_dir) as out:
+        parquet_io.write_table(audit, out)
+        audit = spark.read.parquet(out)
+        bad = audit.filter("n_violations > 0").limit(5).collect()
+        if bad:
+            raise RuntimeError(f"redaction left positions near trip endpoints: {bad}")
+        return audit
 
 
 def chunk_messages(spark: SparkSession, data_dir: str, seconds: int = 60) -> DataFrame:
@@ -312,13 +315,13 @@ def merge_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.merge_timeline(redact_endpoints(spark, data_dir))
 
 
-def write_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save kept trips' timelines by trip date, with metadata beside; return them read back."""
     kept = _kept(spark, data_dir)
     rows = tm.kept_timeline(merge_timeline(spark, data_dir), kept)
-    out = job_dir(spark, "trips")
-    tm.write_trips(rows, kept, f"{out}/timeline", f"{out}/trip_metadata")
-    return pl.read_timeline(spark, [f"{out}/timeline"])
+    with run_folder(spark, "trips", out_dir) as out:
+        tm.write_trips(rows, kept, f"{out}/timeline", f"{out}/trip_metadata")
+        return pl.read_timeline(spark, [f"{out}/timeline"])
 
 
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,26 +382,22 @@ def pending_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- whole stages ----------------------------------------------------------------------
 
 
-def index_to_manifest(spark: SparkSession, data_dir: str, bucket: str = ARCHIVE_BUCKET) -> DataFrame:
-    return pl.index_to_manifest(
-        spark,
-        _t(spark, data_dir, "bucket_objects"),
-        _t(spark, data_dir, "pilot_trips"),
-        _t(spark, data_dir, "incidents"),
-        job_dir(spark, "first_stage"),
-        bucket,
-        SNAPSHOT_AS_OF,
-    )
+def index_to_manifest(spark: SparkSession, data_dir: str, bucket: str = ARCHIVE_BUCKET, out_dir: str | None = None) -> DataFrame:
+    """Log index, trip catalog, kept trips and restore manifest, each saved; the manifest."""
+    tables = [_t(spark, data_dir, t) for t in ("bucket_objects", "pilot_trips", "incidents")]
+    with run_folder(spark, "first_stage", out_dir) as out:
+        return pl.index_to_manifest(spark, *tables, out, bucket, SNAPSHOT_AS_OF)
 
 
-def trip_worker_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_worker_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Timelines of kept trips; a run with the ``out_dir`` of an earlier one goes on from there."""
     return pl.trip_worker_job(
         spark,
         _t(spark, data_dir, "telemetry"),
         _t(spark, data_dir, "routes"),
         _t(spark, data_dir, "map_issues"),
         _kept(spark, data_dir),
-        job_dir(spark, "trip_worker"),
+        out_dir or job_dir(spark, "trip_worker"),
     )
 
 
@@ -425,6 +424,7 @@ def run_sql_file(
     path: str = TRIP_PAGE_SQL_FILE,
     as_of: str = SNAPSHOT_AS_OF,
     single_file: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Run a SQL file over every table of the folder; save the result as CSV.
 
@@ -435,8 +435,8 @@ def run_sql_file(
 
     tables = {name: _t(spark, data_dir, name) for name in schemas.TABLES}
     result = sql_file.run_sql_file(spark, path, tables, {"as_of": as_of})
-    out = job_dir(spark, "sql_result")
-    parquet_io.write_table(result, f"{out}/table")
-    saved = spark.read.parquet(f"{out}/table")
-    csv_export.export_csv(saved, f"{out}/csv", single_file=single_file)
-    return saved
+    with run_folder(spark, "sql_result", out_dir) as out:
+        parquet_io.write_table(result, f"{out}/table")
+        saved = spark.read.parquet(f"{out}/table")
+        csv_export.export_csv(saved, f"{out}/csv", single_file=single_file)
+        return saved

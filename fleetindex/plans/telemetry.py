@@ -178,17 +178,11 @@ def timeline_layout(rows: DataFrame) -> DataFrame:
 def write_trips(rows: DataFrame, kept: DataFrame, timeline_path: str, metadata_path: str) -> None:
     """Save timelines partitioned by trip date, each trip's rows in order.
 
-    Rows are laid out by ``timeline_layout``. Only the dates written are
-    replaced. The kept trips' metadata is saved beside the timeline.
+    Rows are laid out by ``timeline_layout``. The kept trips' metadata is saved beside
+    the timeline. Neither folder may exist yet.
     """
-    (
-        timeline_layout(rows)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trip_date")
-        .parquet(timeline_path)
-    )
-    kept.write.mode("overwrite").parquet(metadata_path)
+    timeline_layout(rows).write.partitionBy("trip_date").parquet(timeline_path)
+    kept.write.parquet(metadata_path)
 
 
 def gps_points(telemetry: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ def export_csv(
 ) -> None:
     """Write ``df`` as CSV: header, no index column, quotes doubled, spaces kept.
 
+    The folder ``path`` must not exist yet.
+
     Timestamps are written as ``yyyy-MM-dd HH:mm:ss``, with fractions of a
     second when a value has them. ``single_file`` coalesces to one part and
     is meant only for bounded results such as a trip page.
@@ -39,8 +41,7 @@ def export_csv(
     if single_file:
         out = out.coalesce(1)
     (
-        out.write.mode("overwrite")
-        .option("header", header)
+        out.write.option("header", header)
         .option("escape", '"')
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

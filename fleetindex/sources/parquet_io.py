@@ -15,14 +15,10 @@ def write_inventory(
 ) -> None:
     """Save the inventory as Parquet parts of at most ``rows_per_file`` rows.
 
-    The folder is replaced, never appended to. Spark writes one or more parts
+    The folder must not exist yet. Spark writes one or more parts
     per task, each capped by ``maxRecordsPerFile``.
     """
-    (
-        df.write.mode("overwrite")
-        .option("maxRecordsPerFile", int(rows_per_file))
-        .parquet(path)
-    )
+    df.write.option("maxRecordsPerFile", int(rows_per_file)).parquet(path)
 
 
 def read_inventory(
@@ -37,8 +33,8 @@ def read_inventory(
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Save a result table as Parquet, replacing what was there."""
-    w = df.write.mode("overwrite")
+    """Save a result table as Parquet in a new folder."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -7,6 +7,8 @@ import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fleetindex import jobs
@@ -17,11 +19,12 @@ from fleetindex.sources import csv_export, parquet_io
 from fleetindex.sources.tables import read_table
 
 
-def test_inventory_parts_are_capped_and_replaced(spark, sf001, scratch_dir):
+def test_inventory_parts_are_capped_and_never_appended_to(spark, sf001, scratch_dir):
     objects = read_table(spark, sf001, "bucket_objects")
     out = os.path.join(scratch_dir, "inv")
     parquet_io.write_inventory(objects, out, rows_per_file=1000)
-    parquet_io.write_inventory(objects, out, rows_per_file=1000)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        parquet_io.write_inventory(objects, out, rows_per_file=1000)
     parts = glob.glob(os.path.join(out, "*.parquet"))
     assert parts and all(pq.ParquetFile(p).metadata.num_rows <= 1000 for p in parts)
     back = parquet_io.read_inventory(spark, out)
