@@ -52,6 +52,10 @@ def sized(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.sized_inventory(_t(spark, data_dir, "bucket_objects"))
 
 
+def indexed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return li.indexed_objects(sized(spark, data_dir))
+
+
 def build_log_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Index the inventory, save it as Parquet and return the saved index."""
     with run_folder(spark, "log_index", out_dir) as out:
@@ -72,11 +76,11 @@ def top_devices_by_hours(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return li.coverage_by_month(log_index(spark, data_dir), sized(spark, data_dir))
+    return li.coverage_by_month(indexed(spark, data_dir))
 
 
 def log_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return li.log_type_breakdown(log_index(spark, data_dir), sized(spark, data_dir))
+    return li.log_type_breakdown(indexed(spark, data_dir))
 
 
 def unparsed_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,7 +110,7 @@ def storage_class_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_uploads(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    return inv.late_uploads(sized(spark, data_dir), log_index(spark, data_dir), days)
+    return inv.late_uploads(indexed(spark, data_dir), days)
 
 
 def approx_top_devices(spark: SparkSession, data_dir: str, share: float = 0.02) -> DataFrame:
@@ -114,7 +118,7 @@ def approx_top_devices(spark: SparkSession, data_dir: str, share: float = 0.02)
 
 
 def approx_object_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inv.approx_object_size_quantiles(log_index(spark, data_dir), sized(spark, data_dir))
+    return inv.approx_object_size_quantiles(indexed(spark, data_dir))
 
 
 def write_inventory(

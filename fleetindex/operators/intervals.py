@@ -78,6 +78,7 @@ def overlap_join(
     bin_seconds: int = DEFAULT_BIN_SECONDS,
     left_max_seconds: int | None = None,
     right_max_seconds: int | None = None,
+    right_id: str | None = None,
 ) -> DataFrame:
     """Inner join of pairs whose half-open spans overlap and whose keys are equal.
 
@@ -99,6 +100,9 @@ def overlap_join(
     exact. When every row fits the first level (the usual case, or when
     ``*_max_seconds`` says so) this is a single join.
 
+    Right rows equal in ``right_id`` are copies of each other and take part once.
+    They are dropped after the shuffle by keys and bin, which the join needs anyway.
+
     All columns of both sides are returned, plus nothing else; column names
     must not clash.
     """
@@ -117,7 +121,7 @@ def overlap_join(
     def at_level(k: int, left_only: set[int], right_only: set[int]) -> DataFrame:
         lsub = lrows if lv <= left_only else lrows.filter(F.col("_llvl").isin(*left_only))
         rsub = rrows if rv <= right_only else rrows.filter(F.col("_rlvl").isin(*right_only))
-        return _binned_pairs(lsub, rsub, on, left_span, right_span, bin_us * LEVEL_FACTOR ** k)
+        return _binned_pairs(lsub, rsub, on, left_span, right_span, bin_us * LEVEL_FACTOR ** k, right_id)
 
     pieces = []
     for k in sorted(lv | rv):
@@ -128,7 +132,7 @@ def overlap_join(
         if k in rv and lower_l:
             pieces.append(at_level(k, lower_l, {k}))
     if not pieces:
-        return _binned_pairs(lrows, rrows, on, left_span, right_span, bin_us)
+        return _binned_pairs(lrows, rrows, on, left_span, right_span, bin_us, right_id)
     out = pieces[0]
     for p in pieces[1:]:
         out = out.unionByName(p)
@@ -142,12 +146,16 @@ def _binned_pairs(
     left_span: tuple[str, str],
     right_span: tuple[str, str],
     bin_us: int,
+    right_id: str | None,
 ) -> DataFrame:
     """Overlapping pairs found through bins of ``bin_us``, each pair once."""
     ls, le = left_span
     rs, re_ = right_span
     lb = lrows.withColumn("_lbin", _bins(ls, le, bin_us))
     rb = rrows.withColumn("_rbin", _bins(rs, re_, bin_us))
+    if right_id:
+        place = ["_rbin", *[b for _, b in on]]
+        rb = rb.repartition(*place).dropDuplicates([*place, right_id])
     cond = [F.col("_lbin") == F.col("_rbin")]
     cond += [lb[a] == rb[b] for a, b in on]
     cond += [F.col(ls) < F.col(re_), F.col(le) > F.col(rs)]

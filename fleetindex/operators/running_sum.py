@@ -137,3 +137,24 @@ def row_numbers(
         df, keys, order, F.lit(1).cast("bigint"), out, "sum", True, distinct_rows=distinct_rows
     )
     return numbered.withColumn(out, F.col(out).cast("bigint"))
+
+
+def numbers_by_slice(
+    df: DataFrame, keys: Sequence[str], slices: dict[str, Column], order: Sequence[Column], out: str
+) -> DataFrame:
+    """Number each key's distinct rows 1, 2, 3, ... in ``order``, with one shuffle of the rows.
+
+    ``slices`` cuts a key into pieces that follow each other in ``order``, such as hours
+    of time; no piece may outgrow a task. Rows are numbered within their piece, and the
+    sizes of a key's earlier pieces are added. Slices must not be NULL; keys may be.
+    """
+    # Joined as values that are never NULL, so that the rows' own partitioning serves the join.
+    whole = {f"_k{i}": F.struct(F.col(k)) for i, k in enumerate(keys)}
+    place = [*whole, *slices]
+    rows = df.withColumns(whole | slices).repartition(*place).distinct()
+    sizes = rows.groupBy(*place).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*whole).orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(*place, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy(*place).orderBy(*order))
+    numbered = rows.withColumn("_inside", inside).join(before, place)
+    return numbered.withColumn(out, (F.col("_before") + F.col("_inside")).cast("bigint")).select(*df.columns, out)

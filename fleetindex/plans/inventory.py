@@ -63,13 +63,11 @@ def storage_class_breakdown(sized: DataFrame) -> DataFrame:
     ).withColumn("archived", F.coalesce(F.col("storage_class").isin(*ARCHIVE_CLASSES), F.lit(False)))
 
 
-def late_uploads(sized: DataFrame, logs: DataFrame, days: int = 7) -> DataFrame:
-    """Distinct keys whose object arrived more than ``days`` after its start."""
-    starts = logs.select("key", "start_ts").dropDuplicates(["key"])
-    joined = sized.select("key", "last_modified").join(starts, "key")
+def late_uploads(indexed: DataFrame, days: int = 7) -> DataFrame:
+    """Indexed objects that arrived more than ``days`` after their recording started."""
     limit = F.timestamp_add("DAY", F.lit(days), F.col("start_ts"))
     delay = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("last_modified"))
-    return joined.filter(F.col("last_modified") > limit).select(
+    return indexed.filter(F.col("last_modified") > limit).select(
         "key", "start_ts", "last_modified", (delay.cast("double") / F.lit(3.6e9)).alias("delay_hours")
     )
 
@@ -94,19 +92,14 @@ def approx_top_devices(objects: DataFrame, share: float = 0.02) -> DataFrame:
     )
 
 
-def approx_object_size_quantiles(
-    logs: DataFrame, sized: DataFrame, accuracy: int = 10_000
-) -> DataFrame:
+def approx_object_size_quantiles(indexed: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per log type: distinct keys and approximate p50, p90 and p99 object size.
 
     ``percentile_approx`` returns observed values with rank error at most
     1/accuracy of the group size.
     """
-    keyed = logs.select("key", "log_type").dropDuplicates(["key"]).join(
-        sized.select("key", "size_bytes"), "key"
-    )
     q = F.percentile_approx("size_bytes", [0.5, 0.9, 0.99], accuracy)
-    return keyed.groupBy("log_type").agg(F.count(F.lit(1)).alias("n_keys"), q.alias("_q")).select(
+    return indexed.groupBy("log_type").agg(F.count(F.lit(1)).alias("n_keys"), q.alias("_q")).select(
         "log_type",
         "n_keys",
         F.col("_q")[0].cast("bigint").alias("p50"),

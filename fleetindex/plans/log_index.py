@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetindex.functions import keys as K
@@ -105,46 +105,44 @@ def top_devices_by_hours(by_device: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def coverage_by_month(logs: DataFrame, sizes: DataFrame) -> DataFrame:
+def indexed_objects(sizes: DataFrame, lo: str = K.INDEX_FROM, hi: str = K.INDEX_TO) -> DataFrame:
+    """The sized inventory's rows whose key belongs to the index, with its parsed fields.
+
+    ``n_listed`` says how many index rows the key has, so reports on both index rows and
+    stored objects need no join.
+    """
+    return parse_keys(sizes).filter(in_range(F.col("start_ts"), lo, hi))
+
+
+def _listed_minutes(type_label: str | None = None) -> Column:
+    minutes = F.col("log_duration_min") * F.col("n_listed")
+    return F.sum(minutes if type_label is None else F.when(F.col("log_type") == type_label, minutes)).cast("bigint")
+
+
+def coverage_by_month(indexed: DataFrame) -> DataFrame:
     """Recorded hours, devices and stored terabytes per month of log start.
 
-    ``sizes`` is the sized inventory (one row per key). Stored bytes count
-    each distinct key of the month once.
+    Hours count every listing of a key (see ``indexed_objects``), stored bytes each key once.
     """
-    monthly = logs.withColumn("month", month_start("start_ts"))
-    hours = monthly.groupBy("month").agg(
-        F.coalesce(_hours("bag"), F.lit(0.0)).alias("bag_hours"),
-        F.coalesce(_hours("video"), F.lit(0.0)).alias("video_hours"),
+
+    def hours(t: str) -> Column:
+        return F.coalesce(_listed_minutes(t), F.lit(0)).cast("double") / F.lit(60.0)
+
+    return indexed.groupBy(month_start("start_ts").alias("month")).agg(
+        hours("bag").alias("bag_hours"),
+        hours("video").alias("video_hours"),
         F.count_distinct(F.when(F.col("device_id") != "", F.col("device_id"))).alias("n_devices"),
-    )
-    keyed = monthly.select("month", "key").distinct()
-    stored = (
-        keyed.join(sizes.select("key", "size_bytes"), "key", "left")
-        .groupBy("month")
-        .agg((F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("double") / F.lit(1e12)).alias("stored_tb"))
-    )
-    return hours.join(stored, "month").select(
-        "month", "bag_hours", "video_hours", "n_devices", "stored_tb"
+        (F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("double") / F.lit(1e12)).alias("stored_tb"),
     )
 
 
-def log_type_breakdown(logs: DataFrame, sizes: DataFrame) -> DataFrame:
+def log_type_breakdown(indexed: DataFrame) -> DataFrame:
     """Rows, distinct keys, bytes of distinct keys and nominal minutes per type."""
-    rows = logs.groupBy("log_type").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum("log_duration_min").cast("bigint").alias("minutes"),
-    )
-    keyed = (
-        logs.select("log_type", "key").distinct()
-        .join(sizes.select("key", "size_bytes"), "key", "left")
-        .groupBy("log_type")
-        .agg(
-            F.count(F.lit(1)).alias("n_keys"),
-            F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
-        )
-    )
-    return rows.join(keyed, "log_type").select(
-        "log_type", "n_rows", "n_keys", "total_bytes", "minutes"
+    return indexed.groupBy("log_type").agg(
+        F.sum("n_listed").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_keys"),
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
+        _listed_minutes().alias("minutes"),
     )
 
 

@@ -43,7 +43,6 @@ def match_trip_logs(
     """
     files = (
         logs.filter(F.col("end_ts").isNotNull() & (F.col("device_id") != ""))
-        .dropDuplicates(["key"])
         .select(
             F.col("device_id").alias("log_device_id"), "key", "log_type", "log_duration_min",
             F.col("start_ts").alias("log_start_ts"), F.col("end_ts").alias("log_end_ts"),
@@ -56,7 +55,7 @@ def match_trip_logs(
     pairs = overlap_join(
         trips, files, [("device_id", "log_device_id")],
         ("trip_start_ts", "trip_end_ts"), ("log_start_ts", "log_end_ts"), bin_seconds,
-        right_max_seconds=log_max_seconds,
+        right_max_seconds=log_max_seconds, right_id="key",
     )
     return pairs.select(*MATCH_COLUMNS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetindex.functions.geo import haversine_m
 from fleetindex.functions.timecols import epoch_micros, from_epoch_seconds, seconds_between
 from fleetindex.operators.nearest import nearest, nearest_within
-from fleetindex.operators.running_sum import row_numbers
+from fleetindex.operators.running_sum import numbers_by_slice, row_numbers
 from fleetindex.plans.matching import MATCHES_CTE
 
 MESSAGE_COLUMNS = ["trip_id", "topic", "seq", "ts", "lat", "lon", "accel", "kind"]
@@ -130,18 +130,29 @@ def chunk_messages(messages: DataFrame, seconds: int = 60) -> DataFrame:
     )
 
 
+#: Messages without a time are numbered in pieces of this many sequence numbers.
+UNTIMED_PIECE = 100_000
+
+
 def merge_timeline(redacted: DataFrame) -> DataFrame:
     """All of a trip's messages, exact repeats removed, numbered in time order.
 
-    After repeats are removed the order is total, and positions are running
-    counts over range-partitioned rows, so even a trip holding a large share
-    of all messages is numbered by many tasks.
+    After repeats are removed the order is total. A trip is numbered hour by hour, and
+    its messages without a time by topic and stretches of ``seq``, so that many tasks
+    share a trip that holds a large part of all messages.
     """
     order = [
         F.col(c).asc_nulls_last() for c in ("ts", "topic", "seq", "lat", "lon", "accel", "kind")
     ]
-    # The order names every column, so repeats are dropped inside the range shuffle.
-    numbered = row_numbers(redacted, ["trip_id"], order, "position", distinct_rows=True)
+    last, untimed = F.lit((1 << 63) - 1), F.col("ts").isNull()
+    hour = F.floor(epoch_micros("ts") / F.lit(3_600_000_000)).cast("bigint")
+    slices = {
+        "_hour": F.coalesce(hour, last),
+        "_no_topic": untimed & F.col("topic").isNull(),
+        "_topic": F.when(untimed, F.coalesce("topic", F.lit(""))).otherwise(F.lit("")),
+        "_piece": F.when(untimed, F.coalesce(F.floor(F.col("seq") / F.lit(UNTIMED_PIECE)), last)).otherwise(F.lit(0)),
+    }
+    numbered = numbers_by_slice(redacted, ["trip_id"], slices, order, "position")
     return numbered.select("trip_id", "position", "topic", "seq", "ts", "lat", "lon", "accel", "kind")
 
 

@@ -39,3 +39,26 @@ def test_interval_joins_are_binned_equi_joins(spark, sf001, name):
     joins = [line for line in plan.splitlines() if "HashJoin" in line or "SortMergeJoin" in line]
     assert len(joins) == 1
     assert "_lbin" in joins[0] and "_rbin" in joins[0]
+
+
+def count_nodes(df, name: str) -> int:
+    """Nodes of a kind in the plan, those of shared exchanges once."""
+    return sum(line.lstrip(" :+-").startswith(name) for line in plan_text(df).splitlines())
+
+
+@pytest.mark.parametrize(
+    "name,scans,exchanges",
+    [
+        # One shuffle by key, one by group; distinct devices take one more.
+        ("coverage_by_month", 1, 3),
+        ("log_type_breakdown", 1, 2),
+        ("approx_object_size_quantiles", 1, 2),
+        ("late_uploads", 1, 1),
+        # Trip versions by trip, then both sides of the join by device and bin.
+        ("match_trip_logs", 2, 3),
+    ],
+)
+def test_tables_are_read_and_shuffled_once(spark, sf001, name, scans, exchanges):
+    df = getattr(jobs, name)(spark, sf001)
+    assert count_nodes(df, "FileScan parquet") == scans
+    assert count_nodes(df, "Exchange") <= exchanges
