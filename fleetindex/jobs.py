@@ -27,6 +27,7 @@ from fleetindex.plans import telemetry as tm
 from fleetindex.plans import trips as tr
 from fleetindex.session import configure, job_dir
 from fleetindex.sources import csv_export, parquet_io, sql_file
+from fleetindex.sources.kept_tables import append_new, merge_rows
 from fleetindex.sources.run_folders import run_folder
 from fleetindex.sources.tables import read_table
 
@@ -133,12 +134,17 @@ def write_inventory(
 # --- trips -------------------------------------------------------------------------
 
 
-def current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.current_trips(_t(spark, data_dir, "pilot_trips"))
 
 
+def current_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the folder's trip versions into the trips table kept in ``out_dir``; the table."""
+    return merge_rows(spark, "current_trips", _t(spark, data_dir, "pilot_trips"), tr.current_trips, out_dir)
+
+
 def settled_long_trips(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
-    return tr.settled_long_trips(current_trips(spark, data_dir), as_of)
+    return tr.settled_long_trips(trips(spark, data_dir), as_of)
 
 
 def select_trips(
@@ -151,7 +157,7 @@ def select_trips(
 ) -> DataFrame:
     """The export page of settled trips; also written as a single CSV file."""
     with run_folder(spark, "trip_page", out_dir) as out:
-        parquet_io.write_table(tr.select_trips(current_trips(spark, data_dir), as_of, offset, limit), f"{out}/table")
+        parquet_io.write_table(tr.select_trips(trips(spark, data_dir), as_of, offset, limit), f"{out}/table")
         page = spark.read.parquet(f"{out}/table")
         csv_export.export_csv(page, f"{out}/csv", single_file=True)
         return page
@@ -160,7 +166,7 @@ def select_trips(
 def trip_quarantine(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Trips unusable for matching, with reasons; saved as a quarantine table."""
     with run_folder(spark, "trip_quarantine", out_dir) as out:
-        parquet_io.write_table(tr.trip_quarantine(current_trips(spark, data_dir), as_of), out)
+        parquet_io.write_table(tr.trip_quarantine(trips(spark, data_dir), as_of), out)
         return spark.read.parquet(out)
 
 
@@ -169,11 +175,11 @@ def pilot_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.device_daily_trips(current_trips(spark, data_dir))
+    return tr.device_daily_trips(trips(spark, data_dir))
 
 
 def trip_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tr.trip_overlaps(current_trips(spark, data_dir))
+    return tr.trip_overlaps(trips(spark, data_dir))
 
 
 def approx_trip_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +265,7 @@ def device_recording_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.device_first_last_seen(log_index(spark, data_dir), current_trips(spark, data_dir))
+    return mt.device_first_last_seen(log_index(spark, data_dir), trips(spark, data_dir))
 
 
 # --- incidents and listing journal -------------------------------------------------
@@ -375,12 +381,21 @@ def estimate_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.estimate_costs(_manifest(spark, data_dir), sized(spark, data_dir), assign_bundles(spark, data_dir))
 
 
-def upload_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bd.upload_status(_t(spark, data_dir, "upload_receipts"))
+def upload_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the folder's receipts to the ledger kept in ``out_dir``; the status of every key in it.
+
+    The status is saved beside the ledger, where ``uploaded`` tags the keys that are done.
+    """
+    ledger = append_new(spark, "upload_receipts", _t(spark, data_dir, "upload_receipts"), out_dir)
+    with run_folder(spark, "upload_status", out_dir) as out:
+        parquet_io.write_table(bd.upload_status(ledger), out)
+        return spark.read.parquet(out)
 
 
 def pending_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bd.pending_uploads(_manifest(spark, data_dir), upload_status(spark, data_dir), sized(spark, data_dir))
+    return bd.pending_uploads(
+        _manifest(spark, data_dir), bd.upload_status(_t(spark, data_dir, "upload_receipts")), sized(spark, data_dir)
+    )
 
 
 # --- whole stages ----------------------------------------------------------------------

@@ -32,14 +32,19 @@ def run_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> Ite
     run.coalesce(1).write.mode("append").parquet(f"{root}/_runs")
 
 
-def latest_run(spark: SparkSession, job: str, out_dir: str) -> str | None:
-    """The folder of the last run of ``job`` that succeeded in ``out_dir``, if any."""
+def runs_of(spark: SparkSession, job: str, out_dir: str) -> list[str]:
+    """The folders of all runs of ``job`` that succeeded in ``out_dir``, oldest first."""
     root = out_dir.rstrip("/")
     try:
         runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{root}/_runs")
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return []
         raise
-    last = runs.filter(runs.job == job).orderBy("finished_at", ascending=False).first()
-    return f"{root}/{last['folder']}" if last else None
+    rows = runs.filter(runs.job == job).orderBy("finished_at").collect()
+    return [f"{root}/{r['folder']}" for r in rows]
+
+
+def latest_run(spark: SparkSession, job: str, out_dir: str) -> str | None:
+    """The folder of the last run of ``job`` that succeeded in ``out_dir``, if any."""
+    return next(reversed(runs_of(spark, job, out_dir)), None)

@@ -10,6 +10,8 @@ from fleetindex import schemas
 from fleetindex.operators.latest import latest_by_key
 from fleetindex.plans import log_index as li
 from fleetindex.plans.trips import TRIP_COLUMNS
+from fleetindex.sources.kept_tables import merge_rows
+from fleetindex.sources.run_folders import latest_run
 from fleetindex.streaming.common import read_stream, run_available, use_rocksdb_state
 
 
@@ -106,7 +108,8 @@ def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 def _keyed_updates(
     batch: DataFrame, batch_id: int, updates_dir: str
 ) -> None:
-    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(updates_dir)
+    tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    tagged.write.mode("append").partitionBy("batch_id").parquet(updates_dir)
 
 
 def streaming_upload_status(
@@ -126,8 +129,8 @@ def streaming_upload_status(
     feeds the best receipt so far (greatest time, 'uploaded' first at equal
     times, then the greater status and bundle). The state per key is thus
     one row, and a receipt arriving late never overrides a newer one. Each
-    batch appends the updated keys' rows to ``updates_dir``; the current
-    table is the last update of every key.
+    batch appends the updated keys' rows to ``updates_dir``, from where they
+    are merged into the table of all keys at the end of the run.
     """
     use_rocksdb_state(spark)
 
@@ -162,15 +165,28 @@ def streaming_upload_status(
         .foreachBatch(lambda b, i: _keyed_updates(b, i, updates_dir))
     )
     run_available(writer, max_batches)
-    return current_from_updates(
-        spark.read.parquet(updates_dir), ["key"],
-        ["status", "bundle_id", "recorded_at", "n_attempts", "uploaded"],
-    )
+    values = ["status", "bundle_id", "recorded_at", "n_attempts", "uploaded"]
+    return merge_updates(spark, updates_dir, ["key"], values)
+
+
+def merge_updates(spark: SparkSession, updates_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The keyed table after merging in what the stream emitted since the last merge.
+
+    Each version of the table lies below ``_table``, beside the updates. Its greatest
+    ``batch_id`` tells which batches it holds. That batch is read again, as a run may have
+    stopped within it; older ones aren't.
+    """
+    kept_dir, columns = f"{updates_dir}/_table", [*keys, *values, "batch_id"]
+    updates = spark.read.parquet(updates_dir).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    last = latest_run(spark, "table", kept_dir)
+    if last:
+        merged_to = spark.read.parquet(last).agg(F.max("batch_id")).first()[0]
+        updates = updates.filter(F.col("batch_id") >= F.lit(-1 if merged_to is None else merged_to))
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, keys, [F.col("batch_id")], [*values, "batch_id"]).select(*columns)
 
-def current_from_updates(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The last emitted row of every key in an append-only update log."""
-    return latest_by_key(updates, keys, [F.col("batch_id")], values).select(*keys, *values)
+    return merge_rows(spark, "table", updates.select(*columns), newest, kept_dir).select(*keys, *values)
 
 
 def streaming_trip_upsert(
@@ -205,4 +221,4 @@ def streaming_trip_upsert(
         .foreachBatch(lambda b, i: _keyed_updates(b, i, updates_dir))
     )
     run_available(writer, max_batches)
-    return current_from_updates(spark.read.parquet(updates_dir), ["trip_id"], values)
+    return merge_updates(spark, updates_dir, ["trip_id"], values)
