@@ -140,7 +140,9 @@ def trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the folder's trip versions into the trips table kept in ``out_dir``; the table."""
-    return merge_rows(spark, "current_trips", _t(spark, data_dir, "pilot_trips"), tr.current_trips, out_dir)
+    return merge_rows(
+        spark, "current_trips", _t(spark, data_dir, "pilot_trips").select(tr.TRIP_COLUMNS), tr.current_trips, out_dir
+    )
 
 
 def settled_long_trips(spark: SparkSession, data_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
@@ -445,7 +447,7 @@ def run_sql_file(
     single_file: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Run a SQL file over every table of the folder; save the result as CSV.
+    """Run a SQL file over every table of the folder and ``current_trips``; save the result as CSV.
 
     The CSV is written as parts in parallel; ``single_file`` makes it one file, for
     results known to be small, such as a page of trips.
@@ -453,6 +455,7 @@ def run_sql_file(
     from fleetindex import schemas
 
     tables = {name: _t(spark, data_dir, name) for name in schemas.TABLES}
+    tables["current_trips"] = trips(spark, data_dir)
     result = sql_file.run_sql_file(spark, path, tables, {"as_of": as_of})
     with run_folder(spark, "sql_result", out_dir) as out:
         parquet_io.write_table(result, f"{out}/table")
