@@ -13,7 +13,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetindex.plans import archive_progress as ap
 from fleetindex.plans import bundles as bd
 from fleetindex.plans import imu_model as imu
 from fleetindex.plans import incidents as inc
@@ -380,7 +382,9 @@ def _manifest(spark: SparkSession, data_dir: str, bucket: str = ARCHIVE_BUCKET)
 
 
 def estimate_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bd.estimate_costs(_manifest(spark, data_dir), sized(spark, data_dir), assign_bundles(spark, data_dir))
+    matches, kept = _matches_and_kept(spark, data_dir)
+    manifest = mt.restore_manifest(matches, kept, ARCHIVE_BUCKET)
+    return bd.estimate_costs(manifest, sized(spark, data_dir), bd.assign_bundles(kept))
 
 
 def upload_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -400,6 +404,83 @@ def pending_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# --- progress towards the archive ------------------------------------------------------
+
+
+def _state(
+    spark: SparkSession, objects: DataFrame, versions: DataFrame, incidents: DataFrame, as_of: str
+) -> tuple[DataFrame, DataFrame]:
+    """Matches, saved once, and the kept trips derived from them."""
+    settled = tr.settled_long_trips(tr.current_trips(versions), as_of)
+    path = f"{job_dir(spark, 'matches')}/table"
+    parquet_io.write_table(mt.match_trip_logs(settled, li.build_log_index(objects)), path)
+    matches = spark.read.parquet(path)
+    unified = mt.unified_trips(settled, mt.trip_metadata(matches, inv.sized_inventory(objects)))
+    return matches, mt.drop_incident_trips(unified, incidents)
+
+
+def _matches_and_kept(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    tables = [_t(spark, data_dir, t) for t in ("bucket_objects", "pilot_trips", "incidents")]
+    return _state(spark, *tables, SNAPSHOT_AS_OF)
+
+
+def bundle_restore_plan(
+    spark: SparkSession, data_dir: str, target_bytes: int = bd.TARGET_BYTES, bucket: str = ARCHIVE_BUCKET, out_dir: str | None = None
+) -> DataFrame:
+    """What each planned bundle needs restored; its archived keys are written as its own manifest."""
+    matches, kept = _matches_and_kept(spark, data_dir)
+    with run_folder(spark, "restore_plan", out_dir) as out:
+        parquet_io.write_table(bd.assign_bundles(kept, target_bytes), f"{out}/bundles")
+        bundles = spark.read.parquet(f"{out}/bundles")
+        parquet_io.write_table(ap.files_of_bundles(bundles, matches, sized(spark, data_dir)), f"{out}/files")
+        files = spark.read.parquet(f"{out}/files")
+        csv_export.write_bundle_manifests(files.filter("archived"), bucket, f"{out}/manifests")
+        return ap.bundle_restore_plan(bundles, files)
+
+
+def recall_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    matches, kept = _matches_and_kept(spark, data_dir)
+    manifest = mt.restore_manifest(matches, kept, ARCHIVE_BUCKET)
+    return ap.recall_uploads(_t(spark, data_dir, "upload_receipts"), manifest, matches, sized(spark, data_dir))
+
+
+def trip_archive_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stage of every current trip; saved as a table with one row per trip."""
+    current = trips(spark, data_dir)
+    status = ap.trip_archive_status(
+        current,
+        tr.trip_quarantine(current, SNAPSHOT_AS_OF),
+        _t(spark, data_dir, "incidents"),
+        match_trip_logs(spark, data_dir),
+        bd.upload_status(_t(spark, data_dir, "upload_receipts")),
+        sized(spark, data_dir),
+    )
+    with run_folder(spark, "trip_archive_status", out_dir) as out:
+        parquet_io.write_table(status, out)
+        return spark.read.parquet(out)
+
+
+def refresh_catalog(
+    spark: SparkSession, data_dir: str, since: str = "2025-11-01 00:00:00", bucket: str = ARCHIVE_BUCKET, out_dir: str | None = None
+) -> DataFrame:
+    """Trips whose catalog entry changed after ``since``.
+
+    Saves the new catalog, and a manifest of the files that were not needed before.
+    """
+    clocks = {"bucket_objects": "last_modified", "pilot_trips": "updated_at", "incidents": "reported_at"}
+    tables = {name: _t(spark, data_dir, name) for name in clocks}
+    then = F.lit(since).cast("timestamp_ntz")
+    old_matches, old = _state(spark, *[tables[t].filter(F.col(c) <= then) for t, c in clocks.items()], since)
+    new_matches, new = _state(spark, *tables.values(), SNAPSHOT_AS_OF)
+    with run_folder(spark, "refreshed_catalog", out_dir) as out:
+        parquet_io.write_table(new, f"{out}/kept_trips")
+        needed = mt.restore_manifest(new_matches, new, bucket)
+        added = needed.join(mt.restore_manifest(old_matches, old, bucket), "key", "left_anti")
+        csv_export.write_manifest(added, f"{out}/manifest_csv")
+        parquet_io.write_table(ap.catalog_changes(old, spark.read.parquet(f"{out}/kept_trips")), f"{out}/changes")
+        return spark.read.parquet(f"{out}/changes")
+
+
 # --- whole stages ----------------------------------------------------------------------
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetindex.functions.keys import percent_encode
 from fleetindex.functions.timecols import epoch_micros
 
 
@@ -53,3 +54,9 @@ def export_csv(
 def write_manifest(manifest: DataFrame, path: str) -> None:
     """Headerless two-column ``bucket,encoded_key`` CSV, as batch restore tools read it."""
     export_csv(manifest.select("bucket", "encoded_key"), path, header=False)
+
+
+def write_bundle_manifests(files: DataFrame, bucket: str, path: str) -> None:
+    """One headerless manifest folder per bundle: ``bundle_id=N`` with bucket and encoded key."""
+    rows = files.select("bundle_id", F.lit(bucket).alias("bucket"), percent_encode("key").alias("key"))
+    rows.repartitionByRange("bundle_id", "key").write.partitionBy("bundle_id").csv(path, header=False)

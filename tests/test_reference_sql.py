@@ -3,6 +3,7 @@
 import pytest
 
 from fleetindex import jobs
+from fleetindex.plans import archive_progress as ap
 from fleetindex.plans import bundles as bd
 from fleetindex.plans import incidents as inc
 from fleetindex.plans import inventory as inv
@@ -73,6 +74,9 @@ CASES.update({
     "estimate_costs": (jobs.estimate_costs, bd.ESTIMATE_COSTS_SQL),
     "upload_status": (jobs.upload_status, bd.UPLOAD_STATUS_SQL),
     "pending_uploads": (jobs.pending_uploads, bd.PENDING_UPLOADS_SQL),
+    "bundle_restore_plan": (jobs.bundle_restore_plan, ap.BUNDLE_RESTORE_PLAN_SQL),
+    "recall_uploads": (jobs.recall_uploads, ap.RECALL_UPLOADS_SQL),
+    "trip_archive_status": (jobs.trip_archive_status, ap.TRIP_ARCHIVE_STATUS_SQL),
     "index_to_manifest": (jobs.index_to_manifest, mt.RESTORE_MANIFEST_SQL),
 })
 
