@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from fleetindex.functions.geo import EARTH_RADIUS_M, haversine_m
 from fleetindex.session import shared_root
 
-NEAREST_LEVELS_M = (100.0, 3_200.0, 102_400.0, 2.0 * EARTH_RADIUS_M + 1.0)
+# Cells grow fourfold from a level to the next, up to the size of the Earth, so a point is
+# compared with few targets much farther away than its nearest one.
+NEAREST_LEVELS_M = tuple(100.0 * 4**k for k in range(10))
 
 
 def _xyz(lat: Column, lon: Column) -> list[Column]:

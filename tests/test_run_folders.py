@@ -42,10 +42,15 @@ def test_failed_run_is_not_the_latest(spark, scratch_dir):
 
 
 def test_trip_worker_goes_on_in_its_folder(spark, sf001, scratch_dir):
+    def finished():
+        return sorted(spark.read.parquet(f"{scratch_dir}/_finished").collect())
+
     once = jobs.trip_worker_job(spark, sf001, out_dir=scratch_dir)
+    recorded = finished()
     again = jobs.trip_worker_job(spark, sf001, out_dir=scratch_dir)
     assert once.count() > 0 and same(once, again)
-    assert spark.read.parquet(f"{scratch_dir}/_finished").filter("batch >= 0").count() == 8
+    # The second run found every batch done and recorded nothing new.
+    assert recorded and finished() == recorded
 
 
 def test_trip_page_is_one_csv_with_the_rows_of_the_table(spark, sf001, scratch_dir):
