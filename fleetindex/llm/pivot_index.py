@@ -1,9 +1,11 @@
 """Links between near-equal vectors, found through a pivot-permutation index.
 
 A vector is described by its nearest pivots, in order; pivots are a sample of the
-vectors. Each pivot has an inverted list of the vectors that name it. Two vectors are
-compared when their descriptions share at least ``SHARED`` pivots, in the list of the
-first pivot they share, and linked when their cosine in double precision is high enough.
+vectors, thinned so that a group of near-copies holds one of them at most and all its
+members name the same. Each pivot has an inverted list of the vectors that name it.
+Those nearest to it are at home there and are compared with the whole list: two vectors
+meet when one names the other's nearest pivot. They are linked when their cosine in
+double precision is high enough.
 
 Equal vectors are folded into one first. Long lists are cut into blocks that are
 compared pairwise in separate tasks, which return counts and local components, never
@@ -26,9 +28,8 @@ from fleetindex.operators.components import connected_components
 #: Pivots grow with the square root of the number of vectors, up to this bound, so
 #: that they fit into every executor.
 MOST_PIVOTS = 16_384
-#: Pivots that describe a vector, and how many two vectors must share.
-NEAREST = 5
-SHARED = 2
+#: Pivots that describe a vector.
+NEAREST = 8
 #: Vectors of one list compared in one task are at most about twice this many.
 BLOCK = 1024
 
@@ -47,6 +48,20 @@ def unit_rows(column: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def apart(rows: np.ndarray, least: float) -> np.ndarray:
+    """Those of ``rows`` that have a cosine below ``least`` with all kept before them."""
+    kept = rows[:0]
+    for at in range(0, len(rows), BLOCK):
+        part = rows[at : at + BLOCK]
+        part = part[(part @ kept.T).max(axis=1, initial=-1) < least]
+        near, stays = part @ part.T >= least, np.ones(len(part), dtype=bool)
+        for i in range(len(part)):
+            if stays[i]:
+                stays[i + 1 :] &= ~near[i, i + 1 :]
+        kept = np.concatenate([kept, part[stays]])
+    return kept
+
+
 def compare_blocks(table: pa.Table, least: float) -> pa.Table:
     """Count links and find local components within one block or between two.
 
@@ -60,15 +75,12 @@ def compare_blocks(table: pa.Table, least: float) -> pa.Table:
     pivots = table.column("pivots").chunk(0).flatten().to_numpy().reshape(len(ids), -1)
     left, right = np.flatnonzero(side == a), np.flatnonzero(side == b)
 
-    shared = np.zeros((len(left), len(right)), dtype=np.int8)
-    first = np.ones(shared.shape, dtype=bool)
+    # Two vectors with different homes may meet in both; the first of these counts them.
+    home = pivots[right, 0]
+    twice = np.zeros((len(left), len(right)), dtype=bool)
     for i in range(pivots.shape[1]):
-        for j in range(pivots.shape[1]):
-            same = pivots[left, i, None] == pivots[None, right, j]
-            shared += same
-            first &= ~(same & (pivots[None, right, j] < pivot))
-    linked = first & (shared >= min(SHARED, pivots.shape[1]))
-    linked &= rows[left] @ rows[right].T >= least
+        twice |= pivots[left, i, None] == home
+    linked = ~(twice & (home < pivot)) & (rows[left] @ rows[right].T >= least)
     if a == b:
         np.fill_diagonal(linked, False)
 
@@ -118,7 +130,9 @@ def link_vectors(
 
     n_pivots = min(MOST_PIVOTS, math.ceil(math.sqrt(count)))
     drawn = unique.orderBy(F.xxhash64("id", F.lit("pivot")), "id").limit(n_pivots).select("vector").toArrow()
-    pivots = spark.sparkContext.broadcast(unit_rows(drawn.column("vector").combine_chunks()))
+    # Twice the angle of a link: the members of a group around one centre are no further apart.
+    spread = 2 * least**2 - 1
+    pivots = spark.sparkContext.broadcast(apart(unit_rows(drawn.column("vector").combine_chunks()), spread))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         k = min(NEAREST, len(pivots.value))
@@ -136,15 +150,27 @@ def link_vectors(
         .mapInArrow(describe, "id bigint, copies bigint, vector array<double>, pivots array<int>")
         .checkpoint()
     )
-    listed = described.withColumn("pivot", F.explode("pivots"))
-    blocks = listed.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    side = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    listed = described.withColumn("pivot", F.explode("pivots")).withColumn(
+        "at_home", F.col("pivot") == F.get("pivots", F.lit(0))
+    )
+    # Blocks of those at home come first; each meets all blocks, the others only these.
+    blocks = (
+        listed.groupBy("pivot")
+        .agg(
+            F.ceil(F.count_if("at_home") / BLOCK).cast("int").alias("homes"),
+            F.ceil(F.count_if(~F.col("at_home")) / BLOCK).cast("int").alias("guests"),
+        )
+        .filter("homes > 0")
+    )
+    hashed = F.xxhash64("id")
+    side = F.when(F.col("at_home"), F.pmod(hashed, "homes")).otherwise(F.col("homes") + F.pmod(hashed, "guests"))
+    met = F.when(F.col("at_home"), F.col("homes") + F.col("guests")).otherwise(F.col("homes"))
     dealt = (
         listed.join(blocks, "pivot")
-        .withColumn("side", side)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("side", side.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
         .withColumns({"a": F.least("side", "other"), "b": F.greatest("side", "other")})
-        .drop("other", "blocks")
+        .drop("other", "homes", "guests", "at_home")
     )
     found = (
         dealt.groupBy("pivot", "a", "b")

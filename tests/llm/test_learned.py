@@ -49,6 +49,21 @@ def test_links_equal_brute_force(spark, block, monkeypatch):
     assert pivot_index.link_vectors(df.limit(0)).count() == 0
 
 
+def test_links_within_large_groups_of_near_copies(spark):
+    rng = np.random.default_rng(6)
+    of = np.repeat([0, 1, 2], [3000, 1500, 500])
+    noise = rng.normal(size=(len(of), 64)) * rng.uniform(0.1, 0.24, size=(len(of), 1))
+    rows = np.concatenate([rng.normal(size=(3, 64))[of] + noise, rng.normal(size=(4000, 64))])
+    df = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id bigint, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in pivot_index.link_vectors(df).collect()}
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert want.sum() > 5_000_000 and all(got[i] <= n for i, n in enumerate(want))
+    for group in range(3):
+        members = np.flatnonzero(of == group)
+        assert sum(got[i] for i in members.tolist()) >= 0.97 * want[members].sum()
+
+
 def test_embedding_links_of_the_table(spark, sf001):
     rows = spark.read.parquet(os.path.join(sf001, "embeddings.parquet")).select("vec_id", "embedding").collect()
     want = brute_force([r[0] for r in rows], [r[1] for r in rows], 0.95)
