@@ -1,22 +1,24 @@
 """Interleaving sources so that every stretch of the output has the target mix.
 
-Each source is dealt out in blocks of rows. With a share of p blocks in a period of P,
-its block i may not come before slot floor(i * P / p) and must come before slot
-ceil((i + 1) * P / p). Giving each slot to the released block with the earliest
-deadline meets all of them (proportionate fairness), so that after any number of
-slots a source is less than one block from its target. The pattern of one period is
-worked out once and repeated. Only SQL functions are used.
+Each source is dealt out in blocks of rows. With a share w of the slots, its block i may
+not come before slot floor(i / w) and must come before slot ceil((i + 1) / w). Giving
+each slot to the released block with the earliest deadline meets all of them
+(proportionate fairness), so that after any number of slots a source is less than one
+block from its target. Shares are exact fractions, so no error adds up. Slots are dealt
+on the driver, which sees one number per block, never rows; the rest is SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+import heapq
+import math
+from array import array
+from fractions import Fraction
 
-from fleetindex.llm.inputs import let
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-#: Slots in which the weights are expressed; finer shares are rounded.
-PERIOD = 1000
 #: Rows of a source that stay together.
 BLOCK_ROWS = 32
 #: A source's rows are numbered in so many slices, however large it is.
@@ -30,53 +32,46 @@ def tempered_weights(docs: DataFrame, source_col: str = "source", power: float =
     return docs.groupBy(source).agg(F.pow(F.count(F.lit(1)), F.lit(power)).alias("weight"))
 
 
-def earliest_deadline_first(parts: Column, period: Column) -> Column:
-    """The source number of each slot of one period, for an array of whole shares."""
-
-    def step(s: Column, slot: Column) -> Column:
-        waiting = F.zip_with(parts, s["done"], lambda p, done: F.struct(p.alias("p"), done.alias("done")))
-        released = F.filter(
-            F.transform(
-                waiting,
-                lambda w, i: F.struct(
-                    F.ceil((w["done"] + 1) * period / w["p"]).alias("deadline"),
-                    i.alias("i"),
-                    ((w["done"] < w["p"]) & (F.floor(w["done"] * period / w["p"]) <= slot)).alias("ready"),
-                ),
-            ),
-            lambda x: x["ready"],
-        )
-        return let(
-            F.array_min(released)["i"],
-            lambda chosen: F.struct(
-                F.transform(s["done"], lambda done, i: done + (i == chosen).cast("int")).alias("done"),
-                F.concat(s["order"], F.array(chosen)).alias("order"),
-            ),
-        )
-
-    begin = F.struct(
-        F.transform(parts, lambda p: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order")
-    )
-    return F.aggregate(F.sequence(F.lit(0).cast("bigint"), period - 1), begin, step, lambda s: s["order"])
-
-
-def mixing_pattern(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """Per source: ``source``, ``period`` and ``slots``, its slots within a period.
-
-    ``weights`` has one row per source. A weight too small for one slot, zero or
-    missing gets one slot.
-    """
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
-    parts = weights.select("source", F.greatest(F.lit(1), F.round(share * period).cast("int")).alias("parts"))
-    listed = parts.agg(
-        F.array_sort(F.collect_list(F.struct("source", "parts"))).alias("sources"), F.sum("parts").alias("period")
-    ).filter("period > 0")
-    order = earliest_deadline_first(F.col("sources.parts"), F.col("period"))
-    slots = listed.select("sources", "period", F.posexplode(order).alias("slot", "i"))
-    return slots.groupBy(F.get("sources", F.col("i"))["source"].alias("source")).agg(
-        F.array_sort(F.collect_list("slot")).alias("slots"),
-        F.first("period").alias("period"),
-    )
+def exact_parts(weights: list[float | None]) -> list[int]:
+    """Whole numbers in the exact proportion of the weights. One that is missing or
+    not a positive number counts as the smallest of the others."""
+    good = [Fraction(w) if w is not None and math.isfinite(w) and w > 0 else None for w in weights]
+    least = min((w for w in good if w), default=Fraction(1))
+    shares = [w or least for w in good]
+    whole = math.lcm(*(w.denominator for w in shares))
+    return [int(w * whole) for w in shares]
+
+
+def earliest_deadline_first(parts: list[int], blocks: list[int]) -> list[array]:
+    """The slots of each source's blocks, in order, for shares in whole ``parts``."""
+    total, slots = sum(parts), [array("q") for _ in parts]
+    waiting, ready, slot = [(0, i) for i, n in enumerate(blocks) if n], [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            i = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * total // parts[i]), i))
+        i = heapq.heappop(ready)[1]
+        slots[i].append(slot)
+        slot += 1
+        if len(slots[i]) < blocks[i]:
+            heapq.heappush(waiting, (len(slots[i]) * total // parts[i], i))
+    return slots
+
+
+def dealt_blocks(weights: DataFrame, rows: DataFrame, block_rows: int) -> DataFrame:
+    """``_source``, ``_block`` and ``_slot`` of every block, for ``source, weight`` and
+    ``source, n``, the number of its rows."""
+    found = sorted(rows.join(weights, "source", "left").select("source", "weight", "n").collect())
+    parts = exact_parts([r["weight"] for r in found])
+    slots = earliest_deadline_first(parts, [-(-r["n"] // block_rows) for r in found])
+    names = pa.array([r["source"] for r in found], pa.string())
+    of = pa.array([i for i, s in enumerate(slots) for _ in range(len(s))], pa.int32())
+    block = pa.array([k for s in slots for k in range(len(s))], pa.int64())
+    slot = pa.array([x for s in slots for x in s], pa.int64())
+    table = pa.table({"_source": names.take(of), "_block": block, "_slot": slot})
+    return weights.sparkSession.createDataFrame(table, "_source string, _block bigint, _slot bigint")
 
 
 def mix_sources(
@@ -96,29 +91,29 @@ def mix_sources(
     ids have neighbouring positions.
     """
     source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
-    present = docs.select(source.alias("source")).distinct()
-    given = tempered_weights(docs, source_col) if weights is None else present.join(weights, "source", "left")
-    pattern = mixing_pattern(given).select(
-        F.col("source").alias("_mix_source"), F.col("slots").alias("_mix_slots"), F.col("period").alias("_mix_period")
-    )
+    given = tempered_weights(docs, source_col) if weights is None else weights
     order = F.xxhash64(F.col(id_col), F.lit("mix"))
     dealt = docs.withColumns({"_mix_key": source, "_mix_hash": order}).withColumn(
         "_mix_slice", F.shiftrightunsigned("_mix_hash", 52)
     )
+    sizes = docs.groupBy(source.alias("_of"), F.shiftrightunsigned(order, 52).alias("_slice")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    blocks = dealt_blocks(given, sizes.groupBy(F.col("_of").alias("source")).agg(F.sum("_n").alias("n")), block_rows)
     ahead = Window.partitionBy("_of").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    first, last = F.floor(F.col("_before") / block_rows), F.floor((F.col("_before") + F.col("_n") - 1) / block_rows)
     before = (
-        docs.groupBy(source.alias("_of"), F.shiftrightunsigned(order, 52).alias("_slice"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select("_of", "_slice", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_before"))
-        .join(pattern, F.col("_of") == F.col("_mix_source"))
+        sizes.withColumn("_before", F.coalesce(F.sum("_n").over(ahead), F.lit(0)))
+        .withColumn("_block", F.explode(F.sequence(first, last)))
+        .join(blocks.withColumnRenamed("_source", "_of"), ["_of", "_block"])
+        .groupBy("_of", "_slice")
+        .agg(F.first("_before").alias("_before"), F.array_sort(F.collect_list("_slot")).alias("_slots"))
     )
     in_slice = Window.partitionBy("_mix_key", "_mix_slice").orderBy("_mix_hash", id_col)
     numbered = dealt.withColumn("_mix_row", F.row_number().over(in_slice)).join(
         before, (F.col("_mix_key") == F.col("_of")) & (F.col("_mix_slice") == F.col("_slice"))
     )
     row = F.col("_before") + F.col("_mix_row") - 1
-    block = F.floor(row / block_rows)
-    share = F.size("_mix_slots")
-    slot = F.floor(block / share) * F.col("_mix_period") + F.get("_mix_slots", (block % share).cast("int"))
-    position = (slot * block_rows + row % block_rows).cast("bigint")
+    inner = F.floor(row / block_rows) - F.floor(F.col("_before") / block_rows)
+    position = (F.get("_slots", inner.cast("int")) * block_rows + row % block_rows).cast("bigint")
     return numbered.select(*[c for c in docs.columns if c != position_col], position.alias(position_col))

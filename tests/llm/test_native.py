@@ -102,17 +102,29 @@ def test_mix_stays_within_a_block_of_the_target(spark):
     )
     got = sorted((r["position"], r["source"] or "") for r in out.collect())
     assert len(got) == len(rows) == len({p for p, _ in got})
-    parts = {s: round(w / 11 * 1000) for s, w in weights.items()}
-    total, count = sum(parts.values()), Counter()
+    count = Counter()
     for at in range(0, 4000, block):
         slot = [s for _, s in got[at : at + block]]
         assert len(set(slot)) == 1
         count[slot[0]] += 1
         slots = at // block + 1
-        assert all(abs(count[s] - slots * parts[s] / total) < 1 for s in weights)
+        assert all(abs(11 * count[s] - slots * w) < 11 for s, w in weights.items())
     assert source_mixing.mix_sources(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_mix_keeps_to_exact_weights_however_long_it_gets(spark):
+    weights = {"a": 66666.0, "b": 33333.0, "tiny": 1.0}
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") == 7, "tiny").when(F.col("id") % 3 == 0, "b").otherwise("a").alias("source")
+    )
+    given = spark.createDataFrame(list(weights.items()), "source string, weight double")
+    out = source_mixing.mix_sources(docs, given, block_rows=1)
+    count = Counter()
+    for position, source in sorted((r["position"], r["source"]) for r in out.collect())[:29_000]:
+        count[source] += 1
+        assert all(abs(count[s] - (position + 1) * w / 100_000) < 1 for s, w in weights.items())
+
+
 def test_fingerprints_follow_the_text(spark):
     base = " ".join(f"w{i}" for i in range(600))
     texts = [base, base, base.replace("w300 ", "new "), " ".join(f"v{i}" for i in range(600)), "one", "", None, "  \n"]
