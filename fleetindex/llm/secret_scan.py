@@ -3,7 +3,8 @@
 Known shapes are assignments to password-like names, access keys and long
 hexadecimal runs. For the rest, a window slides over each long unbroken string;
 the counts of its characters are kept up by one arrival and one departure per step,
-and so is the Shannon entropy. Strings on the allow list are never reported.
+and so is the Shannon entropy. Strings on the allow list are never reported; fillers
+and sample words are cut out of a string and the rest of it is searched.
 Positions count code points from 0, ends exclusive. Only SQL functions are used.
 """
 
@@ -47,12 +48,17 @@ CLASSES = (
     RandomString("upper_hex", r"[0-9A-F]{20,}", 3.0),
     RandomString("base64", r"[A-Za-z0-9+/_=-]{20,}", 3.8),
 )
-#: Unbroken strings that are no secrets: letters only, rules and fillers, UUIDs, samples.
+#: Strings that are no secrets as a whole: letters only, UUIDs.
 ALLOWED = (
     r"^[A-Za-z]+$",
-    r"(.)\1{7}",
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"(?i)example|placeholder|changeme",
+)
+#: What is cut out of strings: runs of one character, and samples, which are the letters
+#: and digits around a sample word up to the next sign, with the signs beside them.
+FILLERS = (
+    r"(.)\1{7,}"
+    r"|(?:(?<![/_=+-])[/_=+-]++)?+(?<![A-Za-z0-9])"
+    r"(?=[A-Za-z0-9]*?(?i:example|placeholder|changeme))[A-Za-z0-9]+[/_=+-]*"
 )
 WINDOW = 20
 
@@ -139,15 +145,25 @@ def random_stretch(string: Column, bits: float, window: int = WINDOW) -> Column:
     return F.aggregate(F.slice(steps, 1, F.length(string)), begin, step, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
 
-def random_spans(text: Column, rank: int, of: RandomString, allowed: tuple[str, ...]) -> Column:
+def _between(string: Column, fillers: str) -> Column:
+    """What is left of a string between its fillers, in the form of ``_matches``."""
+    cut = F.transform(F.regexp_extract_all(string, F.lit(fillers), F.lit(0)), F.length)
+    return F.arrays_zip(F.concat(F.array(F.lit(0)), cut).alias("gap"), F.split(string, fillers, -1).alias("match"))
+
+
+def random_spans(text: Column, rank: int, of: RandomString, allowed: tuple[str, ...], fillers: str) -> Column:
     """Stretches of high entropy in the strings of one character class."""
-    strings = _located(
-        _matches(text, of.pattern, 0),
-        lambda start, m: _span(start, rank, m["match"], start + F.length(m["match"])),
-        lambda m: F.coalesce(~_any_match(m["match"], allowed), F.lit(False)),
-    )
+
+    def strings(matches: Column, before: Column) -> Column:
+        return _located(
+            matches,
+            lambda start, m: _span(before + start, rank, m["match"], before + start + F.length(m["match"])),
+            lambda m: F.coalesce((F.length(m["match"]) >= WINDOW) & ~_any_match(m["match"], allowed), F.lit(False)),
+        )
+
+    whole = strings(_matches(text, of.pattern, 0), F.lit(0))
     found = F.transform(
-        strings,
+        F.flatten(F.transform(whole, lambda s: strings(_between(s["kind"], fillers), s["start"]))),
         lambda s: F.struct(s["start"].alias("from"), random_stretch(s["kind"], of.bits).alias("in")),
     )
     spans = F.transform(
@@ -168,18 +184,19 @@ def find_secrets(
     docs: DataFrame,
     classes: tuple[RandomString, ...] = CLASSES,
     allowed: tuple[str, ...] = ALLOWED,
+    fillers: str = FILLERS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Per document: ``doc_id``, ``known`` and ``random``, arrays of spans.
 
     A span has ``start``, ``rank`` (order of its kind), ``kind`` and ``end``; each
-    array is sorted by start, then rank. The allow list holds for random strings only.
+    array is sorted by start, then rank. ``allowed`` and ``fillers`` hold for random strings only.
     NULL and empty texts have none; repeated ids keep a row each.
     """
     text = F.col("text")
     known = [known_spans(text, i, *shape) for i, shape in enumerate(KNOWN_SHAPES)]
-    more = [random_spans(text, len(known) + i, c, allowed) for i, c in enumerate(classes)]
+    more = [random_spans(text, len(known) + i, c, allowed, fillers) for i, c in enumerate(classes)]
     return texts(docs, id_col, text_col).select(
         "doc_id",
         F.array_sort(F.concat(*known)).alias("known"),

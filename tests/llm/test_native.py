@@ -67,6 +67,15 @@ def test_allow_list_and_random_strings(spark):
     assert rows[2] == ""
 
 
+def test_fillers_and_samples_hide_no_secret_beside_them(spark):
+    # Keys here are made up for the test.
+    key = "Zm9vYmFyQmF6UXV4MTIzNDU2Nzg5MA4kT7xWq2"
+    texts = [f"{key}AAAAAAAAAAAA{key}", f"________{key}", f"example/{key}", f"________example_{key}", f"example-{'ab' * 20}"]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOCS)
+    found = {r["doc_id"]: [(s["start"], s["end"]) for s in r["random"]] for r in secret_scan.find_secrets(docs).collect()}
+    assert found == {0: [(0, 38), (50, 88)], 1: [(8, 46)], 2: [(8, 46)], 3: [(16, 54)], 4: []}
+
+
 def plain_line_dedup(docs):
     seen, out = {}, {}
     for i, t in sorted((i, t) for i, t, *_ in docs if t is not None):
