@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetindex.llm import byte_bpe, jaccard_join, line_dedup, quality_votes, source_mixing
@@ -46,11 +47,33 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return source_mixing.mix_sources(docs, position_col="_place").orderBy("_place").select(docs.columns)
 
 
+def written_order(docs: DataFrame) -> Column:
+    """A number that grows in the order in which the rows of ``docs`` were written.
+
+    Reading packs files into tasks by size, so the rows themselves come in another order.
+    Spark numbers the files it writes. A table that isn't in files has its rows in order.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    task, part = (
+        F.coalesce(F.regexp_extract("_metadata.file_name", p, 1).try_cast("bigint"), F.lit(0))
+        for p in (r"^part-(\d+)", r"-c(\d+)\.[^-]*$")
+    )
+    return F.shiftleft(task, 43) + F.shiftleft(part, 33) + F.col("_metadata.row_index")
+
+
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, in the order of the mix: ``doc_id, n_tokens, ids``."""
+    """Token ids of each document: ``doc_id, position, n_tokens, ids``.
+
+    Sorted by ``position``, which keeps the order of the mix when the table is read again.
+    """
+    placed = docs.select("doc_id", "text", written_order(docs).alias("position")).orderBy("position")
+    keyed = placed.select(F.struct("doc_id", "position").alias("key"), "text")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as f:
-        encoded = byte_bpe.encode_texts(docs, f.read())
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+        encoded = byte_bpe.encode_texts(keyed, f.read(), id_col="key")
+    return encoded.select("doc_id.doc_id", "doc_id.position", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
 
 
 STAGES = [

@@ -20,3 +20,14 @@ def test_stages_and_round_trip(spark, sf001):
         bpe = PrefixBpe(read_ranks(f.read()))
     rows = corpus_pipeline.encode(spark, table, sf001).collect()
     assert {r["doc_id"]: bpe.decode(r["ids"]).decode() for r in rows} == texts
+
+
+def test_encoding_keeps_the_order_of_several_files(spark, scratch_dir):
+    rows = [(i * 7919 % 600, "word " * (1 + i)) for i in range(600)]
+    mixed = spark.createDataFrame(spark.sparkContext.parallelize(rows, 12), "doc_id bigint, text string")
+    mixed.write.parquet(f"{scratch_dir}/mixed")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch_dir}/mixed"), scratch_dir)
+    assert [r["doc_id"] for r in encoded.select("doc_id").collect()] == [i for i, _ in rows]
+    encoded.write.parquet(f"{scratch_dir}/encoded")
+    again = spark.read.parquet(f"{scratch_dir}/encoded").orderBy("position").select("doc_id").collect()
+    assert [r["doc_id"] for r in again] == [i for i, _ in rows]
