@@ -3,8 +3,9 @@
 Texts are cut into stretches of windows with a common anchor (see ``byte_windows``).
 A stretch whose bytes all occurred before is a repeat as a whole. Where an anchor stands
 in different surroundings, at the edges of a repeated passage, the first stretch of
-each kind is compared window by window, in tasks of bounded size. Strings are told
-apart by 64-bit hashes.
+each kind is compared window by window, in tasks of bounded size: anchors in very many
+surroundings are dealt out by the hashes of their windows. Strings are told apart by
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -50,54 +51,86 @@ def _cut(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(rows, "anchor bigint, content bigint, doc bigint, place bigint, again boolean")
 
 
-def _with_bytes(edges: DataFrame, docs: DataFrame) -> DataFrame:
-    """``edges`` with the bytes that their windows cover."""
-    wanted = edges.groupBy("doc").agg(F.collect_list(F.struct("anchor", "place")).alias("wanted"))
+def _windows(cut: list[bytes], doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, document and position of every window of these stretches."""
+    if not cut:
+        return np.zeros(0, dtype=np.int64), doc, start
+    lengths = np.fromiter(map(len, cut), dtype=np.int64)
+    counts = lengths - (LENGTH - 1)
+    hashes = rolling(BYTE_CODES[np.frombuffer(b"".join(cut), dtype=np.uint8)], LENGTH)
+    inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = hashes[np.repeat(np.cumsum(lengths) - lengths, counts) + inner]
+    return hashes.view(np.int64), np.repeat(doc, counts), np.repeat(start, counts) + inner
+
+
+def _split_repeats(hashes: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Which windows are the first with their hash, and the spans (document, start, end)
+    that the others cover."""
+    order = np.lexsort((at, doc))
+    first = order[np.unique(hashes[order], return_index=True)[1]]
+    again = np.ones(len(doc), dtype=bool)
+    again[first] = False
+    order = order[again[order]]
+    doc, at = doc[order], at[order]
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)
+    last = np.append(new[1:], True)[: len(doc)]
+    return first, [doc[new], at[new], at[last] + LENGTH]
+
+
+def to_compare(edges: DataFrame, docs: DataFrame) -> DataFrame:
+    """What the tasks that compare windows get: ``task``, ``doc``, ``start`` and one of
+    ``bytes`` (a stretch), ``hash`` (a single window) and ``end`` (a span known to repeat).
+
+    Stretches of one anchor go to one task. If there are more than ``TOGETHER``, each of
+    their windows goes where its hash belongs, once per batch at most.
+    """
+    hot = edges.groupBy("anchor").agg((F.count(F.lit(1)) > TOGETHER).alias("hot")).filter("hot")
+    tasks = max(1, edges.count() // TOGETHER)
+    wanted = (
+        edges.join(hot, "anchor", "left")
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("anchor", "place", F.coalesce("hot", F.lit(False)).cast("int").alias("hot"))).alias("wanted"))
+    )
     joined = docs.join(wanted, F.col("doc_id") == F.col("doc")).select(
-        "doc", "text", F.col("wanted.anchor").alias("anchors"), F.col("wanted.place").alias("places")
+        "doc", "text", *[F.col(f"wanted.{c}").alias(c) for c in ("anchor", "place", "hot")]
     )
+    names = ["task", "doc", "start", "bytes", "hash", "end"]
+
+    def part(task, doc, start, **more) -> pa.RecordBatch:
+        kinds = {"bytes": pa.binary(), "hash": pa.int64(), "end": pa.int64()}
+        rest = [pa.array(more[k], t) if k in more else pa.nulls(len(doc), t) for k, t in kinds.items()]
+        return pa.RecordBatch.from_arrays([pa.array(task % tasks), pa.array(doc), pa.array(start), *rest], names)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            counts = b.column("places").value_lengths().to_numpy()
-            places = b.column("places").flatten()
-            start, count = places.to_numpy() >> 7, places.to_numpy() & 127
+            counts = b.column("place").value_lengths().to_numpy()
+            anchor, places, hot = (b.column(c).flatten().to_numpy() for c in ("anchor", "place", "hot"))
+            start, count = places >> 7, places & 127
             data = [memoryview(t.as_buffer()) for t in b.column("text")]
             of = np.repeat(np.arange(b.num_rows), counts)
             cut = [bytes(data[i][s : s + n + LENGTH - 1]) for i, s, n in zip(of, start, count)]
-            doc = pa.array(np.repeat(b.column("doc").to_numpy(), counts))
-            yield pa.RecordBatch.from_arrays(
-                [b.column("anchors").flatten(), doc, pa.array(start), pa.array(cut, pa.binary())],
-                ["anchor", "doc", "start", "bytes"],
-            )
+            doc = np.repeat(b.column("doc").to_numpy(), counts)
+            few, many = np.flatnonzero(hot == 0), np.flatnonzero(hot)
+            yield part(anchor[few], doc[few], start[few], bytes=[cut[i] for i in few])
+            if len(many):
+                hashes, of_doc, at = _windows([cut[i] for i in many], doc[many], start[many])
+                first, (again, begin, end) = _split_repeats(hashes, of_doc, at)
+                yield part(hashes[first] >> 20, of_doc[first], at[first], hash=hashes[first])
+                yield part(again, again, begin, end=end)
 
-    return joined.mapInArrow(rows, "anchor bigint, doc bigint, start bigint, bytes binary")
+    return joined.mapInArrow(rows, "task bigint, doc bigint, start bigint, bytes binary, hash bigint, end bigint")
 
 
 def repeated_windows(table: pa.Table) -> pa.Table:
-    """Spans covered by windows that another of these stretches holds earlier.
-
-    ``share`` and ``shares`` name the part of all windows, by hash, that is looked at.
-    """
-    table = table.combine_chunks().sort_by([("doc", "ascending"), ("start", "ascending")])
-    share, shares = table.column("share")[0].as_py(), table.column("shares")[0].as_py()
-    doc, start = table.column("doc").to_numpy(), table.column("start").to_numpy()
-    cut = table.column("bytes").to_pylist()
-    lengths = np.fromiter(map(len, cut), dtype=np.int64)
-    counts = lengths - (LENGTH - 1)
-    hashes = rolling(BYTE_CODES[np.frombuffer(b"".join(cut), dtype=np.uint8)], LENGTH)
-    inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = hashes[np.repeat(np.cumsum(lengths) - lengths, counts) + inner]
-    doc, at = np.repeat(doc, counts), np.repeat(start, counts) + inner
-    mine = np.flatnonzero((hashes >> np.uint64(20)) % np.uint64(shares) == share)
-    again = np.ones(len(mine), dtype=bool)
-    again[np.unique(hashes[mine], return_index=True)[1]] = False
-    doc, at = doc[mine[again]], at[mine[again]]
-    new = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)))) if len(doc) else []
-    last = np.append(new[1:], len(doc)) - 1 if len(doc) else []
-    return pa.table({"doc": doc[new], "start": at[new], "end": at[last] + LENGTH}) if len(doc) else pa.table(
-        {c: pa.array([], pa.int64()) for c in ("doc", "start", "end")}
-    )
+    """Spans covered by windows that another row of this task holds earlier."""
+    stretch, single, known = (table.filter(table.column(c).is_valid()) for c in ("bytes", "hash", "end"))
+    doc, start = (stretch.column(c).to_numpy() for c in ("doc", "start"))
+    found = _windows(stretch.column("bytes").to_pylist(), doc, start)
+    more = (single.column(c).to_numpy() for c in ("hash", "doc", "start"))
+    spans = _split_repeats(*map(np.concatenate, zip(found, more)))[1]
+    names = ["doc", "start", "end"]
+    return pa.table({c: np.concatenate([x, known.column(c).to_numpy()]) for c, x in zip(names, spans)})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -121,17 +154,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "doc", start.alias("start"), (start + F.col("place").bitwiseAND(127) + (LENGTH - 1)).alias("end")
     )
     edges = found.filter("not again").select("anchor", "doc", "place")
-    # Anchors in very many surroundings are dealt to several tasks by the windows' hashes.
-    hot = edges.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).cast("int").alias("shares")).filter("shares > 1")
-    tasks = max(1, edges.count() // TOGETHER)
-    dealt = (
-        _with_bytes(edges, docs)
-        .join(hot, "anchor", "left")
-        .withColumn("shares", F.coalesce("shares", F.lit(1)))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .withColumn("task", F.when(F.col("shares") > 1, F.col("anchor")).otherwise(F.pmod("anchor", F.lit(tasks))))
-    )
-    partly = dealt.groupBy("shares", "task", "share").applyInArrow(repeated_windows, _SPAN)
+    partly = to_compare(edges, docs).groupBy("task").applyInArrow(repeated_windows, _SPAN)
     return whole.union(partly).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 

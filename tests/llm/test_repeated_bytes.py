@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 
@@ -45,6 +46,21 @@ def test_removal_equals_a_plain_scan(spark, monkeypatch, piece, together):
     assert repeated_bytes.drop_repeats(docs.limit(0)).count() == 0
 
 
+def test_no_task_gets_all_of_a_common_anchor(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "TOGETHER", 20)
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = text(95)
+    docs = spark.createDataFrame([(i, (text(90) + passage + text(90)).encode()) for i in range(400)], "doc_id bigint, text binary")
+    edges = repeated_bytes._cut(docs).select("anchor", "doc", "place")
+    rows = repeated_bytes.to_compare(edges, docs).collect()
+    covered = lambda r: len(r["bytes"]) if r["bytes"] else r["end"] - r["start"] if r["end"] else 100
+    windows = [(r["doc"], r["start"] + k) for r in rows for k in range(covered(r) - 99)]
+    assert len(windows) == len(set(windows)) == 400 * 176
+    most = edges.groupBy("anchor").count().agg({"count": "max"}).first()[0]
+    assert most > 100 and max(Counter(r["task"] for r in rows).values()) < len(windows) / 10
+
+
 def test_removal_on_the_table(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text")
     got = {r["doc_id"]: tuple(r)[1:] for r in repeated_bytes.drop_repeats(docs).collect()}
