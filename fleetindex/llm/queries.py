@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetindex.llm import (
     byte_bpe,
+    filter_audit,
     jaccard_join,
     line_dedup,
     pivot_index,
@@ -21,7 +22,7 @@ from fleetindex.llm import (
     source_mixing,
     token_counts,
 )
-from fleetindex.llm.inputs import read_table
+from fleetindex.llm.inputs import for_python, read_table
 
 
 def _tokenizer_file(name: str, folder: str | None) -> bytes:
@@ -84,3 +85,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occurred earlier."""
     return repeated_bytes.drop_repeats(read_table(spark, data_dir, "documents"), digest=True)
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from the documents of each language, in any order."""
+    for_python(spark)
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
