@@ -11,7 +11,7 @@ HOT_SHARE = 1 / 1000
 SHARES = 64
 
 
-def join_spread(rows: DataFrame, keys: DataFrame, key: str, count: str, spread: Column) -> DataFrame:
+def join_spread(rows: DataFrame, keys: DataFrame, key: str | list[str], count: str, spread: Column) -> DataFrame:
     """The rows whose ``key`` is in ``keys``, with the other columns of ``keys``.
 
     ``keys`` holds each key once, and in ``count`` how many rows have it; save it first, as
@@ -19,12 +19,13 @@ def join_spread(rows: DataFrame, keys: DataFrame, key: str, count: str, spread:
     is in ``_share``, and the number of shares of each key in ``_shares``. Rows with a NULL
     key are dropped.
     """
+    key = [key] if isinstance(key, str) else key
     total = keys.agg(F.sum(count)).first()[0] or 0
     # Fewer than 1 / HOT_SHARE keys, so every executor may hold them.
-    hot = F.broadcast(keys.filter(F.col(count) > total * HOT_SHARE).select(key, F.lit(SHARES).alias("_shares")))
+    hot = F.broadcast(keys.filter(F.col(count) > total * HOT_SHARE).select(*key, F.lit(SHARES).alias("_shares")))
     dealt = rows.join(hot, key, "left").withColumn("_share", F.pmod(F.xxhash64(spread), F.coalesce("_shares", F.lit(1))))
     copied = keys.join(hot, key, "left").withColumn("_shares", F.coalesce("_shares", F.lit(1)))
-    return dealt.drop("_shares").join(with_shares(copied), [key, "_share"])
+    return dealt.drop("_shares").join(with_shares(copied), [*key, "_share"])
 
 
 def with_shares(keys: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from fleetindex.llm import (
     secret_scan,
     source_mixing,
     token_counts,
+    word_paths,
 )
 from fleetindex.llm.inputs import for_python, read_table
 
@@ -91,3 +92,8 @@ def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five common filters remove from the documents of each language, in any order."""
     for_python(spark)
     return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 35 words that occur elsewhere too."""
+    return word_paths.drop_passages(read_table(spark, data_dir, "documents"), digest=True)

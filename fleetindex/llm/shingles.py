@@ -14,8 +14,9 @@ CELLS = 256
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
-_BYTE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE[65:91] = _BYTE[97:123]  # A to Z count as a to z
+#: A number for each byte; in ``ANY_CASE`` those of A to Z are those of a to z.
+AS_WRITTEN = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+ANY_CASE = np.concatenate([AS_WRITTEN[:65], AS_WRITTEN[97:123], AS_WRITTEN[91:]])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -26,19 +27,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A hash of each word; words lie between ASCII white space, A-Z in lower case."""
+def word_hashes(text: str, letters: np.ndarray = ANY_CASE) -> np.ndarray:
+    """A hash of each word; words lie between ASCII white space."""
     data, found, at = text.encode(), [], 0
     while at < len(data):
         end = at + PIECE
         while end < len(data) and not _SPACE[data[end]]:
             end += 1
-        found.append(_piece_hashes(np.frombuffer(data[at:end], dtype=np.uint8)))
+        found.append(_piece_hashes(np.frombuffer(data[at:end], dtype=np.uint8), letters))
         at = end
     return np.concatenate(found) if found else np.zeros(0, dtype=np.uint64)
 
 
-def _piece_hashes(data: np.ndarray) -> np.ndarray:
+def _piece_hashes(data: np.ndarray, letters: np.ndarray) -> np.ndarray:
     space = np.concatenate(([True], _SPACE[data], [True]))
     starts = np.flatnonzero(space[:-1] & ~space[1:])
     ends = np.flatnonzero(~space[:-1] & space[1:])
@@ -46,10 +47,10 @@ def _piece_hashes(data: np.ndarray) -> np.ndarray:
         return np.zeros(0, dtype=np.uint64)
     lengths = ends - starts
     powers = np.cumprod(np.full(lengths.max(), _STEP | np.uint64(1)))
-    letters = _BYTE[data[~_SPACE[data]]]
+    codes = letters[data[~_SPACE[data]]]
     firsts = np.cumsum(lengths) - lengths
-    letters *= powers[np.arange(len(letters)) - np.repeat(firsts, lengths)]
-    return mix(np.add.reduceat(letters, firsts) + lengths.astype(np.uint64))
+    codes *= powers[np.arange(len(codes)) - np.repeat(firsts, lengths)]
+    return mix(np.add.reduceat(codes, firsts) + lengths.astype(np.uint64))
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:
