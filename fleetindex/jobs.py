@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetindex.plans import archive_progress as ap
 from fleetindex.plans import bundles as bd
+from fleetindex.plans import delivery as dl
 from fleetindex.plans import imu_model as imu
 from fleetindex.plans import incidents as inc
 from fleetindex.plans import inventory as inv
@@ -329,13 +330,26 @@ def merge_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.merge_timeline(redact_endpoints(spark, data_dir))
 
 
-def write_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save kept trips' timelines by trip date, with metadata beside; return them read back."""
+def _saved_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Timelines and metadata of the kept trips, saved and read back."""
     kept = _kept(spark, data_dir)
     rows = tm.kept_timeline(merge_timeline(spark, data_dir), kept)
     with run_folder(spark, "trips", out_dir) as out:
         tm.write_trips(rows, kept, f"{out}/timeline", f"{out}/trip_metadata")
-        return pl.read_timeline(spark, [f"{out}/timeline"])
+        return pl.read_timeline(spark, [f"{out}/timeline"]), spark.read.schema(kept.schema).parquet(f"{out}/trip_metadata")
+
+
+def write_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save kept trips' timelines by trip date, with metadata beside; return them read back."""
+    return _saved_trips(spark, data_dir, out_dir)[0]
+
+
+def deliver_archives(
+    spark: SparkSession, data_dir: str, target_bytes: int = bd.TARGET_BYTES, outbox: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Save the kept trips and put those not yet delivered into archives in ``outbox``; all delivered trips."""
+    rows, kept = _saved_trips(spark, data_dir, out_dir)
+    return dl.deliver_archives(rows, kept, outbox or job_dir(spark, "outbox"), target_bytes)
 
 
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
