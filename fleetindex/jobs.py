@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetindex.plans import archive_progress as ap
 from fleetindex.plans import bundles as bd
+from fleetindex.plans import catalog as ct
 from fleetindex.plans import delivery as dl
 from fleetindex.plans import imu_model as imu
 from fleetindex.plans import incidents as inc
@@ -31,7 +32,7 @@ from fleetindex.plans import trips as tr
 from fleetindex.session import configure, job_dir
 from fleetindex.sources import csv_export, parquet_io, sql_file
 from fleetindex.sources.kept_tables import append_new, merge_rows
-from fleetindex.sources.run_folders import run_folder
+from fleetindex.sources.run_folders import latest_run, run_folder
 from fleetindex.sources.tables import read_table
 
 # Clock for settled-trip selection: the time the archive snapshot was taken.
@@ -203,8 +204,15 @@ def trip_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Settled trips with their metadata; saved as the trip catalog."""
-    with run_folder(spark, "trip_catalog", out_dir) as out:
+    """Settled trips with their metadata; saved as the trip catalog.
+
+    With ``out_dir`` the whole first stage is saved there, so that the catalog belongs to
+    the kept trips and the manifest beside it, and ``refresh_catalog`` goes on from it.
+    """
+    if out_dir:
+        index_to_manifest(spark, data_dir, out_dir=out_dir)
+        return spark.read.parquet(f"{latest_run(spark, ct.STATES, out_dir)}/trip_catalog")
+    with run_folder(spark, "trip_catalog") as out:
         parquet_io.write_table(
             mt.unified_trips(settled_long_trips(spark, data_dir), trip_metadata(spark, data_dir)), out
         )
@@ -477,22 +485,27 @@ def trip_archive_status(spark: SparkSession, data_dir: str, out_dir: str | None
 def refresh_catalog(
     spark: SparkSession, data_dir: str, since: str = "2025-11-01 00:00:00", bucket: str = ARCHIVE_BUCKET, out_dir: str | None = None
 ) -> DataFrame:
-    """Trips whose catalog entry changed after ``since``.
+    """Bring the catalog kept in ``out_dir`` up to date; the trips that changed after ``since``.
 
-    Saves the new catalog, and a manifest of the files that were not needed before.
+    It starts from the last state that ``index_to_manifest`` or an earlier refresh left
+    there at or before ``since``, or else builds the state of that time. The new state also
+    has a manifest of the files that were not needed before, ``added_csv``.
     """
-    clocks = {"bucket_objects": "last_modified", "pilot_trips": "updated_at", "incidents": "reported_at"}
-    tables = {name: _t(spark, data_dir, name) for name in clocks}
-    then = F.lit(since).cast("timestamp_ntz")
-    old_matches, old = _state(spark, *[tables[t].filter(F.col(c) <= then) for t, c in clocks.items()], since)
-    new_matches, new = _state(spark, *tables.values(), SNAPSHOT_AS_OF)
-    with run_folder(spark, "refreshed_catalog", out_dir) as out:
-        parquet_io.write_table(new, f"{out}/kept_trips")
-        needed = mt.restore_manifest(new_matches, new, bucket)
-        added = needed.join(mt.restore_manifest(old_matches, old, bucket), "key", "left_anti")
-        csv_export.write_manifest(added, f"{out}/manifest_csv")
-        parquet_io.write_table(ap.catalog_changes(old, spark.read.parquet(f"{out}/kept_trips")), f"{out}/changes")
-        return spark.read.parquet(f"{out}/changes")
+    tables = [_t(spark, data_dir, t) for t in ("bucket_objects", "pilot_trips", "incidents")]
+    store = out_dir or job_dir(spark, "catalog")
+    old, exact = ct.state_before(spark, store, since)
+    if not exact:
+        base = old
+        with run_folder(spark, ct.STATES, store) as old:
+            if base:
+                ct.update_state(base, *tables, old, bucket, since, upto=since)
+            else:
+                then, clocks = F.lit(since).cast("timestamp_ntz"), ("last_modified", "updated_at", "reported_at")
+                ct.build_state(*[df.filter(F.col(c) <= then) for df, c in zip(tables, clocks)], old, bucket, since)
+    with run_folder(spark, ct.STATES, store) as new:
+        manifest = ct.update_state(old, *tables, new, bucket, SNAPSHOT_AS_OF)
+        csv_export.write_manifest(manifest.join(spark.read.parquet(f"{old}/manifest"), "key", "left_anti"), f"{new}/added_csv")
+        return ct.save(ct.catalog_changes(*[spark.read.parquet(f"{s}/kept_trips") for s in (old, new)]), f"{new}/changes")
 
 
 # --- whole stages ----------------------------------------------------------------------
@@ -501,8 +514,8 @@ def refresh_catalog(
 def index_to_manifest(spark: SparkSession, data_dir: str, bucket: str = ARCHIVE_BUCKET, out_dir: str | None = None) -> DataFrame:
     """Log index, trip catalog, kept trips and restore manifest, each saved; the manifest."""
     tables = [_t(spark, data_dir, t) for t in ("bucket_objects", "pilot_trips", "incidents")]
-    with run_folder(spark, "first_stage", out_dir) as out:
-        return pl.index_to_manifest(spark, *tables, out, bucket, SNAPSHOT_AS_OF)
+    with run_folder(spark, ct.STATES, out_dir) as out:
+        return ct.build_state(*tables, out, bucket, SNAPSHOT_AS_OF)
 
 
 def trip_worker_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

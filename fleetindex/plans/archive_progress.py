@@ -86,18 +86,6 @@ def trip_archive_status(
     )
 
 
-def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Trips added to, removed from or changed between two states of the kept trips."""
-    before = old.select("trip_id", F.struct(*old.columns).alias("o"))
-    after = new.select("trip_id", F.struct(*old.columns).alias("n"))
-    change = F.when(F.col("o").isNull(), "added").when(F.col("n").isNull(), "removed").otherwise("changed")
-    return before.join(after, "trip_id", "full_outer").filter(~F.col("o").eqNullSafe(F.col("n"))).select(
-        "trip_id", change.alias("change"),
-        F.col("o.n_files").alias("old_files"), F.col("n.n_files").alias("new_files"),
-        F.col("o.total_bytes").alias("old_bytes"), F.col("n.total_bytes").alias("new_bytes"),
-    )
-
-
 # Reference SQL (DuckDB dialect).
 
 CLASSES_CTE = """,

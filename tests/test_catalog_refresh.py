@@ -44,17 +44,40 @@ def csv_rows(pattern):
     return sorted(rows)
 
 
+STATE_TABLES = ["settled_trips", "matches", "trip_catalog", "kept_trips", "manifest", "log_index", "sized_inventory"]
+
+
+def same_state(spark, one, other):
+    for table in STATE_TABLES:
+        a, b = (spark.read.parquet(f"{folder}/{table}") for folder in (one, other))
+        assert a.exceptAll(b.select(a.columns)).isEmpty() and b.exceptAll(a.select(b.columns)).isEmpty(), table
+
+
 def test_refresh_lists_changes_and_newly_needed_files(spark, scratch_dir):
     data, out = tables(spark, f"{scratch_dir}/data"), f"{scratch_dir}/out"
     want = [(2, "removed", 1, None, 20, None), (3, "changed", 1, 1, 30, 99), (4, "added", None, 1, None, 40)]
+    jobs.index_to_manifest(spark, data, out_dir=f"{scratch_dir}/rebuilt")
     for _ in range(2):
         changes = jobs.refresh_catalog(spark, data, since=SINCE, out_dir=out)
         assert sorted(tuple(r) for r in changes.collect()) == want
-        run = latest_run(spark, "refreshed_catalog", out)
-        catalog = spark.read.parquet(f"{run}/kept_trips")
-        assert catalog.exceptAll(jobs.drop_incident_trips(spark, data)).count() == 0 and catalog.count() == 3
-        (added,) = csv_rows(f"{run}/manifest_csv/*.csv")
+        run = latest_run(spark, "first_stage", out)
+        same_state(spark, run, latest_run(spark, "first_stage", f"{scratch_dir}/rebuilt"))
+        (added,) = csv_rows(f"{run}/added_csv/*.csv")
         assert unquote(added[1]) == NAMES[4]
+        # Trip 1 and the report of trip 2 need no matching.
+        assert sorted(r[0] for r in spark.read.parquet(f"{run}/rematched").collect()) == [3, 4]
+
+
+def test_refresh_of_the_tables_equals_a_rebuild(spark, sf001, scratch_dir):
+    """Also from a state that was itself refreshed from an earlier one."""
+    out = f"{scratch_dir}/out"
+    jobs.refresh_catalog(spark, sf001, since="2025-06-01 00:00:00", out_dir=out)
+    changes = jobs.refresh_catalog(spark, sf001, out_dir=out)
+    rebuilt = jobs.unified_trips(spark, sf001, out_dir=f"{scratch_dir}/rebuilt")
+    same_state(spark, latest_run(spark, "first_stage", out), latest_run(spark, "first_stage", f"{scratch_dir}/rebuilt"))
+    assert rebuilt.count() > spark.read.parquet(f"{latest_run(spark, 'first_stage', out)}/rematched").count()
+    alone = jobs.refresh_catalog(spark, sf001)
+    assert changes.exceptAll(alone).isEmpty() and alone.exceptAll(changes).isEmpty() and not alone.isEmpty()
 
 
 def test_each_bundle_gets_a_manifest_of_its_archived_files(spark, scratch_dir):
