@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetindex.functions.texts import stripped
 from fleetindex.llm import byte_bpe, jaccard_join, line_dedup, quality_votes, source_mixing
 from fleetindex.llm.inputs import read_table
 from fleetindex.session import job_dir
@@ -30,7 +31,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out passages of lines that occurred earlier, and documents of nothing else."""
     rest = line_dedup.drop_repeated_lines(docs, count_col="_lines_removed")
-    something_left = (F.col("_lines_removed") == 0) | (F.trim("text") != "")
+    something_left = (F.col("_lines_removed") == 0) | (stripped("text") != "")
     columns = [F.length("text").cast("bigint").alias(c) if c == "n_chars" else c for c in docs.columns]
     return rest.filter(something_left).select(columns)
 

@@ -19,6 +19,7 @@ from fleetindex.plans import archive_progress as ap
 from fleetindex.plans import bundles as bd
 from fleetindex.plans import catalog as ct
 from fleetindex.plans import delivery as dl
+from fleetindex.plans import device_sketches as ds
 from fleetindex.plans import imu_model as imu
 from fleetindex.plans import incidents as inc
 from fleetindex.plans import inventory as inv
@@ -99,6 +100,16 @@ def approx_distinct_devices_by_month(spark: SparkSession, data_dir: str) -> Data
     return li.approx_distinct_devices_by_month(log_index(spark, data_dir))
 
 
+def coverage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, hours and devices by device, month and type, with all subtotals."""
+    return li.coverage_cube(log_index(spark, data_dir))
+
+
+def active_devices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Devices seen in the week, month or year before each day, from sketches kept in ``out_dir``."""
+    return ds.active_devices(ds.keep_sketches(spark, log_index(spark, data_dir), out_dir))
+
+
 # --- inventory reports -----------------------------------------------------------
 
 
@@ -188,6 +199,11 @@ def trip_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.trip_overlaps(trips(spark, data_dir))
 
 
+def concurrent_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serials that several robots share: most trips at once, and hours shared."""
+    return tr.concurrent_robots(trips(spark, data_dir))
+
+
 def approx_trip_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.approx_trip_length_quantiles(settled_long_trips(spark, data_dir))
 
@@ -380,6 +396,11 @@ def imu_spike_events(spark: SparkSession, data_dir: str, limit_ms2: float = tm.I
     return tm.imu_spike_events(_t(spark, data_dir, "telemetry"), limit_ms2)
 
 
+def spike_locations(spark: SparkSession, data_dir: str, limit_ms2: float = tm.IMU_LIMIT_MS2) -> DataFrame:
+    """Where each acceleration spike happened."""
+    return tm.spike_locations(_t(spark, data_dir, "telemetry"), limit_ms2)
+
+
 def drop_imu_outliers(spark: SparkSession, data_dir: str, limit_ms2: float = tm.IMU_LIMIT_MS2) -> DataFrame:
     return tm.drop_imu_outliers(_kept(spark, data_dir), _t(spark, data_dir, "telemetry"), limit_ms2)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetindex.functions.texts import stripped
 from fleetindex.functions.timecols import month_start
 from fleetindex.plans.trips import SETTLED_CTE, normalise_pilot
 
@@ -13,7 +14,7 @@ def incident_summary(incidents: DataFrame) -> DataFrame:
     """Reports, trips and severity per normalised kind and month (repeats once)."""
     once = incidents.dropDuplicates(["incident_id"])
     return once.groupBy(
-        F.lower(F.trim("kind")).alias("kind"), month_start("reported_at").alias("month")
+        F.lower(stripped("kind")).alias("kind"), month_start("reported_at").alias("month")
     ).agg(
         F.count_distinct("incident_id").alias("n_incidents"),
         F.count_distinct("trip_id").alias("n_trips"),

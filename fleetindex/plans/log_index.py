@@ -182,6 +182,30 @@ def approx_distinct_devices_by_month(logs: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
+def coverage_cube(logs: DataFrame) -> DataFrame:
+    """Files, hours and devices by device, month and log type, with every subtotal.
+
+    A dimension that a row sums over is NULL there, and its bit is set in ``summed_over``
+    (4 device, 2 month, 1 type). Files without a device count for hours but are no device.
+    The index is folded to one row per combination first, so that only those are repeated
+    for the subtotals.
+    """
+    cells = logs.groupBy("device_id", month_start("start_ts").alias("month"), "log_type").agg(
+        F.count(F.lit(1)).alias("_files"), F.sum(F.coalesce("log_duration_min", F.lit(0))).alias("_minutes")
+    )
+    named = F.when(F.col("device") != "", F.col("device"))
+    return (
+        cells.withColumn("device", F.col("device_id"))
+        .cube("device_id", "month", "log_type")
+        .agg(
+            F.grouping_id().cast("int").alias("summed_over"),
+            F.sum("_files").alias("n_files"),
+            (F.sum("_minutes") / F.lit(60.0)).alias("hours"),
+            F.count_distinct(named).alias("n_devices"),
+        )
+    )
+
+
 def _recordings(logs: DataFrame) -> DataFrame:
     """Distinct bag and video files with a device and an end time."""
     return logs.filter(
@@ -262,29 +286,32 @@ def bag_gaps(logs: DataFrame) -> DataFrame:
 
 # The rules stand in two small tables, each row with its rank; of the rules that
 # fit a key, the first one counts.
-LOG_INDEX_CTE = r"""
-stamp_shapes(rank, shape) AS (
-  VALUES (1, '\d{4}(-\d\d){2}(_\d\d){3}'), (2, '\d{4}(-\d\d){5}')
-),
-log_kinds(rank, test, log_type, minutes) AS (
-  VALUES (1, '[.]bag$', 'bag', 10), (2, '(?s).sess.', 'driveu_session', NULL),
-         (3, '(?s).h264[.]mcap$', 'video', 1), (4, '', 'unknown', NULL)
-),
+def _values(rows) -> str:
+    """Rows of an SQL ``VALUES`` list."""
+    literal = lambda x: "NULL" if x is None else repr(x)
+    return ", ".join(f"({', '.join(map(literal, r))})" for r in rows)
+
+
+_STAMPS = enumerate((K.UNDERSCORED_STAMP, K.DASHED_STAMP))
+_KINDS = enumerate((*K.LOG_TYPE_RULES, ("%", K.UNKNOWN_TYPE)))
+
+LOG_INDEX_CTE = f"""
+stamp_shapes(rank, shape) AS (VALUES {", ".join(f"({i}, '{shape}')" for i, shape in _STAMPS)}),
+log_kinds(rank, pattern, log_type, minutes) AS (VALUES {_values((i, p, t, K.LOG_MINUTES.get(t)) for i, (p, t) in _KINDS)}),
 object_keys AS (SELECT DISTINCT key FROM bucket_objects),
 key_starts AS (
-  SELECT key, try_strptime(string_split_regex(arg_min(regexp_extract(key, shape), rank), '[-_]')::VARCHAR,
-                           '[%Y, %m, %d, %H, %M, %S]')::TIMESTAMP AS start_ts
+  SELECT key, try_strptime(replace(arg_min(regexp_extract(key, shape), rank), '_', '-'), '%Y-%m-%d-%H-%M-%S') AS start_ts
   FROM object_keys JOIN stamp_shapes ON regexp_matches(key, shape) GROUP BY key
 ),
 key_kinds AS (
-  SELECT key, min({'rank': rank, 'log_type': log_type, 'minutes': minutes}) AS kind
-  FROM object_keys JOIN log_kinds ON regexp_matches(key, test) GROUP BY key
+  SELECT key, min({{'rank': rank, 'log_type': log_type, 'minutes': minutes}}) AS kind
+  FROM object_keys JOIN log_kinds ON key LIKE pattern GROUP BY key
 ),
 logs AS (
-  SELECT regexp_extract(key, 'C1\d{4}') AS device_id, key, kind.log_type AS log_type,
+  SELECT regexp_extract(key, '{K.DEVICE_SERIAL}') AS device_id, key, kind.log_type AS log_type,
          kind.minutes::INTEGER AS log_duration_min, start_ts, start_ts + to_minutes(kind.minutes::INTEGER) AS end_ts
   FROM bucket_objects JOIN key_starts USING (key) JOIN key_kinds USING (key)
-  WHERE start_ts >= '2025-01-01'::TIMESTAMP AND start_ts <= '2025-12-15'::TIMESTAMP
+  WHERE start_ts BETWEEN '{K.INDEX_FROM}'::TIMESTAMP AND '{K.INDEX_TO}'::TIMESTAMP
 )
 """
 
@@ -422,3 +449,11 @@ SELECT device_id, prev_end AS gap_start, start_ts AS gap_end,
        CAST((epoch_us(start_ts) - epoch_us(prev_end)) // 1000000 AS BIGINT) AS gap_seconds
 FROM p WHERE prev_end IS NOT NULL AND start_ts > prev_end
 """
+
+COVERAGE_CUBE_SQL = "WITH " + LOG_INDEX_CTE + """
+SELECT device_id, CAST(date_trunc('month', start_ts) AS DATE) AS month, log_type,
+       CAST(grouping(device_id, CAST(date_trunc('month', start_ts) AS DATE), log_type) AS INTEGER) AS summed_over,
+       count(*) AS n_files, coalesce(sum(log_duration_min), 0) / 60 AS hours,
+       count(DISTINCT nullif(device_id, '')) AS n_devices
+FROM logs GROUP BY CUBE (device_id, CAST(date_trunc('month', start_ts) AS DATE), log_type)
+"""

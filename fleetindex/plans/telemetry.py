@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetindex.functions.geo import haversine_m
+from fleetindex.functions.texts import stripped
 from fleetindex.functions.timecols import epoch_micros, from_epoch_seconds, seconds_between
 from fleetindex.operators.nearest import nearest, nearest_within
-from fleetindex.operators.running_sum import numbers_by_slice, row_numbers
+from fleetindex.operators.running_sum import numbers_by_slice, row_numbers, running_aggregate
 from fleetindex.plans.matching import MATCHES_CTE
 
 MESSAGE_COLUMNS = ["trip_id", "topic", "seq", "ts", "lat", "lon", "accel", "kind"]
@@ -260,7 +261,7 @@ def map_issues_near_route(map_issues: DataFrame, routes: DataFrame, radius_m: fl
     """Map issues within ``radius_m`` of a route point of their trip, with the distance."""
     issues = map_issues.select("trip_id", "issue_id", "lat", "lon")
     near = nearest_within(issues, routes.select("trip_id", "lat", "lon"), "trip_id", "issue_id", radius_m)
-    kind = F.replace(F.lower(F.trim(F.col("kind"))), F.lit(" "), F.lit("_"))
+    kind = F.replace(F.lower(stripped("kind")), F.lit(" "), F.lit("_"))
     return map_issues.join(near.drop("trip_id"), "issue_id").select(
         "issue_id", "trip_id", kind.alias("kind"), "nearest_m"
     )
@@ -279,6 +280,28 @@ def imu_spike_events(telemetry: DataFrame, limit_ms2: float = IMU_LIMIT_MS2) ->
     return ranked.select("trip_id", "seq", "ts", "accel", F.col("rank_in_trip").cast("int").alias("rank_in_trip"))
 
 
+def spike_locations(telemetry: DataFrame, limit_ms2: float = IMU_LIMIT_MS2) -> DataFrame:
+    """Each acceleration spike with the last GPS fix of its trip at or before it.
+
+    Spikes and fixes are put in one order of time, in which the greatest fix so far is a
+    running maximum. That splits a trip with most of the messages over many tasks. Only
+    fixes of trips with a spike take part.
+    """
+    spikes = telemetry.filter((F.col("topic") == "imu") & (F.abs("accel") > F.lit(limit_ms2)))
+    fixes = telemetry.filter((F.col("topic") == "gps") & F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    fix = F.struct("ts", "seq", "lat", "lon")
+    near = fixes.join(spikes.select("trip_id").distinct(), "trip_id", "left_semi")
+    both = near.select("trip_id", "ts", F.lit(False).alias("spike"), "seq", F.lit(None).cast("double").alias("accel"), fix.alias("_at"))
+    both = both.unionByName(spikes.select("trip_id", "ts", F.lit(True).alias("spike"), "seq", "accel"), allowMissingColumns=True)
+    # At equal times fixes come first. Copies of a message are equal in all columns.
+    found = running_aggregate(
+        both, ["trip_id"], ["ts", "spike", "seq", "accel", "_at"], "_at", "fix", "max", inclusive=True, distinct_rows=True
+    )
+    return found.filter("spike").select(
+        "trip_id", "seq", "ts", "accel", "fix.lat", "fix.lon", seconds_between("fix.ts", "ts").alias("fix_age_s")
+    )
+
+
 def drop_imu_outliers(kept: DataFrame, telemetry: DataFrame, limit_ms2: float = IMU_LIMIT_MS2) -> DataFrame:
     """Kept trips whose IMU never exceeds the limit, with their peak acceleration."""
     peak = telemetry.filter((F.col("topic") == "imu") & F.col("accel").isNotNull()).groupBy("trip_id").agg(
@@ -424,6 +447,19 @@ SELECT trip_id, seq, ts, accel,
 FROM imu
 """
 
+SPIKE_LOCATIONS_SQL = """
+WITH messages AS (SELECT DISTINCT trip_id, topic, seq, ts, lat, lon, accel FROM telemetry),
+spikes AS (SELECT * FROM messages WHERE topic = 'imu' AND abs(accel) > 20),
+fixes AS (
+  SELECT s.trip_id, s.seq, max({'ts': g.ts, 'seq': g.seq, 'lat': g.lat, 'lon': g.lon}) AS fix
+  FROM spikes s JOIN messages g ON g.trip_id = s.trip_id AND g.ts <= s.ts
+  WHERE g.topic = 'gps' AND g.lat IS NOT NULL AND g.lon IS NOT NULL GROUP BY ALL
+)
+SELECT s.trip_id, s.seq, s.ts, s.accel, fix.lat AS lat, fix.lon AS lon,
+       (epoch_us(s.ts) - epoch_us(fix.ts)) / 1e6 AS fix_age_s
+FROM spikes s LEFT JOIN fixes f ON f.trip_id = s.trip_id AND f.seq = s.seq
+"""
+
 DROP_IMU_OUTLIERS_SQL = "WITH " + MATCHES_CTE + """,
 peak AS (SELECT trip_id, max(abs(accel)) AS max_abs_accel FROM telemetry
          WHERE topic = 'imu' AND accel IS NOT NULL GROUP BY trip_id)

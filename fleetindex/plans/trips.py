@@ -7,9 +7,10 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetindex.functions.timecols import seconds_between, whole_seconds_between
+from fleetindex.functions.timecols import epoch_micros, seconds_between, whole_seconds_between
 from fleetindex.operators.intervals import overlap_join
 from fleetindex.operators.latest import latest_by_key
+from fleetindex.operators.running_sum import running_aggregate
 
 TRIP_COLUMNS = [
     "trip_id", "robot_serial", "pilot_name", "trip_started_at", "trip_ended_at", "updated_at",
@@ -185,6 +186,32 @@ def device_daily_trips(current: DataFrame) -> DataFrame:
     )
 
 
+def concurrent_robots(current: DataFrame) -> DataFrame:
+    """How many trips ran at once under each serial, and for how long more than one did.
+
+    Starts and ends are swept in order of time. Those at the same moment are netted first,
+    so trips that only touch don't run at once. The running count is computed by ranges
+    of time, which splits a serial that many robots share.
+    """
+    t = proper_trips(current)
+    starts = t.select("device_id", F.col("start_ts").alias("ts"), F.lit(1).alias("step"))
+    moments = (
+        starts.union(t.select("device_id", "end_ts", F.lit(-1)))
+        .groupBy("device_id", "ts")
+        .agg(F.sum("step").alias("step"), F.count_if(F.col("step") > 0).alias("starts"))
+    )
+    swept = running_aggregate(moments, ["device_id"], ["ts"], "step", "running", inclusive=True)
+    # Time spent above one trip: each entry counts against its moment, each exit for it.
+    shared, before = F.col("running") > 1, F.col("running") - F.col("step") > 1
+    turn = before.cast("int") - shared.cast("int")
+    return swept.groupBy("device_id").agg(
+        F.sum("starts").alias("n_trips"),
+        F.max("running").alias("max_concurrent"),
+        F.min_by("ts", F.struct(-F.col("running"), "ts")).alias("first_reached"),
+        (F.sum(epoch_micros("ts").cast("decimal(20,0)") * turn).cast("double") / F.lit(3.6e9)).alias("shared_hours"),
+    )
+
+
 def trip_overlaps(current: DataFrame, bin_seconds: int = 3600) -> DataFrame:
     """Pairs of trips on one device whose spans overlap (trip_a < trip_b).
 
@@ -291,6 +318,20 @@ FROM current WHERE trip_ended_at > trip_started_at
 GROUP BY 1, 2
 """
 
+CONCURRENT_ROBOTS_SQL = "WITH " + CURRENT_TRIPS_CTE + """,
+p AS (SELECT upper(trim(robot_serial)) AS device_id, trip_started_at AS s, trip_ended_at AS e
+      FROM current WHERE trip_ended_at > trip_started_at),
+moments AS (SELECT device_id, s AS ts FROM p UNION SELECT device_id, e FROM p),
+counted AS (
+  SELECT m.device_id, m.ts, count(p.s) AS running, lead(m.ts) OVER (PARTITION BY m.device_id ORDER BY m.ts) AS next_ts
+  FROM moments m LEFT JOIN p ON p.device_id = m.device_id AND p.s <= m.ts AND m.ts < p.e GROUP BY m.device_id, m.ts
+)
+SELECT device_id, (SELECT count(*) FROM p WHERE p.device_id = c.device_id) AS n_trips, max(running) AS max_concurrent,
+       arg_min(ts, {'r': -running, 'ts': ts}) AS first_reached,
+       coalesce(sum(epoch_us(next_ts) - epoch_us(ts)) FILTER (WHERE running > 1), 0) / 3.6e9 AS shared_hours
+FROM counted c GROUP BY device_id
+"""
+
 TRIP_OVERLAPS_SQL = "WITH " + CURRENT_TRIPS_CTE + """,
 p AS (SELECT trip_id, upper(trim(robot_serial)) AS device_id, trip_started_at AS s, trip_ended_at AS e
       FROM current WHERE trip_ended_at > trip_started_at)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from fleetindex import schemas
 from fleetindex.operators.latest import latest_by_key
 from fleetindex.plans import log_index as li
+from fleetindex.plans.bundles import normalise_status
 from fleetindex.plans.trips import TRIP_COLUMNS
 from fleetindex.sources.kept_tables import merge_rows
 from fleetindex.sources.run_folders import latest_run
@@ -136,7 +137,7 @@ def streaming_upload_status(
 
     # Both branches read the same stream, so they share one source and its offsets.
     stream = read_stream(spark, source_dir, schemas.UPLOAD_RECEIPTS, files_per_batch)
-    receipts = stream.withColumn("status", F.lower(F.trim("status")))
+    receipts = normalise_status(stream)
 
     ranked = F.struct(
         F.col("recorded_at").alias("o0"), (F.col("status") == "uploaded").alias("o1"),

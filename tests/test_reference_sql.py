@@ -77,6 +77,9 @@ CASES.update({
     "bundle_restore_plan": (jobs.bundle_restore_plan, ap.BUNDLE_RESTORE_PLAN_SQL),
     "recall_uploads": (jobs.recall_uploads, ap.RECALL_UPLOADS_SQL),
     "trip_archive_status": (jobs.trip_archive_status, ap.TRIP_ARCHIVE_STATUS_SQL),
+    "coverage_cube": (jobs.coverage_cube, li.COVERAGE_CUBE_SQL),
+    "concurrent_robots": (jobs.concurrent_robots, tr.CONCURRENT_ROBOTS_SQL),
+    "spike_locations": (jobs.spike_locations, tm.SPIKE_LOCATIONS_SQL),
     "index_to_manifest": (jobs.index_to_manifest, mt.RESTORE_MANIFEST_SQL),
 })
 
