@@ -271,6 +271,11 @@ def shared_file_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.shared_file_trip_groups(match_trip_logs(spark, data_dir))
 
 
+def resolve_shared_serials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The robot behind each trip of a shared serial, and the files that belong to others."""
+    return mt.resolve_shared_serials(match_trip_logs(spark, data_dir), sized(spark, data_dir))
+
+
 def unmatched_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return mt.unmatched_logs(log_index(spark, data_dir), match_trip_logs(spark, data_dir))
 
@@ -467,6 +472,13 @@ def _matches_and_kept(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return _state(spark, *tables, SNAPSHOT_AS_OF)
 
 
+def bundle_contents(spark: SparkSession, data_dir: str, target_bytes: int = bd.TARGET_BYTES) -> DataFrame:
+    """``bundle_id`` and ``key`` of every file that a planned bundle needs."""
+    matches, kept = _matches_and_kept(spark, data_dir)
+    bundles = bd.assign_bundles(kept, target_bytes).select("trip_id", "bundle_id")
+    return matches.select("trip_id", "key").join(bundles, "trip_id").select("bundle_id", "key").distinct()
+
+
 def bundle_restore_plan(
     spark: SparkSession, data_dir: str, target_bytes: int = bd.TARGET_BYTES, bucket: str = ARCHIVE_BUCKET, out_dir: str | None = None
 ) -> DataFrame:

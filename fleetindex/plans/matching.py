@@ -113,6 +113,30 @@ def restore_manifest(matches: DataFrame, kept: DataFrame, bucket: str) -> DataFr
     )
 
 
+def resolve_shared_serials(matches: DataFrame, sized: DataFrame) -> DataFrame:
+    """Which robot drove each trip of a serial that several robots share.
+
+    The files of such robots lie in a folder of their unit, the second part of the key. A
+    robot starts recording with its trip, so the trip belongs to the unit whose file
+    starts nearest to it, or to the first of several at the same distance. ``n_foreign``
+    files belong to other units and only match because of the serial.
+    """
+    # The part between the first two slashes; a key with fewer than two has none.
+    unit = F.regexp_extract("key", "^[^/]*/(unit-[^/]*)/", 1)
+    gap = F.abs(seconds_between("trip_start_ts", "log_start_ts"))
+    files = matches.withColumns({"unit": unit, "gap": gap}).filter("unit <> ''").join(sized.select("key", "size_bytes"), "key", "left")
+    per = files.groupBy("trip_id", "unit").agg(
+        F.min("gap").alias("gap"), F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes")
+    )
+    whole = per.groupBy("trip_id").agg(
+        F.min(F.struct("gap", "unit", "n", "bytes")).alias("own"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes")
+    )
+    return whole.select(
+        "trip_id", "own.unit", F.col("own.gap").alias("start_gap_seconds"), F.col("own.n").alias("n_own"),
+        (F.col("n") - F.col("own.n")).alias("n_foreign"), (F.col("bytes") - F.col("own.bytes")).alias("foreign_bytes"),
+    )
+
+
 FILE_STRUCT = "struct<key:string,log_type:string,log_start_ts:timestamp_ntz,size_bytes:bigint>"
 
 
@@ -447,3 +471,15 @@ SELECT trip_id, device_id, kind, gap_start, gap_end,
        (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
 FROM gaps WHERE gap_end > gap_start
 """
+
+RESOLVE_SHARED_SERIALS_SQL = "WITH " + MATCHES_CTE + """,
+units AS (
+  SELECT trip_id, split_part(key, '/', 2) AS unit, abs(epoch_us(log_start_ts) - epoch_us(trip_start_ts)) / 1e6 AS gap, size_bytes
+  FROM matches JOIN sized USING (key) WHERE key LIKE '%/unit-%/%' AND split_part(key, '/', 2) LIKE 'unit-%'
+),
+own AS (SELECT trip_id, unit, gap FROM units QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY gap, unit) = 1)
+SELECT o.trip_id, o.unit, o.gap AS start_gap_seconds, count(*) FILTER (WHERE u.unit = o.unit) AS n_own,
+       count(*) FILTER (WHERE u.unit <> o.unit) AS n_foreign,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE u.unit <> o.unit), 0) AS BIGINT) AS foreign_bytes
+FROM own o JOIN units u USING (trip_id) GROUP BY ALL
+"""

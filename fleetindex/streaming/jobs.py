@@ -106,9 +106,8 @@ def latest_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
     return latest.select("t.*")
 
 
-def _keyed_updates(
-    batch: DataFrame, batch_id: int, updates_dir: str
-) -> None:
+def append_updates(batch: DataFrame, batch_id: int, updates_dir: str) -> None:
+    """Add the rows that a batch changed to ``updates_dir``, for ``merge_updates``."""
     tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     tagged.write.mode("append").partitionBy("batch_id").parquet(updates_dir)
 
@@ -163,7 +162,7 @@ def streaming_upload_status(
     writer = (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda b, i: _keyed_updates(b, i, updates_dir))
+        .foreachBatch(lambda b, i: append_updates(b, i, updates_dir))
     )
     run_available(writer, max_batches)
     values = ["status", "bundle_id", "recorded_at", "n_attempts", "uploaded"]
@@ -219,7 +218,7 @@ def streaming_trip_upsert(
     writer = (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda b, i: _keyed_updates(b, i, updates_dir))
+        .foreachBatch(lambda b, i: append_updates(b, i, updates_dir))
     )
     run_available(writer, max_batches)
     return merge_updates(spark, updates_dir, ["trip_id"], values)

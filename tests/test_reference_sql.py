@@ -80,6 +80,7 @@ CASES.update({
     "coverage_cube": (jobs.coverage_cube, li.COVERAGE_CUBE_SQL),
     "concurrent_robots": (jobs.concurrent_robots, tr.CONCURRENT_ROBOTS_SQL),
     "spike_locations": (jobs.spike_locations, tm.SPIKE_LOCATIONS_SQL),
+    "resolve_shared_serials": (jobs.resolve_shared_serials, mt.RESOLVE_SHARED_SERIALS_SQL),
     "index_to_manifest": (jobs.index_to_manifest, mt.RESTORE_MANIFEST_SQL),
 })
 
