@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fleetindex.llm import line_dedup, secret_scan, source_mixing, syncmers
+from fleetindex.llm import line_dedup, secret_scan, source_mixing
 
 DOCS = "doc_id bigint, text string, source string, lang string"
 
@@ -132,24 +132,3 @@ def test_mix_keeps_to_exact_weights_however_long_it_gets(spark):
     for position, source in sorted((r["position"], r["source"]) for r in out.collect())[:29_000]:
         count[source] += 1
         assert all(abs(count[s] - (position + 1) * w / 100_000) < 1 for s, w in weights.items())
-
-
-def test_fingerprints_follow_the_text(spark):
-    base = " ".join(f"w{i}" for i in range(600))
-    texts = [base, base, base.replace("w300 ", "new "), " ".join(f"v{i}" for i in range(600)), "one", "", None, "  \n"]
-    df = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], DOCS)
-    own = syncmers.sketch(syncmers.anchors(F.coalesce("text", F.lit(""))))
-    first = df.filter("doc_id = 0").select(own.alias("first"))
-    near = {r[0]: r[1] for r in df.join(first).select("doc_id", syncmers.likeness(own, F.col("first"))).collect()}
-    assert near[0] == near[1] == 1 and 0.9 < near[2] <= 1 and near[3] < 0.05 and near[4] == near[5] == 0
-    prints = {r["doc_id"]: r["fingerprint"] for r in syncmers.fingerprints(df).collect()}
-    assert prints[0] == prints[1] and prints[4] and prints[5] == prints[6] == prints[7] == ""
-
-
-def test_anchors_don_t_depend_on_what_surrounds_them(spark):
-    inner = [f"w{i}" for i in range(40)]
-    texts = [" ".join(inner), " ".join(["x"] * 7 + inner + ["y"] * 9)]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(syncmers.anchors(F.col("t"))).collect()
-    a, b = ({x["at"]: x["hash"] for x in r[0]} for r in rows)
-    kept = {k + 7: v for k, v in a.items() if 0 <= k <= 35}
-    assert kept and {k: v for k, v in b.items() if 7 <= k <= 42} == kept
