@@ -335,13 +335,14 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redact_endpoints(spark: SparkSession, data_dir: str, radius_m: float = tm.REDACT_RADIUS_M) -> DataFrame:
-    return tm.redact_endpoints(_enriched(spark, data_dir), radius_m)
+    tables = [_t(spark, data_dir, t) for t in ("telemetry", "routes", "map_issues")]
+    return tm.redacted_trips(*tables, radius_m)
 
 
 def redaction_audit(spark: SparkSession, data_dir: str, radius_m: float = tm.REDACT_RADIUS_M, out_dir: str | None = None) -> DataFrame:
     """Audit the redaction per trip and fail when any position is left near an endpoint."""
     enriched = _enriched(spark, data_dir)
-    audit = tm.redaction_audit(enriched, tm.redact_endpoints(enriched, radius_m), radius_m)
+    audit = tm.redaction_audit(enriched, redact_endpoints(spark, data_dir, radius_m), radius_m)
     with run_folder(spark, "redaction_audit", out_dir) as out:
         parquet_io.write_table(audit, out)
         audit = spark.read.parquet(out)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetindex.functions.geo import haversine_m
@@ -49,19 +49,22 @@ def enrich_trips(telemetry: DataFrame, routes: DataFrame, map_issues: DataFrame)
     return msgs.unionByName(route_rows).unionByName(issue_rows)
 
 
-def trip_endpoints(enriched: DataFrame) -> DataFrame:
-    """Per trip: first and last positioned gps point (by ts, seq) and first and
-    last route point (by seq), as up to four (lat, lon) pairs."""
+def _endpoints() -> list[Column]:
+    """First and last positioned gps point (by ts, seq) and first and last route point
+    (by seq) of a trip's rows, as up to four (lat, lon) pairs."""
     pos = F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"))
-    gps = enriched.filter(
-        (F.col("topic") == "gps") & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    ).groupBy("trip_id").agg(
-        F.min_by(pos, F.struct("ts", "seq")).alias("g0"), F.max_by(pos, F.struct("ts", "seq")).alias("g1")
-    )
-    route = enriched.filter(F.col("topic") == "route").groupBy("trip_id").agg(
-        F.min_by(pos, "seq").alias("r0"), F.max_by(pos, "seq").alias("r1")
-    )
-    return gps.join(route, "trip_id", "full_outer")
+    fixed = (F.col("topic") == "gps") & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    # Rows without an order don't count.
+    trace, planned = F.when(fixed, F.struct("ts", "seq")), F.when(F.col("topic") == "route", F.col("seq"))
+    return [
+        F.min_by(pos, trace).alias("g0"), F.max_by(pos, trace).alias("g1"),
+        F.min_by(pos, planned).alias("r0"), F.max_by(pos, planned).alias("r1"),
+    ]
+
+
+def trip_endpoints(enriched: DataFrame) -> DataFrame:
+    """The endpoints of every trip (see ``_endpoints``)."""
+    return enriched.groupBy("trip_id").agg(*_endpoints())
 
 
 def _near_endpoint(radius_m: float):
@@ -91,6 +94,23 @@ def redact_endpoints(enriched: DataFrame, radius_m: float = REDACT_RADIUS_M) ->
     return joined.filter(~drop).select(*MESSAGE_COLUMNS)
 
 
+def redacted_trips(
+    telemetry: DataFrame, routes: DataFrame, map_issues: DataFrame, radius_m: float = REDACT_RADIUS_M
+) -> DataFrame:
+    """``redact_endpoints`` of ``enrich_trips``, reading telemetry and routes only twice.
+
+    One aggregate finds both the time that route points take and the trip's endpoints.
+    """
+    own = telemetry.withColumn("first", F.col("ts"))
+    planned = routes.withColumn("topic", F.lit("route"))
+    both = own.unionByName(planned, allowMissingColumns=True)
+    ends = both.groupBy("trip_id").agg(F.min("first").alias("first"), *_endpoints())
+    issues = map_issues.withColumn("topic", F.lit("map_issue")).drop("issue_id", "note")
+    rows = telemetry.unionByName(planned, allowMissingColumns=True).unionByName(issues, allowMissingColumns=True)
+    timed = rows.join(ends, "trip_id", "left").withColumn("ts", F.when(F.col("topic") == "route", F.col("first")).otherwise(F.col("ts")))
+    return timed.filter(~(_positioned() & _near_endpoint(radius_m))).select(*MESSAGE_COLUMNS)
+
+
 def redaction_audit(enriched: DataFrame, redacted: DataFrame, radius_m: float = REDACT_RADIUS_M) -> DataFrame:
     """Per trip with position topics: rows before, rows after, and rows left near an endpoint."""
     ends = trip_endpoints(enriched)

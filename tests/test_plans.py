@@ -62,3 +62,13 @@ def test_tables_are_read_and_shuffled_once(spark, sf001, name, scans, exchanges)
     df = getattr(jobs, name)(spark, sf001)
     assert count_nodes(df, "FileScan parquet") == scans
     assert count_nodes(df, "Exchange") <= exchanges
+
+
+def test_timelines_read_telemetry_twice(spark, sf001):
+    """Once for the rows, once for the trips' first times and endpoints."""
+    timeline = jobs.merge_timeline(spark, sf001)
+    timeline.collect()  # shared shuffles show in the plan that ran
+    ran = plan_text(timeline).split("== Initial Plan ==")[0]
+    scans = [line for line in ran.splitlines() if "FileScan parquet" in line]
+    read = lambda table: sum(f"{table}.parquet" in line for line in scans)
+    assert [read(t) for t in ("telemetry", "routes", "map_issues")] == [2, 2, 1]
