@@ -28,8 +28,9 @@ from fleetindex.llm.inputs import for_python, texts
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-#: Encoded words remembered per Python worker; more are encoded again.
-REMEMBERED_WORDS = 400_000
+#: Memory for the words that a Python worker remembers, in letters, of which every word
+#: counts for ``WORD_COST`` more. Beyond that it starts anew.
+REMEMBERED, WORD_COST = 40_000_000, 90
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -162,6 +163,7 @@ class TextEncoder:
         self.bpe = bpe
         self.known: dict[str, list[int]] = {}
         self.pieces: dict[str, list[int]] = {}
+        self.size = 0
 
     def _encode_word(self, word: str) -> list[int]:
         """Words that differ in their punctuation only have pieces in common."""
@@ -174,16 +176,15 @@ class TextEncoder:
         return ids
 
     def encode(self, text: str) -> list[int]:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        if len(self.pieces) > REMEMBERED_WORDS:
-            self.pieces = {}
-        if len(self.bpe.fits) > 4 * REMEMBERED_WORDS:
-            self.bpe.fits.clear()
         known, ids = self.known, []
         for word in _BORDER.split(text):
             coded = known.get(word)
             if coded is None:
+                self.size += len(word) + WORD_COST
+                if self.size > REMEMBERED:
+                    self.size = 0
+                    for learnt in (known, self.pieces, self.bpe.fits):
+                        learnt.clear()
                 coded = known[word] = self._encode_word(word)
             ids += coded
         return ids

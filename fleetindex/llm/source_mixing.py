@@ -4,74 +4,70 @@ Each source is dealt out in blocks of rows. With a share w of the slots, its blo
 not come before slot floor(i / w) and must come before slot ceil((i + 1) / w). Giving
 each slot to the released block with the earliest deadline meets all of them
 (proportionate fairness), so that after any number of slots a source is less than one
-block from its target. Shares are exact fractions, so no error adds up. Slots are dealt
-on the driver, which sees one number per block, never rows; the rest is SQL functions.
+block from its target.
+
+Target weights are whole numbers. After as many slots as they add up to, every source has
+had exactly its weight and the same pattern begins again. So one period is dealt out,
+however many rows there are, and each block finds its slot from its number.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from array import array
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of a source that stay together.
 BLOCK_ROWS = 32
-#: A source's rows are numbered in so many slices, however large it is.
-SLICES = 4096
+#: Rows that are numbered in one task, about.
+SLICE_ROWS = 10_000
+#: The longest period that is dealt out exactly, and what other weights are rounded to.
+LONGEST_PERIOD, PARTS = 1 << 20, 1 << 16
 
 
 def tempered_weights(docs: DataFrame, source_col: str = "source", power: float = 0.5) -> DataFrame:
-    """Target weights by source: its share of the rows to ``power``, so that small
-    sources count for more than their size. Columns ``source`` and ``weight``."""
+    """Target weights by source, in parts of about ``PARTS``: its share of the rows to
+    ``power``, so that small sources count for more than their size. Columns ``source``
+    and ``weight``."""
     source = F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source")
-    return docs.groupBy(source).agg(F.pow(F.count(F.lit(1)), F.lit(power)).alias("weight"))
+    tempered = docs.groupBy(source).agg(F.pow(F.count(F.lit(1)), F.lit(power)).alias("weight"))
+    # One row per source.
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(F.lit(0)))
+    return tempered.select("source", F.greatest(F.round(share * PARTS), F.lit(1)).cast("bigint").alias("weight"))
 
 
-def exact_parts(weights: list[float | None]) -> list[int]:
-    """Whole numbers in the exact proportion of the weights. One that is missing or
-    not a positive number counts as the smallest of the others."""
+def whole_parts(weights: list[float | None]) -> list[int]:
+    """Whole numbers in the proportion of the weights, exactly so if their sum is at most
+    ``LONGEST_PERIOD``. Other weights are rounded to parts of ``PARTS``, at least one each. A
+    weight that is missing or not a positive number counts as the smallest of the others."""
     good = [Fraction(w) if w is not None and math.isfinite(w) and w > 0 else None for w in weights]
     least = min((w for w in good if w), default=Fraction(1))
     shares = [w or least for w in good]
-    whole = math.lcm(*(w.denominator for w in shares))
-    return [int(w * whole) for w in shares]
-
-
-def earliest_deadline_first(parts: list[int], blocks: list[int]) -> list[array]:
-    """The slots of each source's blocks, in order, for shares in whole ``parts``."""
-    total, slots = sum(parts), [array("q") for _ in parts]
-    waiting, ready, slot = [(0, i) for i, n in enumerate(blocks) if n], [], 0
-    while waiting or ready:
-        if not ready:
-            slot = max(slot, waiting[0][0])
+    scale = math.lcm(*(w.denominator for w in shares))
+    whole = [int(w * scale) for w in shares]
+    whole = [w // math.gcd(*whole) for w in whole]
+    if sum(whole) <= LONGEST_PERIOD:
+        return whole
+    return [max(1, round(PARTS * w / sum(shares))) for w in shares]
+
+
+def earliest_deadline_first(parts: list[int]) -> list[tuple[int, int, int]]:
+    """One period: ``(source, block, slot)`` for sources with these weights."""
+    total, dealt, slot = sum(parts), [], 0
+    waiting, ready, done = [(0, i) for i in range(len(parts))], [], [0] * len(parts)
+    while slot < total:
         while waiting and waiting[0][0] <= slot:
             i = heapq.heappop(waiting)[1]
-            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * total // parts[i]), i))
+            heapq.heappush(ready, (-(-(done[i] + 1) * total // parts[i]), i))
         i = heapq.heappop(ready)[1]
-        slots[i].append(slot)
+        dealt.append((i, done[i], slot))
+        done[i] += 1
         slot += 1
-        if len(slots[i]) < blocks[i]:
-            heapq.heappush(waiting, (len(slots[i]) * total // parts[i], i))
-    return slots
-
-
-def dealt_blocks(weights: DataFrame, rows: DataFrame, block_rows: int) -> DataFrame:
-    """``_source``, ``_block`` and ``_slot`` of every block, for ``source, weight`` and
-    ``source, n``, the number of its rows."""
-    found = sorted(rows.join(weights, "source", "left").select("source", "weight", "n").collect())
-    parts = exact_parts([r["weight"] for r in found])
-    slots = earliest_deadline_first(parts, [-(-r["n"] // block_rows) for r in found])
-    names = pa.array([r["source"] for r in found], pa.string())
-    of = pa.array([i for i, s in enumerate(slots) for _ in range(len(s))], pa.int32())
-    block = pa.array([k for s in slots for k in range(len(s))], pa.int64())
-    slot = pa.array([x for s in slots for x in s], pa.int64())
-    table = pa.table({"_source": names.take(of), "_block": block, "_slot": slot})
-    return weights.sparkSession.createDataFrame(table, "_source string, _block bigint, _slot bigint")
+        heapq.heappush(waiting, (done[i] * total // parts[i], i))
+    return dealt
 
 
 def mix_sources(
@@ -84,28 +80,43 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with ``position_col`` (bigint): sorted by it, the sources are mixed.
 
-    ``weights`` (``source``, ``weight``) defaults to ``tempered_weights``; a source it
-    doesn't name gets the smallest share, and a NULL source counts as "". Every row stays.
+    ``weights`` (``source``, ``weight``) defaults to ``tempered_weights``; see
+    ``whole_parts`` for weights that aren't whole. A source it doesn't name gets the smallest
+    share, and a NULL source counts as "". Every row stays.
     Once a source has run out its slots are missing from the positions, and the others go
     on in proportion. Within a source the order is random but always the same; repeated
     ids have neighbouring positions.
     """
+    spark = docs.sparkSession
     source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
     given = tempered_weights(docs, source_col) if weights is None else weights
+    found = sorted(
+        docs.groupBy(source.alias("source")).agg(F.count(F.lit(1)).alias("n")).join(given, "source", "left").select("source", "weight", "n").collect()
+    )
+    parts = whole_parts([r["weight"] for r in found])
+    shares = spark.createDataFrame([(r["source"], p) for r, p in zip(found, parts)], "_of string, _parts bigint")
+    period = spark.createDataFrame(
+        [(found[i]["source"], block, slot) for i, block, slot in earliest_deadline_first(parts)], "_of string, _turn bigint, _slot bigint"
+    )
+
+    # Slices are ranges of the hash by which a source's rows are ordered.
+    bits = max(1, (sum(r["n"] for r in found) // SLICE_ROWS).bit_length())
     order = F.xxhash64(F.col(id_col), F.lit("mix"))
     dealt = docs.withColumns({"_mix_key": source, "_mix_hash": order}).withColumn(
-        "_mix_slice", F.shiftrightunsigned("_mix_hash", 52)
+        "_mix_slice", F.shiftrightunsigned("_mix_hash", 64 - bits)
     )
-    sizes = docs.groupBy(source.alias("_of"), F.shiftrightunsigned(order, 52).alias("_slice")).agg(
+    sizes = docs.groupBy(source.alias("_of"), F.shiftrightunsigned(order, 64 - bits).alias("_slice")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    blocks = dealt_blocks(given, sizes.groupBy(F.col("_of").alias("source")).agg(F.sum("_n").alias("n")), block_rows)
     ahead = Window.partitionBy("_of").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     first, last = F.floor(F.col("_before") / block_rows), F.floor((F.col("_before") + F.col("_n") - 1) / block_rows)
     before = (
         sizes.withColumn("_before", F.coalesce(F.sum("_n").over(ahead), F.lit(0)))
         .withColumn("_block", F.explode(F.sequence(first, last)))
-        .join(blocks.withColumnRenamed("_source", "_of"), ["_of", "_block"])
+        .join(shares, "_of")
+        .withColumn("_turn", F.col("_block") % F.col("_parts"))
+        .join(period, ["_of", "_turn"])
+        .withColumn("_slot", F.col("_slot") + F.floor(F.col("_block") / F.col("_parts")) * sum(parts))
         .groupBy("_of", "_slice")
         .agg(F.first("_before").alias("_before"), F.array_sort(F.collect_list("_slot")).alias("_slots"))
     )

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from fleetindex.llm.inputs import for_python, texts
 
-#: Words remembered per Python worker; more are encoded again, never miscounted.
-REMEMBERED_WORDS = 600_000
+#: Memory for the words that a Python worker remembers, in letters, of which every word
+#: counts for ``WORD_COST`` more. Beyond that it starts anew; no word is miscounted.
+REMEMBERED, WORD_COST = 60_000_000, 90
 #: Bytes of words handed to the library at once.
 ENCODE_BYTES = 1 << 20
 
@@ -48,6 +49,7 @@ class WordCounter:
     def __init__(self, definition: str):
         self.tok = load_tokenizer(definition)
         self.known: dict[str, int] = {"": 0}
+        self.size = 0
 
     def _learn(self, words: list[str]) -> None:
         batch, size = [], 0
@@ -62,11 +64,12 @@ class WordCounter:
     def _encode(self, batch: list[str]) -> None:
         coded = self.tok.encode_batch_fast(batch, add_special_tokens=False)
         self.known.update(zip(batch, map(len, coded)))
+        self.size += sum(map(len, batch)) + WORD_COST * len(batch)
 
     def count(self, batch: list[str]) -> list[int]:
         """Tokens of each text."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": 0}
+        if self.size > REMEMBERED:
+            self.known, self.size = {"": 0}, 0
         split = [t.replace("\n", " ").split(" ") for t in batch]
         self._learn(list(set().union(*split) - self.known.keys()))
         get = self.known.__getitem__

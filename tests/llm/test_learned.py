@@ -1,12 +1,13 @@
 """Embedding links against brute force; quality votes on held-out documents."""
 
 import os
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetindex.llm import pivot_index, queries
+from fleetindex.llm import pivot_index, quality_votes, queries
 
 
 def brute_force(ids, rows, least):
@@ -81,3 +82,22 @@ def test_quality_votes_hold_on_unseen_documents(spark, data_root):
     right = seen.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0]
     clean = seen.filter("quality = 1").agg(F.avg("predicted")).first()[0]
     assert right > 0.95 and clean > 0.98
+
+
+def test_votes_equal_a_plain_loop(spark):
+    """Each text against each example, one by one."""
+    rng = random.Random(8)
+    some = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(rng.randrange(2, 40)))
+    rows = [(i, some("abcdef" if i % 2 else "defghi")) for i in range(300)] + [(300, ""), (301, None), (302, "\U0001f600")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    voters = quality_votes.learn(docs, spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int"))
+    got = {r["doc_id"]: r["score"] for r in quality_votes.score(docs, voters).collect()}
+    share = sum(voters.labels) / len(voters.labels)
+    for i, text in rows:
+        place = np.sqrt(quality_votes.term_counts(text or "")) @ voters.basis
+        length = np.linalg.norm(place)
+        near = sorted(((float(place @ v) / length if length else 0.0, y) for v, y in zip(voters.vectors, voters.labels)), reverse=True)
+        votes = [(max(c, 0) ** 4, y) for c, y in near[: quality_votes.NEIGHBOURS]]
+        total = sum(w for w, _ in votes)
+        assert got[i] == pytest.approx(sum(w * y for w, y in votes) / total if total else share, abs=1e-6)
+    assert np.mean([(got[i] >= 0.5) == i % 2 for i in range(200, 300)]) > 0.9

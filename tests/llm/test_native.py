@@ -132,3 +132,15 @@ def test_mix_keeps_to_exact_weights_however_long_it_gets(spark):
     for position, source in sorted((r["position"], r["source"]) for r in out.collect())[:29_000]:
         count[source] += 1
         assert all(abs(count[s] - (position + 1) * w / 100_000) < 1 for s, w in weights.items())
+
+
+def test_tempered_weights_are_whole_and_repeat_their_pattern(spark):
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 50 == 0, "few").otherwise("many").alias("source"))
+    weights = {r["source"]: r["weight"] for r in source_mixing.tempered_weights(docs).collect()}
+    assert weights == {"few": 8192, "many": 57344}
+    count = Counter()
+    for position, source in sorted((r["position"], r["source"]) for r in source_mixing.mix_sources(docs, block_rows=1).collect())[:6000]:
+        count[source] += 1
+        assert all(abs(count[s] - (position + 1) * w / 65536) < 1 for s, w in weights.items())
+    assert source_mixing.whole_parts([0.5, 0.25, None, -1.0]) == [2, 1, 1, 1]
+    assert sum(source_mixing.whole_parts([2**0.5, 1.0, 1e-9])) == 65537
