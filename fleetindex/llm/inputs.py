@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetindex.session import configure
+from fleetindex.session import configure, job_dir
 
 #: Bytes of one Arrow batch sent to Python, so that long texts cannot pile up.
 BATCH_BYTES = 8 * 1024 * 1024
@@ -35,6 +35,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again.
+
+    Like a checkpoint, but its columns are compressed, for results with many rows.
+    """
+    path = f"{job_dir(df.sparkSession, 'rows')}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` worked out once, however often ``use`` names it.
 

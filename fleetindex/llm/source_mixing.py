@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: Rows of a source that stay together.
 BLOCK_ROWS = 32
 #: Rows that are numbered in one task, about.
-SLICE_ROWS = 10_000
+SLICE_ROWS = 1_000
 #: The longest period that is dealt out exactly, and what other weights are rounded to.
 LONGEST_PERIOD, PARTS = 1 << 20, 1 << 16
 

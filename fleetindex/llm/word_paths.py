@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from fleetindex.llm.byte_windows import least_within, rolling
 from fleetindex.llm.hot_keys import join_spread
-from fleetindex.llm.inputs import for_python, texts
+from fleetindex.llm.inputs import for_python, saved, texts
 from fleetindex.llm.repeated_bytes import merged
 from fleetindex.llm.shingles import AS_WRITTEN, mix, word_hashes
 
@@ -147,7 +147,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc``, ``start`` and ``end`` in words; spans may overlap."""
     cut = _cut(docs)
     marks = cut.groupBy("mark").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").checkpoint()
-    met = join_spread(cut, marks, "mark", "rows", F.col("doc")).select(_PATH).checkpoint()
+    met = saved(join_spread(cut, marks, "mark", "rows", F.col("doc")).select(_PATH))
     only = {c: F.when(F.min(c) == F.max(c), F.min(c)).otherwise(_NONE).alias(c) for c in ("before", "after")}
     known = (
         met.groupBy("mark", "content")
@@ -164,7 +164,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     branching = known.groupBy("mark").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").checkpoint()
     differing = join_spread(known, branching, "mark", "kinds", F.col("content"))
-    windows = _windows(docs, differing.select("source.*", (F.col("n") == 1).alias("alone"))).checkpoint()
+    windows = saved(_windows(docs, differing.select("source.*", (F.col("n") == 1).alias("alone"))))
     twice = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").checkpoint()
     edges = join_spread(windows.filter("alone"), twice, "hash", "n", F.col("doc")).select(
         "doc", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end")
