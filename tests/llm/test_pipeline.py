@@ -31,3 +31,11 @@ def test_encoding_keeps_the_order_of_several_files(spark, scratch_dir):
     encoded.write.parquet(f"{scratch_dir}/encoded")
     again = spark.read.parquet(f"{scratch_dir}/encoded").orderBy("position").select("doc_id").collect()
     assert [r["doc_id"] for r in again] == [i for i, _ in rows]
+
+
+def test_documents_of_repeated_lines_and_blank_ones_go(spark, scratch_dir):
+    passage = "\n".join(f"line {i} of a passage" for i in range(5))
+    texts = [passage, f"{passage}\n\n \t\n", f"own line\n{passage}", " \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, docs, scratch_dir).collect()}
+    assert left == {0: passage, 2: "own line", 3: " \n"}
