@@ -15,11 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetindex.functions.keys import percent_encode
 from fleetindex.plans import archive_progress as ap
 from fleetindex.plans import bundles as bd
 from fleetindex.plans import catalog as ct
 from fleetindex.plans import delivery as dl
 from fleetindex.plans import device_sketches as ds
+from fleetindex.plans import event_review as er
 from fleetindex.plans import imu_model as imu
 from fleetindex.plans import incidents as inc
 from fleetindex.plans import inventory as inv
@@ -500,6 +502,37 @@ def recall_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ap.recall_uploads(_t(spark, data_dir, "upload_receipts"), manifest, matches, sized(spark, data_dir))
 
 
+def archive_finished_logs(
+    spark: SparkSession, data_dir: str, rates: dict[str, float] = bd.RATES, bucket: str = ARCHIVE_BUCKET, out_dir: str | None = None
+) -> DataFrame:
+    """Logs in standard storage that no upload waits for; a manifest of them is written as CSV."""
+    matches, kept = _matches_and_kept(spark, data_dir)
+    status = bd.upload_status(_t(spark, data_dir, "upload_receipts"))
+    with run_folder(spark, "finished_logs", out_dir) as out:
+        manifest = mt.restore_manifest(matches, kept, bucket)
+        parquet_io.write_table(ap.finished_logs(indexed(spark, data_dir), manifest, status, rates), f"{out}/table")
+        logs = spark.read.parquet(f"{out}/table")
+        csv_export.write_manifest(logs.select(F.lit(bucket).alias("bucket"), percent_encode("key").alias("encoded_key")), f"{out}/csv")
+        return logs
+
+
+def review_imu_events(
+    spark: SparkSession, data_dir: str, limit_ms2: float = tm.IMU_LIMIT_MS2, bucket: str = ARCHIVE_BUCKET, out_dir: str | None = None
+) -> DataFrame:
+    """Acceleration spikes of kept trips with the files that show them; a manifest of those to restore is written as CSV."""
+    matches, kept = _matches_and_kept(spark, data_dir)
+    sizes = sized(spark, data_dir)
+    spikes = spike_locations(spark, data_dir, limit_ms2).join(kept.select("trip_id"), "trip_id", "left_semi")
+    files = er.own_files(matches, mt.resolve_shared_serials(matches, sizes))
+    with run_folder(spark, "imu_review", out_dir) as out:
+        parquet_io.write_table(er.recordings_of_spikes(spikes, files, sizes), f"{out}/table")
+        events = spark.read.parquet(f"{out}/table")
+        keys = events.select(F.explode("archived").alias("key")).distinct()
+        csv_export.write_manifest(keys.select(F.lit(bucket).alias("bucket"), percent_encode("key").alias("encoded_key")), f"{out}/csv")
+        n = F.size("archived").cast("bigint").alias("n_archived")
+        return events.select("trip_id", "seq", "ts", "accel", "lat", "lon", "files", n, "archived_bytes")
+
+
 def trip_archive_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stage of every current trip; saved as a table with one row per trip."""
     current = trips(spark, data_dir)

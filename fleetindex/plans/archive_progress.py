@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetindex.plans.bundles import BUNDLES_CTE, UPLOAD_STATUS_CTE, normalise_status
+from fleetindex.plans.bundles import BUNDLES_CTE, BYTES_PER_GB, RATES, UPLOAD_STATUS_CTE, normalise_status
 from fleetindex.plans.inventory import ARCHIVE_CLASSES
 from fleetindex.plans.matching import MATCHES_CTE
 from fleetindex.plans.trips import TRIP_QUARANTINE_SQL
 
 
-def _archived():
+def archived() -> Column:
+    """Whether a file must be restored before it can be read."""
     return F.coalesce(F.col("storage_class").isin(*ARCHIVE_CLASSES), F.lit(False))
 
 
@@ -19,7 +20,7 @@ def files_of_bundles(bundles: DataFrame, matches: DataFrame, sized: DataFrame) -
     """Each file that a bundle's trips need, once per bundle, and whether it is archived."""
     pairs = matches.select("trip_id", "key").join(bundles.select("trip_id", "bundle_id"), "trip_id")
     files = pairs.select("bundle_id", "key").distinct().join(sized.select("key", "size_bytes", "storage_class"), "key", "left")
-    return files.select("bundle_id", "key", "size_bytes", _archived().alias("archived"))
+    return files.select("bundle_id", "key", "size_bytes", archived().alias("archived"))
 
 
 def bundle_restore_plan(bundles: DataFrame, files: DataFrame) -> DataFrame:
@@ -31,10 +32,10 @@ def bundle_restore_plan(bundles: DataFrame, files: DataFrame) -> DataFrame:
     def size(of):
         return F.coalesce(F.sum(F.when(of, F.col("size_bytes"))), F.lit(0)).cast("bigint")
 
-    archived = F.col("archived")
+    stored = F.col("archived")
     per = files.groupBy("bundle_id").agg(
-        count(archived).alias("n_archived"), size(archived).alias("archived_bytes"),
-        count(~archived).alias("n_ready"), size(~archived).alias("ready_bytes"),
+        count(stored).alias("n_archived"), size(stored).alias("archived_bytes"),
+        count(~stored).alias("n_ready"), size(~stored).alias("ready_bytes"),
     )
     return bundles.select("bundle_id").distinct().join(per, "bundle_id", "left").na.fill(0)
 
@@ -67,7 +68,7 @@ def trip_archive_status(
     per = files.groupBy("trip_id").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.count("uploaded").alias("n_uploaded"),
-        F.count(F.when(F.col("uploaded").isNull() & _archived(), F.lit(1))).alias("n_archived"),
+        F.count(F.when(F.col("uploaded").isNull() & archived(), F.lit(1))).alias("n_archived"),
     )
     counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_files", "n_uploaded", "n_archived")]
     bad = quarantine.select("trip_id").distinct().withColumn("_bad", F.lit(True))
@@ -86,6 +87,22 @@ def trip_archive_status(
     )
 
 
+def finished_logs(indexed: DataFrame, manifest: DataFrame, status: DataFrame, rates: dict[str, float] = RATES) -> DataFrame:
+    """Logs in standard storage that no upload waits for, with what archiving them saves a month.
+
+    ``reason`` is 'uploaded' for files of kept trips that have been delivered, and
+    'not_needed' for those that no kept trip needs.
+    """
+    sent = F.coalesce(F.col("uploaded"), F.lit(False)).alias("sent")
+    needed = manifest.select("key").join(status.select("key", "uploaded"), "key", "left").select("key", sent)
+    logs = indexed.filter("storage_class = 'STANDARD'").select("key", "size_bytes").join(needed, "key", "left")
+    saved = rates["standard_storage_per_gb_month"] - rates["archive_storage_per_gb_month"]
+    return logs.filter("sent IS NULL OR sent").select(
+        "key", F.when(F.col("sent"), "uploaded").otherwise("not_needed").alias("reason"), "size_bytes",
+        (F.col("size_bytes") / F.lit(BYTES_PER_GB) * F.lit(saved)).alias("saving_usd_month"),
+    )
+
+
 # Reference SQL (DuckDB dialect).
 
 CLASSES_CTE = """,
@@ -129,3 +146,11 @@ SELECT trip_id,
        n_files, n_uploaded, n_archived
 FROM counts
 """
+
+FINISHED_LOGS_SQL = "WITH " + MATCHES_CTE + "," + UPLOAD_STATUS_CTE + """
+SELECT key, CASE WHEN key IN (SELECT key FROM manifest) THEN 'uploaded' ELSE 'not_needed' END AS reason,
+       size_bytes, size_bytes / 1e9 * (0.021 - 0.00099) AS saving_usd_month
+FROM sized
+WHERE storage_class = 'STANDARD' AND key IN (SELECT key FROM logs)
+  AND (key NOT IN (SELECT key FROM manifest) OR key IN (SELECT key FROM status WHERE uploaded))
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetindex.functions import keys as K
@@ -113,6 +113,12 @@ def restore_manifest(matches: DataFrame, kept: DataFrame, bucket: str) -> DataFr
     )
 
 
+def robot_unit(key: str) -> Column:
+    """The unit whose folder holds a file: the second part of its key, or '' for files of no unit."""
+    # The part between the first two slashes; a key with fewer than two has none.
+    return F.regexp_extract(key, "^[^/]*/(unit-[^/]*)/", 1)
+
+
 def resolve_shared_serials(matches: DataFrame, sized: DataFrame) -> DataFrame:
     """Which robot drove each trip of a serial that several robots share.
 
@@ -121,10 +127,8 @@ def resolve_shared_serials(matches: DataFrame, sized: DataFrame) -> DataFrame:
     starts nearest to it, or to the first of several at the same distance. ``n_foreign``
     files belong to other units and only match because of the serial.
     """
-    # The part between the first two slashes; a key with fewer than two has none.
-    unit = F.regexp_extract("key", "^[^/]*/(unit-[^/]*)/", 1)
     gap = F.abs(seconds_between("trip_start_ts", "log_start_ts"))
-    files = matches.withColumns({"unit": unit, "gap": gap}).filter("unit <> ''").join(sized.select("key", "size_bytes"), "key", "left")
+    files = matches.withColumns({"unit": robot_unit("key"), "gap": gap}).filter("unit <> ''").join(sized.select("key", "size_bytes"), "key", "left")
     per = files.groupBy("trip_id", "unit").agg(
         F.min("gap").alias("gap"), F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes")
     )

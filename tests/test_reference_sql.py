@@ -5,6 +5,7 @@ import pytest
 from fleetindex import jobs
 from fleetindex.plans import archive_progress as ap
 from fleetindex.plans import bundles as bd
+from fleetindex.plans import event_review as er
 from fleetindex.plans import incidents as inc
 from fleetindex.plans import inventory as inv
 from fleetindex.plans import listing_report as lr
@@ -81,6 +82,8 @@ CASES.update({
     "concurrent_robots": (jobs.concurrent_robots, tr.CONCURRENT_ROBOTS_SQL),
     "spike_locations": (jobs.spike_locations, tm.SPIKE_LOCATIONS_SQL),
     "resolve_shared_serials": (jobs.resolve_shared_serials, mt.RESOLVE_SHARED_SERIALS_SQL),
+    "archive_finished_logs": (jobs.archive_finished_logs, ap.FINISHED_LOGS_SQL),
+    "review_imu_events": (jobs.review_imu_events, er.REVIEW_IMU_EVENTS_SQL),
     "index_to_manifest": (jobs.index_to_manifest, mt.RESTORE_MANIFEST_SQL),
 })
 
