@@ -384,6 +384,11 @@ def deliver_archives(
     return dl.deliver_archives(rows, kept, outbox or job_dir(spark, "outbox"), target_bytes)
 
 
+def withdraw_trips(spark: SparkSession, data_dir: str, outbox: str) -> DataFrame:
+    """Take trips with incident reports out of the archives delivered to ``outbox``; all withdrawn trips."""
+    return dl.withdraw_trips(_t(spark, data_dir, "incidents"), outbox)
+
+
 def trip_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.trip_distance(_t(spark, data_dir, "telemetry"))
 

@@ -38,10 +38,10 @@ def deliver(spark, trips, outbox):
     return sorted(map(tuple, delivery.deliver_archives(rows, kept, outbox, TARGET).collect()))
 
 
-def unpacked(outbox):
+def unpacked(outbox, names=None):
     """What each archive holds: (trip, rows in order of the files' names, metadata)."""
     out = defaultdict(dict)
-    for name in delivery.archives(outbox):
+    for name in names or delivery.archives(outbox):
         with tarfile.open(os.path.join(outbox, name)) as tar:
             for m in tar:
                 trip, file = m.name.split("/")
@@ -95,6 +95,40 @@ def test_a_stopped_run_is_completed(spark, scratch_dir, trips):
     assert set(names[:2]) <= set(delivery.archives(stopped))
 
 
+def withdraw(spark, outbox, reports):
+    incidents = spark.createDataFrame(reports, "trip_id bigint, reported_at timestamp_ntz")
+    return {r["trip_id"]: (r["archive"], r["n_messages"], r["first_reported"]) for r in delivery.withdraw_trips(incidents, outbox).collect()}
+
+
+def test_reported_trips_are_withdrawn(spark, scratch_dir, trips, monkeypatch):
+    outbox, later = f"{scratch_dir}/outbox", START + dt.timedelta(days=1)
+    delivered = {r[0]: r[1] for r in deliver(spark, trips, outbox)}
+    before = {n: open(f"{outbox}/{n}", "rb").read() for n in delivery.archives(outbox)}
+    assert withdraw(spark, outbox, [(None, START), (99, START)]) == {} and delivery.current_archives(spark, outbox) == sorted(before)
+
+    # Trip 24 has an archive of its own. The first try stops before it is recorded.
+    shared = next(n for n in before if sum(a == n for a in delivered.values()) > 2)
+    first, second, *_ = sorted(t for t, a in delivered.items() if a == shared)
+    reports = [(24, later), (first, later), (first, START), (first, START), (None, START), (99, START)]
+    with monkeypatch.context() as m, pytest.raises(ZeroDivisionError):
+        m.setattr(delivery, "export_csv", lambda *_: 1 / 0)
+        withdraw(spark, outbox, reports)
+    assert delivery.current_archives(spark, outbox) == sorted(before)
+
+    for gone, known in [({24, first}, reports), ({24, first}, reports), ({24, first, second}, [*reports, (second, later)])]:
+        want = {t: (delivered[t], len(trips[t]), START if t == first else later) for t in gone}
+        assert withdraw(spark, outbox, known) == want
+        names = delivery.current_archives(spark, outbox)
+        held = unpacked(outbox, names)
+        assert sorted(t for a in held.values() for t in a) == sorted(set(trips) - gone) and all(held.values())
+        whole = unpacked(outbox, list(before))
+        assert all(found == whole[delivered[t]][t] for a in held.values() for t, found in a.items())
+        assert {n for n in names if n in before} == set(before) - {delivered[t] for t in gone}
+    assert all(open(f"{outbox}/{n}", "rb").read() == data for n, data in before.items())
+    # Another delivery doesn't bring them back.
+    assert {r[0] for r in deliver(spark, trips, outbox)} == set(trips) - gone
+
+
 def test_no_trips_leave_an_empty_outbox(spark, scratch_dir):
     assert deliver(spark, {}, f"{scratch_dir}/none") == [] == delivery.archives(f"{scratch_dir}/none")
 
