@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetindex.llm.hot_keys import join_spread
 from fleetindex.llm.inputs import for_python, texts
 from fleetindex.llm.shingles import CELLS, Bands, cell_counts, shingle_set
 from fleetindex.operators.components import connected_components
@@ -26,23 +27,26 @@ BLOCK = 1024
 MARKS = 1 << 23
 
 
-def _describe(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: set size, a hash of the set, and counts by cell."""
+def _describe(docs: DataFrame, words: int, bands: Bands) -> DataFrame:
+    """Per document: set size, a hash of the set, counts by cell, and signatures."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            sets = [shingle_set(t, words) for t in b.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    b.column("doc_id"),
-                    pa.array(map(len, sets), pa.int64()),
-                    pa.array([s.tobytes() for s in map(_digest, sets)], pa.binary()),
-                    pa.array([cell_counts(s).tobytes() for s in sets], pa.binary()),
-                ],
-                ["id", "size", "same", "cells"],
-            )
+            for at in range(0, b.num_rows, 256):
+                part = b.slice(at, 256)
+                sets = [shingle_set(t, words) for t in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id"),
+                        pa.array(map(len, sets), pa.int64()),
+                        pa.array([s.tobytes() for s in map(_digest, sets)], pa.binary()),
+                        pa.array([cell_counts(s).tobytes() for s in sets], pa.binary()),
+                        pa.array([bands.signatures(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                    ],
+                    ["id", "size", "same", "cells", "keys"],
+                )
 
-    return docs.mapInArrow(rows, "id bigint, size bigint, same binary, cells binary")
+    return docs.mapInArrow(rows, "id bigint, size bigint, same binary, cells binary, keys array<bigint>")
 
 
 def _digest(shingles: np.ndarray) -> np.ndarray:
@@ -50,20 +54,6 @@ def _digest(shingles: np.ndarray) -> np.ndarray:
     return np.array([shingles.sum(), (shingles * (shingles | np.uint64(1))).sum()], dtype=np.uint64)
 
 
-def _signed(docs: DataFrame, words: int, bands: Bands) -> DataFrame:
-    """One row per signature of each document."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for at in range(0, b.num_rows, 256):
-                part = b.slice(at, 256)
-                keys = [bands.signatures(shingle_set(t, words)) for t in part.column("text").to_pylist()]
-                ids = np.repeat(part.column("doc_id").to_numpy(), list(map(len, keys)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(ids)], ["key", "id"])
-
-    return docs.mapInArrow(rows, "key bigint, id bigint")
-
-
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, bands: Bands) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose sets are similar, by their exact intersection."""
     spark = docs.sparkSession
@@ -137,16 +127,15 @@ def similar_groups(
     source = texts(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
     known = source.filter("doc_id is not null")
     bands = Bands(percent, 100, docs.count())
-    described = _describe(source, words).checkpoint()
+    described = _describe(source, words, bands).checkpoint()
     firsts = described.filter("size > 0").groupBy("same").agg(F.min("id").alias("first"))
     twins = described.join(firsts, "same").select(F.col("first").alias("a"), F.col("id").alias("b")).filter("a < b")
     distinct = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
 
-    of_key = Window.partitionBy("key")
+    signed = described.filter("id is not null").select("id", F.explode("keys").alias("key"))
+    leaders = signed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
     shared = (
-        _signed(known, words, bands)
-        .withColumns({"leader": F.min("id").over(of_key), "last": F.max("id").over(of_key)})
-        .filter("leader < last")
+        join_spread(signed, leaders.filter("leader < last").checkpoint(), "key", "n", F.col("id"))
         .join(distinct.select("id"), "id", "left_semi")
         .select("key", "id", "leader")
         .checkpoint()
@@ -157,10 +146,10 @@ def similar_groups(
     groups = _groups(links)
 
     grouped = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    ends = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))
     apart = (
-        grouped.withColumns({"least": F.min("component").over(of_key), "most": F.max("component").over(of_key)})
-        .filter("least < most")
-        .select("key", "id", "component")
+        join_spread(grouped, ends.filter("least < most").checkpoint(), "key", "n", F.col("id"))
+        .select("key", "n", "id", "component")
         .checkpoint()
     )
     if not apart.isEmpty():
@@ -194,10 +183,12 @@ def _plausible(pairs: DataFrame, described: DataFrame, bands: Bands) -> DataFram
 
 
 def _across_groups(apart: DataFrame, described: DataFrame, bands: Bands) -> DataFrame:
-    """Plausible pairs of documents that share a signature but not a group."""
-    blocks = apart.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    """Plausible pairs of documents that share a signature but not a group.
+
+    ``apart`` holds in ``n`` how many documents share the signature.
+    """
     dealt = (
-        apart.join(blocks, "key")
+        apart.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
         .withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("key", "id", "component", "side", F.least("side", "other").alias("a"), F.greatest("side", "other").alias("b"))

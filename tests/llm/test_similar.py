@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from fleetindex.llm import jaccard_join
+from fleetindex.llm import hot_keys, jaccard_join
 from fleetindex.llm.shingles import Bands, shingle_set
 
 
@@ -61,6 +61,13 @@ def test_groups_equal_brute_force(spark, words, percent):
     assert groups(spark, rows, words, percent) == plain_groups(rows, words, percent)
 
 
+def test_signatures_of_very_many_documents_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "HOT_SHARE", 1e-4)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 3)
+    rows = made_up_rows()
+    assert groups(spark, rows, 3, 90) == plain_groups(rows, 3, 90)
+
+
 def test_groups_of_the_table_equal_brute_force(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text").collect()
     assert groups(spark, [tuple(r) for r in docs], 3, 90) == plain_groups([tuple(r) for r in docs], 3, 90)
