@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetindex.llm.hot_keys import join_spread
+from fleetindex.llm.hot_keys import with_ends
 from fleetindex.llm.inputs import for_python, texts
 from fleetindex.llm.shingles import CELLS, Bands, cell_counts, shingle_set
 from fleetindex.operators.components import connected_components
@@ -133,11 +133,11 @@ def similar_groups(
     distinct = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
 
     signed = described.filter("id is not null").select("id", F.explode("keys").alias("key"))
-    leaders = signed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
     shared = (
-        join_spread(signed, leaders.filter("leader < last").checkpoint(), "key", "n", F.col("id"))
+        with_ends(signed, "key", "id")
+        .filter("least < most")
         .join(distinct.select("id"), "id", "left_semi")
-        .select("key", "id", "leader")
+        .select("key", "id", F.col("least").alias("leader"))
         .checkpoint()
     )
     stars = shared.select(F.col("leader").alias("a"), F.col("id").alias("b")).filter("a < b").distinct()
@@ -145,13 +145,8 @@ def similar_groups(
     links = twins.union(_verified(tried, known, words, bands)).checkpoint()
     groups = _groups(links)
 
-    grouped = shared.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    ends = grouped.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("n"))
-    apart = (
-        join_spread(grouped, ends.filter("least < most").checkpoint(), "key", "n", F.col("id"))
-        .select("key", "n", "id", "component")
-        .checkpoint()
-    )
+    grouped = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    apart = with_ends(grouped.checkpoint(), "key", "component").filter("least < most").select("key", "n", "id", "component").checkpoint()
     if not apart.isEmpty():
         more = _across_groups(apart, distinct, bands).join(tried, ["a", "b"], "left_anti").checkpoint()
         groups = _groups(links.union(_verified(more, known, words, bands)))

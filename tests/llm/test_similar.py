@@ -61,7 +61,19 @@ def test_groups_equal_brute_force(spark, words, percent):
     assert groups(spark, rows, words, percent) == plain_groups(rows, words, percent)
 
 
-def test_signatures_of_very_many_documents_are_dealt_over_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("hot_share", [1e-4, 0.01, 1])
+def test_ends_of_keys_equal_plain_ones(spark, monkeypatch, hot_share):
+    monkeypatch.setattr(hot_keys, "HOT_SHARE", hot_share)
+    rng = random.Random(3)
+    rows = [(0 if rng.random() < 0.3 else rng.randrange(1, 900), rng.randrange(10**6)) for _ in range(5000)]
+    values = {}
+    for k, v in rows:
+        values.setdefault(k, []).append(v)
+    got = hot_keys.with_ends(spark.createDataFrame(rows, "key bigint, id bigint"), "key", "id").select("key", "id", "least", "most", "n")
+    assert sorted(map(tuple, got.collect())) == sorted((k, v, min(values[k]), max(values[k]), len(values[k])) for k, v in rows)
+
+
+def test_frequent_signatures_are_not_gathered(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "HOT_SHARE", 1e-4)
     monkeypatch.setattr(jaccard_join, "BLOCK", 3)
     rows = made_up_rows()
