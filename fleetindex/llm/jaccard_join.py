@@ -17,18 +17,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetindex.llm.hot_keys import with_ends
-from fleetindex.llm.inputs import for_python, texts
+from fleetindex.llm.inputs import for_python, saved, texts
 from fleetindex.llm.shingles import CELLS, Bands, cell_counts, shingle_set
 from fleetindex.operators.components import connected_components
 
 #: Documents of one signature compared in one task are at most about twice this many.
 BLOCK = 1024
+#: Shingles whose signatures are gathered in one bucket, about.
+BUCKET = 1 << 19
+#: Bits of a signature that are compared within its bucket; those above choose the bucket.
+KEY_BITS = 40
 #: Marks of the documents whose sets are wanted: this many bits go to every executor.
 MARKS = 1 << 23
 
 
-def _describe(docs: DataFrame, words: int, bands: Bands) -> DataFrame:
-    """Per document: set size, a hash of the set, counts by cell, and signatures."""
+def _describe(docs: DataFrame, words: int) -> DataFrame:
+    """Per document: set size, a hash of the set, and counts by cell."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -41,12 +45,71 @@ def _describe(docs: DataFrame, words: int, bands: Bands) -> DataFrame:
                         pa.array(map(len, sets), pa.int64()),
                         pa.array([s.tobytes() for s in map(_digest, sets)], pa.binary()),
                         pa.array([cell_counts(s).tobytes() for s in sets], pa.binary()),
-                        pa.array([bands.signatures(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["id", "size", "same", "cells", "keys"],
+                    ["id", "size", "same", "cells"],
                 )
 
-    return docs.mapInArrow(rows, "id bigint, size bigint, same binary, cells binary, keys array<bigint>")
+    return docs.mapInArrow(rows, "id bigint, size bigint, same binary, cells binary")
+
+
+def packed(numbers: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of 64-bit numbers, all first bytes, then all second ones, and so on.
+
+    Small numbers leave long stretches of zeros, which Spark's compression takes away.
+    """
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    out = np.zeros((len(data) // width, 8), dtype=np.uint8)
+    out[:, :width] = np.frombuffer(data, dtype=np.uint8).reshape(width, -1).T
+    return out.view(np.int64).ravel()
+
+
+def _meetings(docs: DataFrame, words: int, bands: Bands, buckets: int) -> DataFrame:
+    """Documents that share a signature: ``key``, ``id`` and the least such id, ``leader``.
+
+    Most signatures belong to one document only, and there are hundreds for each. So they
+    travel in packets, one for each bucket and batch of documents, and not as rows.
+    """
+
+    def packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            b = b.sort_by("doc_id")
+            signed = [bands.signatures(shingle_set(t.as_py(), words)) for t in b.column("text")]
+            if not sum(map(len, signed)):
+                continue
+            keys = np.concatenate(signed)
+            ids = np.repeat(b.column("doc_id").to_numpy(), [len(s) for s in signed])
+            bucket = ((keys >> np.uint64(KEY_BITS)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            numbers, firsts = np.unique(bucket[order], return_index=True)
+            parts = np.split(order, firsts[1:])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(numbers),
+                    pa.array([packed(keys[p], KEY_BITS // 8) for p in parts], pa.binary()),
+                    pa.array([packed(np.diff(ids[p], prepend=0), 8) for p in parts], pa.binary()),
+                ],
+                ["bucket", "keys", "steps"],
+            )
+
+    sent = docs.mapInArrow(packets, "bucket bigint, keys binary, steps binary")
+    return sent.groupBy("bucket").applyInArrow(shared_keys, "key bigint, id bigint, leader bigint")
+
+
+def shared_keys(table: pa.Table) -> pa.Table:
+    """The signatures of one bucket that several documents have."""
+    keys = np.concatenate([unpacked(k, KEY_BITS // 8) for k in table.column("keys").to_pylist()])
+    ids = np.concatenate([np.cumsum(unpacked(s, 8)) for s in table.column("steps").to_pylist()])
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    firsts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    counts = np.diff(np.append(firsts, len(keys)))
+    several = np.repeat(ids[firsts] < ids[firsts + counts - 1], counts)
+    bucket = table.column("bucket")[0].as_py()
+    leaders = np.repeat(ids[firsts], counts)
+    return pa.table({"key": (keys + (bucket << KEY_BITS))[several], "id": ids[several], "leader": leaders[several]})
 
 
 def _digest(shingles: np.ndarray) -> np.ndarray:
@@ -127,26 +190,21 @@ def similar_groups(
     source = texts(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
     known = source.filter("doc_id is not null")
     bands = Bands(percent, 100, docs.count())
-    described = _describe(source, words, bands).checkpoint()
+    described = _describe(source, words).checkpoint()
     firsts = described.filter("size > 0").groupBy("same").agg(F.min("id").alias("first"))
     twins = described.join(firsts, "same").select(F.col("first").alias("a"), F.col("id").alias("b")).filter("a < b")
     distinct = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
 
-    signed = described.filter("id is not null").select("id", F.explode("keys").alias("key"))
-    shared = (
-        with_ends(signed, "key", "id")
-        .filter("least < most")
-        .join(distinct.select("id"), "id", "left_semi")
-        .select("key", "id", F.col("least").alias("leader"))
-        .checkpoint()
-    )
+    buckets = 1 + (described.agg(F.sum("size")).first()[0] or 0) // BUCKET
+    meetings = _meetings(known, words, bands, buckets)
+    shared = saved(meetings.join(distinct.select("id"), "id", "left_semi").select("key", "id", "leader"))
     stars = shared.select(F.col("leader").alias("a"), F.col("id").alias("b")).filter("a < b").distinct()
     tried = _plausible(stars, distinct, bands).checkpoint()
     links = twins.union(_verified(tried, known, words, bands)).checkpoint()
     groups = _groups(links)
 
     grouped = shared.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = with_ends(grouped.checkpoint(), "key", "component").filter("least < most").select("key", "n", "id", "component").checkpoint()
+    apart = with_ends(saved(grouped), "key", "component").filter("least < most").select("key", "n", "id", "component").checkpoint()
     if not apart.isEmpty():
         more = _across_groups(apart, distinct, bands).join(tried, ["a", "b"], "left_anti").checkpoint()
         groups = _groups(links.union(_verified(more, known, words, bands)))

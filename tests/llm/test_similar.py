@@ -3,7 +3,9 @@
 import os
 import random
 import re
+import zlib
 
+import numpy as np
 import pytest
 
 from fleetindex.llm import hot_keys, jaccard_join
@@ -61,6 +63,26 @@ def test_groups_equal_brute_force(spark, words, percent):
     assert groups(spark, rows, words, percent) == plain_groups(rows, words, percent)
 
 
+def test_packed_signatures_take_little_room_and_meet_as_plain_ones(spark):
+    rng, bands = random.Random(8), Bands(80, 100, 60)
+    base = [f"w{rng.randrange(500)}" for _ in range(300)]
+    texts = {i * 1000 - 9000: " ".join(base[rng.randrange(40) :] + [str(rng.random())]) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = jaccard_join._meetings(docs, 5, bands, 7).collect()
+
+    holders = {}
+    for i, text in texts.items():
+        for key in bands.signatures(shingle_set(text, 5)).tolist():
+            holders.setdefault(key, []).append(i)
+    assert sorted((r["id"], r["leader"]) for r in got) == sorted((i, min(h)) for h in holders.values() if len(h) > 1 for i in h)
+    assert len({r["key"] for r in got}) == sum(len(h) > 1 for h in holders.values())
+
+    ids = np.repeat(np.arange(10**12, 10**12 + 900, 3), 20)
+    steps = jaccard_join.packed(np.diff(ids, prepend=0), 8)
+    assert (np.cumsum(jaccard_join.unpacked(steps, 8)) == ids).all()
+    assert len(zlib.compress(steps, 1)) < len(ids) / 4
+
+
 @pytest.mark.parametrize("hot_share", [1e-4, 0.01, 1])
 def test_ends_of_keys_equal_plain_ones(spark, monkeypatch, hot_share):
     monkeypatch.setattr(hot_keys, "HOT_SHARE", hot_share)
