@@ -207,7 +207,7 @@ def similar_groups(
     apart = with_ends(saved(grouped), "key", "component").filter("least < most").select("key", "n", "id", "component").checkpoint()
     if not apart.isEmpty():
         more = _across_groups(apart, distinct, bands).join(tried, ["a", "b"], "left_anti").checkpoint()
-        groups = _groups(links.union(_verified(more, known, words, bands)))
+        groups = _groups(links.union(_verified(more, known, words, bands)).checkpoint())
     return described.join(groups, "id", "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

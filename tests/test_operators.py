@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetindex.functions.geo import EARTH_RADIUS_M
+from fleetindex.operators import components
 from fleetindex.operators.components import connected_components
 from fleetindex.operators.intervals import merge_intervals, overlap_join
 from fleetindex.operators.nearest import nearest, nearest_within
@@ -206,6 +207,16 @@ def test_running_sum_equals_cumulative_sum(spark):
         total += v
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
+    ids = random.Random(4).sample(range(10**6), 3000)
+    pairs = [(n, i) for i, n in enumerate(ids)] + [(n, i + 1) for i, n in enumerate(ids)]
+    rounds, state = [], components._state
+    monkeypatch.setattr(components, "_state", lambda links: rounds.append(1) or state(links))
+    got = connected_components(spark.createDataFrame(pairs, "node bigint, item bigint"), "node", "item")
+    assert {(r["node"], r["component"]) for r in got.collect()} == {(n, min(ids)) for n in ids}
+    assert len(rounds) <= 12
+
+
 def test_connected_components_equal_union_find(spark):
     rng = random.Random(5)
     pairs = [(rng.randrange(0, 300), f"k{rng.randrange(0, 260)}") for _ in range(350)]
