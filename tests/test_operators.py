@@ -207,6 +207,16 @@ def test_running_sum_equals_cumulative_sum(spark):
         total += v
 
 
+def test_overlap_join_is_not_merged_into_few_tasks(spark):
+    rows = spark.range(5000).selectExpr(
+        "id", "concat('d', id % 3) AS dev", "timestamp_ntz'2025-05-01' + make_dt_interval(0, 0, id) AS s", "timestamp_ntz'2025-05-01' + make_dt_interval(0, 0, id + 1) AS e"
+    )
+    left, right = (rows.select(*[F.col(c).alias(side + c) for c in rows.columns]) for side in "lr")
+    joined = overlap_join(left.hint("merge"), right, [("ldev", "rdev")], ("ls", "le"), ("rs", "re"), right_id="rid")
+    assert joined.count() == 5000
+    assert joined.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_components_of_a_long_chain_take_few_rounds(spark, monkeypatch):
     ids = random.Random(4).sample(range(10**6), 3000)
     pairs = [(n, i) for i, n in enumerate(ids)] + [(n, i + 1) for i, n in enumerate(ids)]
