@@ -68,3 +68,17 @@ def test_archives_hold_the_contents_of_their_files(spark, scratch_dir):
             for member in tar:
                 got[bundle, member.name] = hashlib.sha256(tar.extractfile(member).read()).hexdigest()
     assert got == want
+
+
+def test_archives_of_small_files_take_little_more_than_their_contents(spark, scratch_dir):
+    # Contents are made up for the test: random bytes, which don't compress.
+    n, size = 500, 100
+    for i in range(n):
+        with open(f"{scratch_dir}/object-{i}", "wb") as f:
+            f.write(os.urandom(size))
+    rows = [(0, f"robot/2025-05-01/{i}.bag", f"{scratch_dir}/object-{i}") for i in range(n)]
+    out = f"{scratch_dir}/archives"
+    os.makedirs(out)
+    receipts = bd.write_bundles(spark.createDataFrame(rows, "bundle_id bigint, key string, path string"), out).collect()
+    assert len(receipts) == n
+    assert os.path.getsize(receipts[0]["archive"]) < 3 * n * size
