@@ -64,6 +64,12 @@ def test_tables_are_read_and_shuffled_once(spark, sf001, name, scans, exchanges)
     assert count_nodes(df, "Exchange") <= exchanges
 
 
+def test_matching_parses_each_key_once(spark, sf001):
+    plan = jobs.match_trip_logs(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    # Two shapes of the stamp, and the device.
+    assert plan.count("regexp_extract(key") == 3
+
+
 def test_timelines_read_telemetry_twice(spark, sf001):
     """Once for the rows, once for the trips' first times and endpoints."""
     timeline = jobs.merge_timeline(spark, sf001)
