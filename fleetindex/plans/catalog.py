@@ -26,6 +26,12 @@ def save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def save_index(objects: DataFrame, out: str) -> DataFrame:
+    """Save the sized inventory and the log index made from it; returns each indexed key once."""
+    sized = save(sized_inventory(objects), f"{out}/sized_inventory")
+    return save(li.sized_log_index(li.indexed_objects(sized)), f"{out}/log_index").filter("listing = 1")
+
+
 def save_state(
     out: str, matches: DataFrame, unified: DataFrame, incidents: DataFrame, bucket: str, as_of=None
 ) -> DataFrame:
@@ -43,11 +49,10 @@ def build_state(objects: DataFrame, versions: DataFrame, incidents: DataFrame, o
     Each table is saved in ``out``, a new folder, and read back, which cuts lineage and
     keeps executor loss from recomputing the whole stage. Returns the manifest.
     """
-    logs = save(li.build_log_index(objects), f"{out}/log_index")
-    sized = save(sized_inventory(objects), f"{out}/sized_inventory")
+    files = save_index(objects, out)
     settled = save(tr.settled_long_trips(tr.current_trips(versions), as_of), f"{out}/settled_trips")
-    matches = save(mt.match_trip_logs(settled, logs), f"{out}/matches")
-    unified = save(mt.unified_trips(settled, mt.trip_metadata(matches, sized)), f"{out}/trip_catalog")
+    matches = save(mt.match_trip_logs(settled, files, sized_files=True), f"{out}/matches")
+    unified = save(mt.unified_trips(settled, mt.metadata_of_sized(matches)), f"{out}/trip_catalog")
     return save_state(out, matches, unified, incidents, bucket, as_of)
 
 
@@ -69,8 +74,7 @@ def update_state(
             df.filter(F.col(c) <= F.lit(upto).cast("timestamp_ntz"))
             for df, c in ((objects, "last_modified"), (versions, "updated_at"), (incidents, "reported_at"))
         )
-    logs = save(li.build_log_index(objects), f"{out}/log_index")
-    sized = save(sized_inventory(objects), f"{out}/sized_inventory")
+    files = save_index(objects, out)
     settled = save(tr.settled_long_trips(tr.current_trips(versions), as_of), f"{out}/settled_trips")
     before = spark.read.schema(settled.schema).parquet(f"{base}/settled_trips")
     near_changes = mt.match_trip_logs(settled, li.build_log_index(changed)).select("trip_id")
@@ -78,15 +82,15 @@ def update_state(
 
     again = settled.join(rematched, "trip_id", "left_semi")
     same = settled.join(rematched, "trip_id", "left_anti").select("trip_id")
-    of_devices = logs.join(again.select("device_id").distinct(), "device_id", "left_semi").select(logs.columns)
-    new = save(mt.match_trip_logs(again, of_devices), f"{out}/new_matches")
+    of_devices = files.join(again.select("device_id").distinct(), "device_id", "left_semi").select(files.columns)
+    new = save(mt.match_trip_logs(again, of_devices, sized_files=True), f"{out}/new_matches")
 
     def unchanged(table: str, like: DataFrame) -> DataFrame:
         old = spark.read.schema(like.schema).parquet(f"{base}/{table}")
         return old.join(same, "trip_id", "left_semi").select(like.columns)
 
     matches = save(unchanged("matches", new).union(new), f"{out}/matches")
-    renewed = mt.unified_trips(again, mt.trip_metadata(new, sized))
+    renewed = mt.unified_trips(again, mt.metadata_of_sized(new))
     unified = save(unchanged("trip_catalog", renewed).union(renewed), f"{out}/trip_catalog")
     return save_state(out, matches, unified, incidents, bucket, as_of)
 

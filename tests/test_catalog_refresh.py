@@ -80,6 +80,18 @@ def test_refresh_of_the_tables_equals_a_rebuild(spark, sf001, scratch_dir):
     assert changes.exceptAll(alone).isEmpty() and alone.exceptAll(changes).isEmpty() and not alone.isEmpty()
 
 
+def test_kept_index_and_matches_need_no_look_up_of_sizes(spark, scratch_dir):
+    """The index still has a row per listing, and matches hold each file once, with its current size."""
+    data, out = tables(spark, f"{scratch_dir}/data"), f"{scratch_dir}/out"
+    jobs.refresh_catalog(spark, data, since=SINCE, out_dir=out)
+    run = latest_run(spark, "first_stage", out)
+    kept = spark.read.parquet(f"{run}/log_index")
+    rows = jobs.log_index(spark, data)
+    assert sorted(kept.select(rows.columns).collect()) == sorted(rows.collect()) and kept.count() == 5
+    matches = spark.read.parquet(f"{run}/matches").select("trip_id", "size_bytes")
+    assert sorted(tuple(r) for r in matches.collect()) == [(1, 10), (2, 20), (3, 99), (4, 40)]
+
+
 def test_each_bundle_gets_a_manifest_of_its_archived_files(spark, scratch_dir):
     data, out = tables(spark, f"{scratch_dir}/data"), f"{scratch_dir}/out"
     # Trips 1, 3 and 4 hold 10, 99 and 40 bytes: bundles 0, 0 and 2 of 50 bytes.

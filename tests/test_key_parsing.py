@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetindex.functions import keys as K
 from fleetindex.plans import log_index as li
 
 KEPT = [
@@ -52,6 +54,14 @@ def test_index_rows_for_literal_keys(spark):
         assert row["end_ts"] == expected_end
 
 
+def test_types_equal_their_patterns(spark):
+    """Also where a wildcard's character is missing, and for the last of several texts."""
+    keys = [".bag", "h264.mcap", "_h264.mcap", "sess", "_sess", "sess_", "asessb", "sess/a_sess_b", "a.bag/b_h264.mcap", "\u00e9h264.mcap"]
+    types = inventory(spark, keys).select("key", K.log_type("key").alias("got"), *[F.col("key").like(p) for p, _ in K.LOG_TYPE_RULES])
+    for key, got, *fits in types.collect():
+        assert got == next((label for ok, (_, label) in zip(fits, K.LOG_TYPE_RULES) if ok), K.UNKNOWN_TYPE), key
+
+
 def test_dropped_keys_have_reasons(spark):
     keys = [k for k, *_ in KEPT] + list(DROPPED)
     got = {r["key"]: r["reason"] for r in li.unparsed_keys(inventory(spark, keys)).collect()}
